@@ -119,12 +119,14 @@ def _both_sides(segments: DataFrame, left: list[Column], right: list[Column], na
     return segments.select(*ALIAS_COLUMNS, sides).select(*ALIAS_COLUMNS, "s.*")
 
 
-def _pairs(houses: DataFrame, segments: DataFrame, keys: tuple[str, ...], condition, rule: str | None) -> DataFrame:
+def _pairs(
+    houses: DataFrame, segments: DataFrame, keys: tuple[str, ...], condition, rule: str | None, carry: list[str]
+) -> DataFrame:
     a = houses.alias("a")
     s = segments.alias("s")
     on = reduce(lambda x, y: x & y, [F.col(f"a.{k}") == F.col(f"s.{k}") for k in keys])
     joined = a.join(s, on & condition(lambda c: F.col(f"a.{c}"), lambda c: F.col(f"s.{c}")), "inner")
-    cols = [F.col(f"a.{c}").alias(c) for c in ADDRESS_COLUMNS]
+    cols = [F.col(f"a.{c}").alias(c) for c in carry]
     cols += [F.col(f"s.{c}").alias(c) for c in ("physicalid", *BOUNDS)]
     if rule is not None:
         cols.append(F.lit(rule).alias("rule"))
@@ -150,7 +152,7 @@ def range_join_compound(counts: DataFrame, aliases: DataFrame, rule: str | None
     def inside(a, s):
         return a("h_major").between(s("lo_major"), s("hi_major")) & a("h_minor").between(s("lo_minor"), s("hi_minor"))
 
-    return _pairs(houses, sides, (*STREET_KEY, "side"), inside, rule)
+    return _pairs(houses, sides, (*STREET_KEY, "side"), inside, rule, counts.columns)
 
 
 def range_join_parity(counts: DataFrame, aliases: DataFrame, rule: str | None = None) -> DataFrame:
@@ -171,7 +173,7 @@ def range_join_parity(counts: DataFrame, aliases: DataFrame, rule: str | None =
     def inside(a, s):
         return a("h_plain").between(s("lo"), s("hi"))
 
-    return _pairs(houses, sides, (*STREET_KEY, "side"), inside, rule)
+    return _pairs(houses, sides, (*STREET_KEY, "side"), inside, rule, counts.columns)
 
 
 def _text_inside(a, s):
@@ -189,13 +191,17 @@ def range_join_text(counts: DataFrame, aliases: DataFrame, rule: str | None = No
     integer_houses = houses.where(F.col("h_kind") == HOUSE_INTEGER)
     plain_segments = segs.where(F.col("s_kind").isin(SEGMENT_INTEGER, SEGMENT_OTHER))
     other_segments = segs.where(F.col("s_kind") == SEGMENT_OTHER)
-    return _pairs(other_houses, plain_segments, STREET_KEY, _text_inside, rule).unionByName(
-        _pairs(integer_houses, other_segments, STREET_KEY, _text_inside, rule)
+    return _pairs(other_houses, plain_segments, STREET_KEY, _text_inside, rule, counts.columns).unionByName(
+        _pairs(integer_houses, other_segments, STREET_KEY, _text_inside, rule, counts.columns)
     )
 
 
 def match_addresses(counts: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Matching (address count, name row) pairs with the rule that decided them."""
+    """Matching (address count, name row) pairs with the rule that decided them.
+
+    Columns of ``counts`` beyond the address key (such as a source file) are
+    carried along.
+    """
     return (
         range_join_compound(counts, aliases, RULE_COMPOUND)
         .unionByName(range_join_parity(counts, aliases, RULE_PARITY))

@@ -28,12 +28,13 @@ def year_slot(year: Column, n: Column, slot_year: str) -> Column:
     return F.when(year == F.lit(slot_year), n).otherwise(F.lit(0)).cast("bigint")
 
 
-def pivot_year_counts(matches: DataFrame) -> DataFrame:
+def pivot_year_counts(matches: DataFrame, *keep: str) -> DataFrame:
     """One row per match: its count in its year's column, 0 in the others.
 
     Tokens outside the five years (such as '2016 12:00') give five zeros.
     """
     return matches.select(
+        *keep,
         "physicalid",
         *[year_slot(F.col("year"), F.col("n"), y).alias(c) for y, c in zip(REPORT_YEARS, COUNT_COLUMNS)],
     )
@@ -99,15 +100,19 @@ def yearly_long(report: DataFrame) -> DataFrame:
     ).select("physicalid", F.col("year").cast("int").alias("year"), F.col("tickets").cast("bigint").alias("tickets"))
 
 
-def yearly_contributions(tickets: DataFrame, segments: DataFrame) -> DataFrame:
-    """Per-match yearly counts of raw ticket rows against raw segment records."""
+def yearly_contributions(tickets: DataFrame, segments: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per-match yearly counts of raw ticket rows against raw segment records.
+
+    ``keep`` names ticket columns (such as ``source_file``) to count apart and
+    carry to the output.
+    """
     from blockface.operators.matching import match_addresses
     from blockface.operators.segments import distinct_segment_aliases
     from blockface.operators.tickets import clean_ticket_records, count_by_address_year
 
-    counts = count_by_address_year(clean_ticket_records(tickets))
+    counts = count_by_address_year(clean_ticket_records(tickets, *keep), *keep)
     aliases = distinct_segment_aliases(segments)
-    return pivot_year_counts(match_addresses(counts, aliases))
+    return pivot_year_counts(match_addresses(counts, aliases), *keep)
 
 
 def segment_yearly_counts(tickets: DataFrame, segments: DataFrame, ordered: bool = True) -> DataFrame:

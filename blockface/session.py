@@ -48,6 +48,7 @@ def local_session(app_name: str = "blockface", cores: str = "*") -> SparkSession
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
