@@ -114,6 +114,11 @@ def corner_texts(l_low: Column, l_high: Column, r_low: Column, r_high: Column) -
 def corner_values(texts: dict[str, Column]) -> dict[str, Column]:
     """Integer corners; one corner that is not an integer zeroes all eight."""
     values = {name: integer_value(col) for name, col in texts.items()}
+    return zero_unless_all_integer(values)
+
+
+def zero_unless_all_integer(values: dict[str, Column]) -> dict[str, Column]:
+    """The parsed corners, or all zeros when any of them is null."""
     all_ok = None
     for col in values.values():
         all_ok = col.isNotNull() if all_ok is None else (all_ok & col.isNotNull())

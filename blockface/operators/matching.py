@@ -15,18 +15,21 @@ such pair is decided by exactly one rule, the first that applies:
 
 A miss is final; it is never retried under a later rule.
 
-Only some kinds of pair can match at all, so the match is three joins that
-each compare only such pairs instead of one join that compares every pair of
-a street:
-
-* compound houses x compound segments, keyed by (street, county, side);
-* integer houses x integer segments, keyed by (street, county, side);
-* text: other houses x non-compound segments, and integer houses x other
-  segments, keyed by (street, county).
-
-Splitting by side halves the work on every street, and adaptive execution
-splits any join partition that one busy street makes much larger than the
-rest.  Sides whose range is empty are dropped before the join.
+Only some kinds of pair can match at all, so the match compares only those.
+Each address count and each segment name row is listed under the *join
+classes* it can take part in, and one equi-join on (street, county, class,
+side) pairs them:
+
+* C  - compound houses x compound segment sides, on the side the minor picks;
+* P  - integer houses x integer segment sides, on the side the parity picks;
+* T1 - other houses x integer and other segments (text order, either side);
+* T2 - integer houses x other segments (text order, either side).
+
+The tickets are scanned and counted once, each side is shuffled once, and a
+street's pairs are split by class and side, so no street compares every
+house with every segment.  Adaptive execution further splits any join
+partition that one busy street makes much larger than the rest.  Sides whose
+range is empty are left out before the join.
 """
 
 from __future__ import annotations
@@ -36,7 +39,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockface.functions.addresses import HOUSE_COMPOUND, HOUSE_INTEGER, HOUSE_OTHER, house_forms
+from blockface.functions.addresses import HOUSE_COMPOUND, HOUSE_INTEGER, HOUSE_OTHER
+from blockface.functions.numbers import integer_value
 from blockface.operators.segments import (
     ALIAS_COLUMNS,
     BOUNDS,
@@ -83,14 +87,32 @@ def union_joined_unticketed(counts: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def classify_houses(counts: DataFrame) -> DataFrame:
-    """Address counts plus ``h_kind`` and the house number's integer forms."""
-    forms = house_forms(F.col("house_number"))
-    return counts.select(
+    """Address counts plus ``h_kind`` and the house number's integer forms.
+
+    The hyphen parts are parsed in a first step and reused by the second.
+    """
+    house = F.col("house_number")
+    parts = F.split(house, "-", -1)
+    step1 = counts.select(
+        *counts.columns,
+        house.contains("-").alias("_compound"),
+        (F.size(parts) == 2).alias("_two"),
+        integer_value(F.get(parts, 0)).alias("_first"),
+        integer_value(F.get(parts, 1)).alias("_second"),
+        integer_value(house).alias("_whole"),
+    )
+    compound, two, first, second, whole = (F.col(c) for c in ("_compound", "_two", "_first", "_second", "_whole"))
+    zero = F.lit(0).cast("bigint")
+    first_ok = two & first.isNotNull()
+    return step1.select(
         *counts.columns,
-        forms["kind"].alias("h_kind"),
-        forms["plain"].alias("h_plain"),
-        forms["major"].alias("h_major"),
-        forms["minor"].alias("h_minor"),
+        F.when(compound, F.lit(HOUSE_COMPOUND))
+        .when(whole.isNotNull(), F.lit(HOUSE_INTEGER))
+        .otherwise(F.lit(HOUSE_OTHER))
+        .alias("h_kind"),
+        F.when(~compound, whole).alias("h_plain"),
+        F.when(compound, F.when(first_ok, first).otherwise(zero)).alias("h_major"),
+        F.when(compound, F.when(first_ok, F.coalesce(second, zero)).otherwise(zero)).alias("h_minor"),
     )
 
 
@@ -108,92 +130,161 @@ def _side_of(even: Column) -> Column:
     return F.when(even, F.lit("R")).otherwise(F.lit("L"))
 
 
-def _both_sides(segments: DataFrame, left: list[Column], right: list[Column], names: list[str]) -> DataFrame:
-    """One row per segment side, with that side's range columns under ``names``."""
-    sides = F.explode(
-        F.array(
-            F.struct(F.lit("L").alias("side"), *[c.alias(n) for c, n in zip(left, names)]),
-            F.struct(F.lit("R").alias("side"), *[c.alias(n) for c, n in zip(right, names)]),
-        )
-    ).alias("s")
-    return segments.select(*ALIAS_COLUMNS, sides).select(*ALIAS_COLUMNS, "s.*")
+# Join classes: which house kinds meet which segment kinds, and under what rule.
+CLASS_COMPOUND = "C"  # compound houses x compound segment sides
+CLASS_PARITY = "P"  # integer houses x integer segment sides
+CLASS_TEXT_OTHER_HOUSE = "T1"  # other houses x integer or other segments
+CLASS_TEXT_OTHER_SEGMENT = "T2"  # integer houses x other segments
+CLASS_RULES = {
+    CLASS_COMPOUND: RULE_COMPOUND,
+    CLASS_PARITY: RULE_PARITY,
+    CLASS_TEXT_OTHER_HOUSE: RULE_TEXT,
+    CLASS_TEXT_OTHER_SEGMENT: RULE_TEXT,
+}
+ALL_CLASSES = tuple(CLASS_RULES)
+ANY_SIDE = "*"
+
+
+def _explode_entries(df: DataFrame, keep: list[str], entries: list[Column], classes: tuple[str, ...]) -> DataFrame:
+    """One row per non-null join entry of a wanted class, its fields as columns."""
+    wanted = [e for e, cls in entries if cls in classes]
+    exploded = df.select(*keep, F.explode(F.array(*wanted)).alias("k")).where(F.col("k").isNotNull())
+    return exploded.select(*keep, "k.*")
+
+
+def _entry(cls: str, side: Column, lo_a=None, lo_b=None, hi_a=None, hi_b=None) -> Column:
+    null = F.lit(None).cast("bigint")
+    vals = [lo_a, lo_b, hi_a, hi_b]
+    vals = [null if v is None else v.cast("bigint") for v in vals]
+    return F.struct(
+        F.lit(cls).alias("cls"),
+        side.alias("side"),
+        vals[0].alias("lo_a"),
+        vals[1].alias("lo_b"),
+        vals[2].alias("hi_a"),
+        vals[3].alias("hi_b"),
+    )
 
 
-def _pairs(
-    houses: DataFrame, segments: DataFrame, keys: tuple[str, ...], condition, rule: str | None, carry: list[str]
-) -> DataFrame:
-    a = houses.alias("a")
-    s = segments.alias("s")
-    on = reduce(lambda x, y: x & y, [F.col(f"a.{k}") == F.col(f"s.{k}") for k in keys])
-    joined = a.join(s, on & condition(lambda c: F.col(f"a.{c}"), lambda c: F.col(f"s.{c}")), "inner")
-    cols = [F.col(f"a.{c}").alias(c) for c in carry]
-    cols += [F.col(f"s.{c}").alias(c) for c in ("physicalid", *BOUNDS)]
-    if rule is not None:
-        cols.append(F.lit(rule).alias("rule"))
-    return joined.select(*cols)
+def keyed_houses(counts: DataFrame, classes: tuple[str, ...] = ALL_CLASSES) -> DataFrame:
+    """Address counts with one row per join class they take part in (cls, side).
 
-
-def range_join_compound(counts: DataFrame, aliases: DataFrame, rule: str | None = None) -> DataFrame:
-    """Pairs the compound rule decides and matches."""
-    houses = (
-        classify_houses(counts)
-        .where((F.col("h_kind") == HOUSE_COMPOUND) & ~((F.col("h_major") == 0) & (F.col("h_minor") == 0)))
-        .withColumn("side", _side_of(F.pmod(F.col("h_minor"), F.lit(2)) == 0))
+    Compound houses other than (0, 0) join compound segment sides on the side
+    their minor picks; integer houses join integer segment sides on the side
+    their parity picks, and also the text class of other segments; other
+    houses join the text class of all non-compound segments.
+    """
+    h = classify_houses(counts)
+    kind = F.col("h_kind")
+    compound_ok = (kind == HOUSE_COMPOUND) & ~((F.col("h_major") == 0) & (F.col("h_minor") == 0))
+    entries = [
+        (F.when(compound_ok, _entry(CLASS_COMPOUND, _side_of(F.pmod(F.col("h_minor"), F.lit(2)) == 0))), CLASS_COMPOUND),
+        (F.when(kind == HOUSE_INTEGER, _entry(CLASS_PARITY, _side_of(F.pmod(F.col("h_plain"), F.lit(2)) == 0))), CLASS_PARITY),
+        (F.when(kind == HOUSE_INTEGER, _entry(CLASS_TEXT_OTHER_SEGMENT, F.lit(ANY_SIDE))), CLASS_TEXT_OTHER_SEGMENT),
+        (F.when(kind == HOUSE_OTHER, _entry(CLASS_TEXT_OTHER_HOUSE, F.lit(ANY_SIDE))), CLASS_TEXT_OTHER_HOUSE),
+    ]
+    keyed = _explode_entries(h, h.columns, entries, classes)
+    return keyed.drop("lo_a", "lo_b", "hi_a", "hi_b")
+
+
+def keyed_segment_sides(aliases: DataFrame, classes: tuple[str, ...] = ALL_CLASSES) -> DataFrame:
+    """Segment name rows with one row per join class and side they take part in.
+
+    Compound and parity entries carry the side's range (lo_a..hi_a, and
+    lo_b..hi_b for the minor part); sides whose range is empty cannot match
+    and are left out.  Text entries cover both sides at once.
+    """
+    s = classify_segments(aliases)
+    kind = F.col("s_kind")
+    c = F.col
+    entries = [
+        (
+            F.when(
+                (kind == SEGMENT_COMPOUND)
+                & (c("l_low_major") <= c("l_high_major"))
+                & (c("l_low_minor") <= c("l_high_minor")),
+                _entry(CLASS_COMPOUND, F.lit("L"), c("l_low_major"), c("l_low_minor"), c("l_high_major"), c("l_high_minor")),
+            ),
+            CLASS_COMPOUND,
+        ),
+        (
+            F.when(
+                (kind == SEGMENT_COMPOUND)
+                & (c("r_low_major") <= c("r_high_major"))
+                & (c("r_low_minor") <= c("r_high_minor")),
+                _entry(CLASS_COMPOUND, F.lit("R"), c("r_low_major"), c("r_low_minor"), c("r_high_major"), c("r_high_minor")),
+            ),
+            CLASS_COMPOUND,
+        ),
+        (
+            F.when(
+                (kind == SEGMENT_INTEGER) & (c("l_low_plain") <= c("l_high_plain")),
+                _entry(CLASS_PARITY, F.lit("L"), c("l_low_plain"), None, c("l_high_plain"), None),
+            ),
+            CLASS_PARITY,
+        ),
+        (
+            F.when(
+                (kind == SEGMENT_INTEGER) & (c("r_low_plain") <= c("r_high_plain")),
+                _entry(CLASS_PARITY, F.lit("R"), c("r_low_plain"), None, c("r_high_plain"), None),
+            ),
+            CLASS_PARITY,
+        ),
+        (
+            F.when(kind.isin(SEGMENT_INTEGER, SEGMENT_OTHER), _entry(CLASS_TEXT_OTHER_HOUSE, F.lit(ANY_SIDE))),
+            CLASS_TEXT_OTHER_HOUSE,
+        ),
+        (F.when(kind == SEGMENT_OTHER, _entry(CLASS_TEXT_OTHER_SEGMENT, F.lit(ANY_SIDE))), CLASS_TEXT_OTHER_SEGMENT),
+    ]
+    return _explode_entries(s, list(ALIAS_COLUMNS), entries, classes)
+
+
+def _inside(a, s) -> Column:
+    """The match condition of a keyed pair, by its join class."""
+    h = a("house_number")
+    text = ((h >= s("l_low_hn")) & (h <= s("l_high_hn"))) | ((h >= s("r_low_hn")) & (h <= s("r_high_hn")))
+    box = a("h_major").between(s("lo_a"), s("hi_a")) & a("h_minor").between(s("lo_b"), s("hi_b"))
+    return (
+        F.when(s("cls") == CLASS_COMPOUND, box)
+        .when(s("cls") == CLASS_PARITY, a("h_plain").between(s("lo_a"), s("hi_a")))
+        .otherwise(text)
     )
-    names = ["lo_major", "lo_minor", "hi_major", "hi_minor"]
-    segs = classify_segments(aliases).where(F.col("s_kind") == SEGMENT_COMPOUND)
-    sides = _both_sides(
-        segs,
-        [F.col("l_low_major"), F.col("l_low_minor"), F.col("l_high_major"), F.col("l_high_minor")],
-        [F.col("r_low_major"), F.col("r_low_minor"), F.col("r_high_major"), F.col("r_high_minor")],
-        names,
-    ).where((F.col("lo_major") <= F.col("hi_major")) & (F.col("lo_minor") <= F.col("hi_minor")))
 
-    def inside(a, s):
-        return a("h_major").between(s("lo_major"), s("hi_major")) & a("h_minor").between(s("lo_minor"), s("hi_minor"))
 
-    return _pairs(houses, sides, (*STREET_KEY, "side"), inside, rule, counts.columns)
+def _rule_of_class(cls: Column) -> Column:
+    expr = None
+    for k, rule in CLASS_RULES.items():
+        expr = F.when(cls == k, F.lit(rule)) if expr is None else expr.when(cls == k, F.lit(rule))
+    return expr
 
 
-def range_join_parity(counts: DataFrame, aliases: DataFrame, rule: str | None = None) -> DataFrame:
-    """Pairs the parity rule decides and matches."""
-    houses = (
-        classify_houses(counts)
-        .where(F.col("h_kind") == HOUSE_INTEGER)
-        .withColumn("side", _side_of(F.pmod(F.col("h_plain"), F.lit(2)) == 0))
-    )
-    segs = classify_segments(aliases).where(F.col("s_kind") == SEGMENT_INTEGER)
-    sides = _both_sides(
-        segs,
-        [F.col("l_low_plain"), F.col("l_high_plain")],
-        [F.col("r_low_plain"), F.col("r_high_plain")],
-        ["lo", "hi"],
-    ).where(F.col("lo") <= F.col("hi"))
+def _matches(counts: DataFrame, aliases: DataFrame, classes: tuple[str, ...], with_rule: bool) -> DataFrame:
+    """Matching pairs of the given join classes, from one keyed equi-join."""
+    a = keyed_houses(counts, classes).alias("a")
+    s = keyed_segment_sides(aliases, classes).alias("s")
+    keys = (*STREET_KEY, "cls", "side")
+    on = reduce(lambda x, y: x & y, [F.col(f"a.{k}") == F.col(f"s.{k}") for k in keys])
+    joined = a.join(s, on & _inside(lambda c: F.col(f"a.{c}"), lambda c: F.col(f"s.{c}")), "inner")
+    cols = [F.col(f"a.{c}").alias(c) for c in counts.columns]
+    cols += [F.col(f"s.{c}").alias(c) for c in ("physicalid", *BOUNDS)]
+    if with_rule:
+        cols.append(_rule_of_class(F.col("s.cls")).alias("rule"))
+    return joined.select(*cols)
 
-    def inside(a, s):
-        return a("h_plain").between(s("lo"), s("hi"))
 
-    return _pairs(houses, sides, (*STREET_KEY, "side"), inside, rule, counts.columns)
+def range_join_compound(counts: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Pairs the compound rule decides and matches."""
+    return _matches(counts, aliases, (CLASS_COMPOUND,), with_rule=False)
 
 
-def _text_inside(a, s):
-    h = a("house_number")
-    left = (h >= s("l_low_hn")) & (h <= s("l_high_hn"))
-    right = (h >= s("r_low_hn")) & (h <= s("r_high_hn"))
-    return left | right
+def range_join_parity(counts: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Pairs the parity rule decides and matches."""
+    return _matches(counts, aliases, (CLASS_PARITY,), with_rule=False)
 
 
-def range_join_text(counts: DataFrame, aliases: DataFrame, rule: str | None = None) -> DataFrame:
+def range_join_text(counts: DataFrame, aliases: DataFrame) -> DataFrame:
     """Pairs the text rule decides and matches (each pair once, either side)."""
-    houses = classify_houses(counts)
-    segs = classify_segments(aliases)
-    other_houses = houses.where(F.col("h_kind") == HOUSE_OTHER)
-    integer_houses = houses.where(F.col("h_kind") == HOUSE_INTEGER)
-    plain_segments = segs.where(F.col("s_kind").isin(SEGMENT_INTEGER, SEGMENT_OTHER))
-    other_segments = segs.where(F.col("s_kind") == SEGMENT_OTHER)
-    return _pairs(other_houses, plain_segments, STREET_KEY, _text_inside, rule, counts.columns).unionByName(
-        _pairs(integer_houses, other_segments, STREET_KEY, _text_inside, rule, counts.columns)
-    )
+    return _matches(counts, aliases, (CLASS_TEXT_OTHER_HOUSE, CLASS_TEXT_OTHER_SEGMENT), with_rule=False)
 
 
 def match_addresses(counts: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -202,11 +293,7 @@ def match_addresses(counts: DataFrame, aliases: DataFrame) -> DataFrame:
     Columns of ``counts`` beyond the address key (such as a source file) are
     carried along.
     """
-    return (
-        range_join_compound(counts, aliases, RULE_COMPOUND)
-        .unionByName(range_join_parity(counts, aliases, RULE_PARITY))
-        .unionByName(range_join_text(counts, aliases, RULE_TEXT))
-    )
+    return _matches(counts, aliases, ALL_CLASSES, with_rule=True)
 
 
 def pair_counts_by_rule(counts: DataFrame, aliases: DataFrame) -> DataFrame:

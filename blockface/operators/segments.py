@@ -13,9 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockface.functions.addresses import CORNER_COLUMNS, bound_forms, hyphen_parts
+from functools import reduce
+
+from blockface.functions.addresses import (
+    CORNER_COLUMNS,
+    PLAIN_BOUND_COLUMNS,
+    bound_forms,
+    corner_texts,
+    hyphen_parts,
+    zero_unless_all_integer,
+)
 from blockface.functions.boroughs import decode_borough
-from blockface.functions.numbers import is_integer
+from blockface.functions.numbers import integer_value, is_integer
 from blockface.functions.text import blank_if_null, street_key
 
 BOUNDS = ("l_low_hn", "l_high_hn", "r_low_hn", "r_high_hn")
@@ -108,12 +117,31 @@ def segment_kind(l_low: F.Column, l_high: F.Column, r_low: F.Column, r_high: F.C
 
 
 def classify_segments(aliases: DataFrame) -> DataFrame:
-    """Name rows plus ``s_kind``, plain bounds and compound corners."""
-    forms = bound_forms(*(F.col(b) for b in BOUNDS))
-    return aliases.select(
+    """Name rows plus ``s_kind``, plain bounds and compound corners.
+
+    Built in steps so each bound and corner text is parsed once per row.
+    """
+    bounds = [F.col(b) for b in BOUNDS]
+    corners = corner_texts(*bounds)
+    step1 = aliases.select(
+        *ALIAS_COLUMNS,
+        *[integer_value(F.col(b)).alias(p) for b, p in zip(BOUNDS, PLAIN_BOUND_COLUMNS)],
+        *[integer_value(text).alias(f"_{name}") for name, text in corners.items()],
+    )
+    raw = {name: F.col(f"_{name}") for name in CORNER_COLUMNS}
+    l_low, _, r_low, _ = bounds
+    all_integer = reduce(lambda x, y: x & y, [F.col(p).isNotNull() for p in PLAIN_BOUND_COLUMNS])
+    kind = (
+        F.when((l_low == "") & (r_low == ""), F.lit(SEGMENT_NONE))
+        .when(l_low.contains("-") | r_low.contains("-"), F.lit(SEGMENT_COMPOUND))
+        .when(all_integer, F.lit(SEGMENT_INTEGER))
+        .otherwise(F.lit(SEGMENT_OTHER))
+    )
+    return step1.select(
         *ALIAS_COLUMNS,
-        segment_kind(*(F.col(b) for b in BOUNDS)).alias("s_kind"),
-        *[col.alias(name) for name, col in forms.items()],
+        kind.alias("s_kind"),
+        *PLAIN_BOUND_COLUMNS,
+        *[col.alias(name) for name, col in zero_unless_all_integer(raw).items()],
     )
 
 
