@@ -18,18 +18,20 @@ A miss is final; it is never retried under a later rule.
 Only some kinds of pair can match at all, so the match compares only those.
 Each address count and each segment name row is listed under the *join
 classes* it can take part in, and one equi-join on (street, county, class,
-side) pairs them:
-
-* C  - compound houses x compound segment sides, on the side the minor picks;
-* P  - integer houses x integer segment sides, on the side the parity picks;
-* T1 - other houses x integer and other segments (text order, either side);
-* T2 - integer houses x other segments (text order, either side).
-
-The tickets are scanned and counted once, each side is shuffled once, and a
-street's pairs are split by class and side, so no street compares every
-house with every segment.  Adaptive execution further splits any join
-partition that one busy street makes much larger than the rest.  Sides whose
-range is empty are left out before the join.
+side, bucket) pairs them:
+
+* C - compound houses x compound segment sides, on the side the minor picks;
+* P - integer houses x integer segment sides, on the side the parity picks,
+  in the house's 100-number bucket: a side is listed under every bucket its
+  range covers (up to 8), so a house meets only the sides near its number;
+* I - integer houses x other segments (text order) and x integer sides too
+  wide to list by bucket (parity, on the side named by the entry);
+* T - other houses x integer and other segments (text order, either side).
+
+The tickets are scanned and counted once and each side is shuffled once.  A
+busy street is split by class, side and house-number bucket before any pair
+is compared, and adaptive execution further splits any join partition that is
+still much larger than the rest.  Sides whose range is empty are left out.
 """
 
 from __future__ import annotations
@@ -130,35 +132,49 @@ def _side_of(even: Column) -> Column:
     return F.when(even, F.lit("R")).otherwise(F.lit("L"))
 
 
-# Join classes: which house kinds meet which segment kinds, and under what rule.
-CLASS_COMPOUND = "C"  # compound houses x compound segment sides
-CLASS_PARITY = "P"  # integer houses x integer segment sides
-CLASS_TEXT_OTHER_HOUSE = "T1"  # other houses x integer or other segments
-CLASS_TEXT_OTHER_SEGMENT = "T2"  # integer houses x other segments
-CLASS_RULES = {
-    CLASS_COMPOUND: RULE_COMPOUND,
-    CLASS_PARITY: RULE_PARITY,
-    CLASS_TEXT_OTHER_HOUSE: RULE_TEXT,
-    CLASS_TEXT_OTHER_SEGMENT: RULE_TEXT,
-}
-ALL_CLASSES = tuple(CLASS_RULES)
+# Join classes.  Each house entry and segment entry has a class, a side and a
+# bucket; entries meet when street, county, class, side and bucket agree.
+CLASS_COMPOUND = "C"  # compound houses x compound segment sides, by side
+CLASS_PARITY = "P"  # integer houses x narrow integer segment sides, by side and bucket
+CLASS_INTEGER_ANY = "I"  # integer houses x other segments (text) and wide integer sides (parity)
+CLASS_TEXT = "T"  # other houses x integer and other segments (text)
 ANY_SIDE = "*"
 
+# Width of a house-number bucket of the parity join, and the most buckets one
+# segment side is listed under; wider sides are matched without buckets.
+RANGE_BUCKET_WIDTH = 100
+MAX_BUCKETS_PER_SIDE = 8
+
+# Rules each house entry class can be decided by.
+HOUSE_CLASS_RULES = {
+    CLASS_COMPOUND: (RULE_COMPOUND,),
+    CLASS_PARITY: (RULE_PARITY,),
+    CLASS_INTEGER_ANY: (RULE_PARITY, RULE_TEXT),
+    CLASS_TEXT: (RULE_TEXT,),
+}
+MATCH_RULES = (RULE_COMPOUND, RULE_PARITY, RULE_TEXT)
+
+
+def range_bucket(col: str) -> Column:
+    """floor(col / RANGE_BUCKET_WIDTH) in exact integer arithmetic."""
+    w = RANGE_BUCKET_WIDTH
+    return F.expr(f"(`{col}` div {w}) - CASE WHEN `{col}` % {w} < 0 THEN 1 ELSE 0 END")
+
 
-def _explode_entries(df: DataFrame, keep: list[str], entries: list[Column], classes: tuple[str, ...]) -> DataFrame:
-    """One row per non-null join entry of a wanted class, its fields as columns."""
-    wanted = [e for e, cls in entries if cls in classes]
-    exploded = df.select(*keep, F.explode(F.array(*wanted)).alias("k")).where(F.col("k").isNotNull())
+def _explode_entries(df: DataFrame, keep: list[str], entries: list[Column]) -> DataFrame:
+    """One row per non-null join entry, its fields as columns."""
+    exploded = df.select(*keep, F.explode(F.array(*entries)).alias("k")).where(F.col("k").isNotNull())
     return exploded.select(*keep, "k.*")
 
 
-def _entry(cls: str, side: Column, lo_a=None, lo_b=None, hi_a=None, hi_b=None) -> Column:
+def _entry(cls: str, rule: str, side: Column, lo_a=None, lo_b=None, hi_a=None, hi_b=None, want=None) -> Column:
     null = F.lit(None).cast("bigint")
-    vals = [lo_a, lo_b, hi_a, hi_b]
-    vals = [null if v is None else v.cast("bigint") for v in vals]
+    vals = [null if v is None else v.cast("bigint") for v in (lo_a, lo_b, hi_a, hi_b)]
     return F.struct(
         F.lit(cls).alias("cls"),
+        F.lit(rule).alias("rule"),
         side.alias("side"),
+        (F.lit(None).cast("string") if want is None else want).alias("want_side"),
         vals[0].alias("lo_a"),
         vals[1].alias("lo_b"),
         vals[2].alias("hi_a"),
@@ -166,125 +182,131 @@ def _entry(cls: str, side: Column, lo_a=None, lo_b=None, hi_a=None, hi_b=None) -
     )
 
 
-def keyed_houses(counts: DataFrame, classes: tuple[str, ...] = ALL_CLASSES) -> DataFrame:
-    """Address counts with one row per join class they take part in (cls, side).
+def keyed_houses(counts: DataFrame, rules: tuple[str, ...] = MATCH_RULES) -> DataFrame:
+    """Address counts with one row per join class they take part in.
 
     Compound houses other than (0, 0) join compound segment sides on the side
-    their minor picks; integer houses join integer segment sides on the side
-    their parity picks, and also the text class of other segments; other
-    houses join the text class of all non-compound segments.
+    their minor picks.  Integer houses join narrow integer segment sides on
+    the side their parity picks and in their house-number bucket, and once more
+    the catch-all class of other segments and wide integer sides.  Other houses
+    join the text class of all non-compound segments.
     """
     h = classify_houses(counts)
     kind = F.col("h_kind")
     compound_ok = (kind == HOUSE_COMPOUND) & ~((F.col("h_major") == 0) & (F.col("h_minor") == 0))
-    entries = [
-        (F.when(compound_ok, _entry(CLASS_COMPOUND, _side_of(F.pmod(F.col("h_minor"), F.lit(2)) == 0))), CLASS_COMPOUND),
-        (F.when(kind == HOUSE_INTEGER, _entry(CLASS_PARITY, _side_of(F.pmod(F.col("h_plain"), F.lit(2)) == 0))), CLASS_PARITY),
-        (F.when(kind == HOUSE_INTEGER, _entry(CLASS_TEXT_OTHER_SEGMENT, F.lit(ANY_SIDE))), CLASS_TEXT_OTHER_SEGMENT),
-        (F.when(kind == HOUSE_OTHER, _entry(CLASS_TEXT_OTHER_HOUSE, F.lit(ANY_SIDE))), CLASS_TEXT_OTHER_HOUSE),
-    ]
-    keyed = _explode_entries(h, h.columns, entries, classes)
-    return keyed.drop("lo_a", "lo_b", "hi_a", "hi_b")
+    entries = {
+        CLASS_COMPOUND: F.when(
+            compound_ok, F.struct(F.lit(CLASS_COMPOUND).alias("cls"), _side_of(F.pmod(F.col("h_minor"), F.lit(2)) == 0).alias("side"))
+        ),
+        CLASS_PARITY: F.when(kind == HOUSE_INTEGER, F.struct(F.lit(CLASS_PARITY).alias("cls"), F.col("h_side").alias("side"))),
+        CLASS_INTEGER_ANY: F.when(
+            kind == HOUSE_INTEGER, F.struct(F.lit(CLASS_INTEGER_ANY).alias("cls"), F.lit(ANY_SIDE).alias("side"))
+        ),
+        CLASS_TEXT: F.when(kind == HOUSE_OTHER, F.struct(F.lit(CLASS_TEXT).alias("cls"), F.lit(ANY_SIDE).alias("side"))),
+    }
+    wanted = [e for cls, e in entries.items() if set(HOUSE_CLASS_RULES[cls]) & set(rules)]
+    with_side = h.withColumn("h_side", _side_of(F.pmod(F.col("h_plain"), F.lit(2)) == 0))
+    keyed = _explode_entries(with_side, with_side.columns, wanted)
+    bucket = F.when(F.col("cls") == CLASS_PARITY, range_bucket("h_plain")).otherwise(F.lit(0).cast("bigint"))
+    return keyed.withColumn("bucket", bucket)
 
 
-def keyed_segment_sides(aliases: DataFrame, classes: tuple[str, ...] = ALL_CLASSES) -> DataFrame:
-    """Segment name rows with one row per join class and side they take part in.
+def keyed_segment_sides(aliases: DataFrame, rules: tuple[str, ...] = MATCH_RULES) -> DataFrame:
+    """Segment name rows with one row per join class, side and bucket.
 
     Compound and parity entries carry the side's range (lo_a..hi_a, and
     lo_b..hi_b for the minor part); sides whose range is empty cannot match
-    and are left out.  Text entries cover both sides at once.
+    and are left out.  A parity side is listed under each house-number bucket
+    its range covers, up to ``MAX_BUCKETS_PER_SIDE``; a wider side is listed
+    once in the catch-all class, where it names the side it wants.  Text
+    entries cover both sides at once.
     """
     s = classify_segments(aliases)
     kind = F.col("s_kind")
     c = F.col
-    entries = [
-        (
-            F.when(
-                (kind == SEGMENT_COMPOUND)
-                & (c("l_low_major") <= c("l_high_major"))
-                & (c("l_low_minor") <= c("l_high_minor")),
-                _entry(CLASS_COMPOUND, F.lit("L"), c("l_low_major"), c("l_low_minor"), c("l_high_major"), c("l_high_minor")),
-            ),
-            CLASS_COMPOUND,
-        ),
-        (
-            F.when(
-                (kind == SEGMENT_COMPOUND)
-                & (c("r_low_major") <= c("r_high_major"))
-                & (c("r_low_minor") <= c("r_high_minor")),
-                _entry(CLASS_COMPOUND, F.lit("R"), c("r_low_major"), c("r_low_minor"), c("r_high_major"), c("r_high_minor")),
-            ),
-            CLASS_COMPOUND,
-        ),
-        (
-            F.when(
-                (kind == SEGMENT_INTEGER) & (c("l_low_plain") <= c("l_high_plain")),
-                _entry(CLASS_PARITY, F.lit("L"), c("l_low_plain"), None, c("l_high_plain"), None),
-            ),
-            CLASS_PARITY,
-        ),
-        (
-            F.when(
-                (kind == SEGMENT_INTEGER) & (c("r_low_plain") <= c("r_high_plain")),
-                _entry(CLASS_PARITY, F.lit("R"), c("r_low_plain"), None, c("r_high_plain"), None),
-            ),
-            CLASS_PARITY,
-        ),
-        (
-            F.when(kind.isin(SEGMENT_INTEGER, SEGMENT_OTHER), _entry(CLASS_TEXT_OTHER_HOUSE, F.lit(ANY_SIDE))),
-            CLASS_TEXT_OTHER_HOUSE,
-        ),
-        (F.when(kind == SEGMENT_OTHER, _entry(CLASS_TEXT_OTHER_SEGMENT, F.lit(ANY_SIDE))), CLASS_TEXT_OTHER_SEGMENT),
-    ]
-    return _explode_entries(s, list(ALIAS_COLUMNS), entries, classes)
+    entries = []
+    if RULE_COMPOUND in rules:
+        for side, p in (("L", "l"), ("R", "r")):
+            lo_a, lo_b, hi_a, hi_b = (c(f"{p}_{x}") for x in ("low_major", "low_minor", "high_major", "high_minor"))
+            entries.append(
+                F.when(
+                    (kind == SEGMENT_COMPOUND) & (lo_a <= hi_a) & (lo_b <= hi_b),
+                    _entry(CLASS_COMPOUND, RULE_COMPOUND, F.lit(side), lo_a, lo_b, hi_a, hi_b),
+                )
+            )
+    if RULE_PARITY in rules:
+        for side, p in (("L", "l"), ("R", "r")):
+            lo, hi = c(f"{p}_low_plain"), c(f"{p}_high_plain")
+            entries.append(
+                F.when((kind == SEGMENT_INTEGER) & (lo <= hi), _entry(CLASS_PARITY, RULE_PARITY, F.lit(side), lo, None, hi, None))
+            )
+    if RULE_TEXT in rules:
+        entries.append(
+            F.when(kind.isin(SEGMENT_INTEGER, SEGMENT_OTHER), _entry(CLASS_TEXT, RULE_TEXT, F.lit(ANY_SIDE)))
+        )
+        entries.append(F.when(kind == SEGMENT_OTHER, _entry(CLASS_INTEGER_ANY, RULE_TEXT, F.lit(ANY_SIDE))))
+    keyed = _explode_entries(s, list(ALIAS_COLUMNS), entries)
+    return _bucket_parity_sides(keyed)
+
+
+def _bucket_parity_sides(keyed: DataFrame) -> DataFrame:
+    """List narrow parity sides per bucket; move wide ones to the catch-all class."""
+    is_parity = F.col("cls") == CLASS_PARITY
+    first, last = range_bucket("lo_a"), range_bucket("hi_a")
+    narrow = is_parity & (last - first < MAX_BUCKETS_PER_SIDE)
+    wide = is_parity & ~narrow
+    buckets = F.when(narrow, F.sequence(first, last)).otherwise(F.array(F.lit(0).cast("bigint")))
+    cols = [c for c in keyed.columns if c not in ("cls", "side", "want_side")]
+    return keyed.select(
+        *cols,
+        F.when(wide, F.lit(CLASS_INTEGER_ANY)).otherwise(F.col("cls")).alias("cls"),
+        F.when(wide, F.lit(ANY_SIDE)).otherwise(F.col("side")).alias("side"),
+        F.when(wide, F.col("side")).otherwise(F.col("want_side")).alias("want_side"),
+        F.explode(buckets).alias("bucket"),
+    )
 
 
 def _inside(a, s) -> Column:
-    """The match condition of a keyed pair, by its join class."""
+    """The match condition of a keyed pair, by its segment entry."""
     h = a("house_number")
     text = ((h >= s("l_low_hn")) & (h <= s("l_high_hn"))) | ((h >= s("r_low_hn")) & (h <= s("r_high_hn")))
     box = a("h_major").between(s("lo_a"), s("hi_a")) & a("h_minor").between(s("lo_b"), s("hi_b"))
+    plain = a("h_plain").between(s("lo_a"), s("hi_a"))
     return (
         F.when(s("cls") == CLASS_COMPOUND, box)
-        .when(s("cls") == CLASS_PARITY, a("h_plain").between(s("lo_a"), s("hi_a")))
+        .when(s("cls") == CLASS_PARITY, plain)
+        .when(s("want_side").isNotNull(), (a("h_side") == s("want_side")) & plain)
         .otherwise(text)
     )
 
 
-def _rule_of_class(cls: Column) -> Column:
-    expr = None
-    for k, rule in CLASS_RULES.items():
-        expr = F.when(cls == k, F.lit(rule)) if expr is None else expr.when(cls == k, F.lit(rule))
-    return expr
-
-
-def _matches(counts: DataFrame, aliases: DataFrame, classes: tuple[str, ...], with_rule: bool) -> DataFrame:
-    """Matching pairs of the given join classes, from one keyed equi-join."""
-    a = keyed_houses(counts, classes).alias("a")
-    s = keyed_segment_sides(aliases, classes).alias("s")
-    keys = (*STREET_KEY, "cls", "side")
+def _matches(counts: DataFrame, aliases: DataFrame, rules: tuple[str, ...], with_rule: bool) -> DataFrame:
+    """Matching pairs decided by the given rules, from one keyed equi-join."""
+    a = keyed_houses(counts, rules).alias("a")
+    s = keyed_segment_sides(aliases, rules).alias("s")
+    keys = (*STREET_KEY, "cls", "side", "bucket")
     on = reduce(lambda x, y: x & y, [F.col(f"a.{k}") == F.col(f"s.{k}") for k in keys])
     joined = a.join(s, on & _inside(lambda c: F.col(f"a.{c}"), lambda c: F.col(f"s.{c}")), "inner")
     cols = [F.col(f"a.{c}").alias(c) for c in counts.columns]
     cols += [F.col(f"s.{c}").alias(c) for c in ("physicalid", *BOUNDS)]
     if with_rule:
-        cols.append(_rule_of_class(F.col("s.cls")).alias("rule"))
+        cols.append(F.col("s.rule").alias("rule"))
     return joined.select(*cols)
 
 
 def range_join_compound(counts: DataFrame, aliases: DataFrame) -> DataFrame:
     """Pairs the compound rule decides and matches."""
-    return _matches(counts, aliases, (CLASS_COMPOUND,), with_rule=False)
+    return _matches(counts, aliases, (RULE_COMPOUND,), with_rule=False)
 
 
 def range_join_parity(counts: DataFrame, aliases: DataFrame) -> DataFrame:
     """Pairs the parity rule decides and matches."""
-    return _matches(counts, aliases, (CLASS_PARITY,), with_rule=False)
+    return _matches(counts, aliases, (RULE_PARITY,), with_rule=False)
 
 
 def range_join_text(counts: DataFrame, aliases: DataFrame) -> DataFrame:
     """Pairs the text rule decides and matches (each pair once, either side)."""
-    return _matches(counts, aliases, (CLASS_TEXT_OTHER_HOUSE, CLASS_TEXT_OTHER_SEGMENT), with_rule=False)
+    return _matches(counts, aliases, (RULE_TEXT,), with_rule=False)
 
 
 def match_addresses(counts: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -293,7 +315,7 @@ def match_addresses(counts: DataFrame, aliases: DataFrame) -> DataFrame:
     Columns of ``counts`` beyond the address key (such as a source file) are
     carried along.
     """
-    return _matches(counts, aliases, ALL_CLASSES, with_rule=True)
+    return _matches(counts, aliases, MATCH_RULES, with_rule=True)
 
 
 def pair_counts_by_rule(counts: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -105,3 +105,21 @@ def test_partitioning_does_not_matter(spark):
     base = [tuple(r) for r in segment_yearly_counts(tickets(spark, rows), segments(spark, segs)).collect()]
     spread = segment_yearly_counts(tickets(spark, rows).repartition(7), segments(spark, segs).repartition(3))
     assert [tuple(r) for r in spread.collect()] == base
+
+
+def test_bucket_edges_wide_ranges_and_negative_numbers(spark):
+    houses = ["-3", "-100", "-101", "0", "99", "100", "101", "150", "199", "200", "4999", "5000", "9223372036854775807"]
+    sides = [
+        ("-201", "-1", "-200", "0"),
+        ("1", "9999", "0", "9998"),
+        ("101", "199", "100", "198"),
+        ("99", "101", "100", "100"),
+        ("1", "9223372036854775807", "0", "9223372036854775806"),
+        ("4901", "5099", "4900", "5098"),
+    ]
+    pairs = [(h, *b) for h in houses for b in sides]
+    c = counts(spark, [(h, "S", "NY", "2017", 1) for h in houses])
+    a = aliases(spark, [("S", "NY", str(i), *b) for i, b in enumerate(sides)])
+    got = {(r["house_number"], int(r["physicalid"])) for r in match_addresses(c, a).collect()}
+    want = {(p[0], i) for p in pairs for i, b in enumerate(sides) if p[1:] == b and brute_force_rule(*p)[1]}
+    assert got == want
