@@ -124,3 +124,27 @@ def segment_yearly_counts(tickets: DataFrame, segments: DataFrame, ordered: bool
     """
     report = zero_fill_segments(segments, yearly_contributions(tickets, segments))
     return report.orderBy("physicalid") if ordered else report
+
+
+def count_trend(report: DataFrame) -> DataFrame:
+    """Each id's total tickets and least-squares slope of its yearly counts.
+
+    With the years at x = 0 .. 4 (mean 2, sum of squared deviations 10) the
+    slope is sum((x - 2) * count_x) / 10, computed per row with no shuffle.
+    """
+    n = len(COUNT_COLUMNS)
+    mean = (n - 1) / 2
+    weights = [i - mean for i in range(n)]
+    spread = sum(w * w for w in weights)
+    numerator = None
+    for w, c in zip(weights, COUNT_COLUMNS):
+        term = F.col(c) * F.lit(int(w)) if float(w).is_integer() else F.col(c) * F.lit(w)
+        numerator = term if numerator is None else numerator + term
+    total = None
+    for c in COUNT_COLUMNS:
+        total = F.col(c) if total is None else total + F.col(c)
+    return report.select(
+        "physicalid",
+        total.cast("bigint").alias("tickets"),
+        (numerator.cast("double") / F.lit(float(spread))).alias("slope"),
+    )

@@ -232,3 +232,15 @@ SELECT r.physicalid,
             ELSE 'no_match' END AS reason
 FROM report r LEFT JOIN rng ON rng.physicalid = r.physicalid LEFT JOIN tk ON tk.physicalid = r.physicalid
 WHERE greatest(count_2015, count_2016, count_2017, count_2018, count_2019) = 0"""
+
+
+def segment_count_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Each segment id's total tickets 2015 to 2019 and the yearly trend (slope)."""
+    inputs.start(spark)
+    return ops.count_trend(_report(spark, tables))
+
+
+SEGMENT_COUNT_TREND_SQL = with_ctes(*REPORT_CTES) + """
+SELECT physicalid, (count_2015 + count_2016 + count_2017 + count_2018 + count_2019)::BIGINT AS tickets,
+       (-2 * count_2015 - 1 * count_2016 + 0 * count_2017 + 1 * count_2018 + 2 * count_2019)::DOUBLE / 10.0 AS slope
+FROM report"""
