@@ -45,24 +45,26 @@ def sum_counts_by_segment(pivoted: DataFrame) -> DataFrame:
     return pivoted.groupBy("physicalid").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
 
 
-def segment_zero_rows(segments: DataFrame) -> DataFrame:
+def segment_zero_rows(segments: DataFrame, strict: bool = True) -> DataFrame:
     """A row of zeros per segment record; unknown borough codes fail the job here.
 
     The borough check is a filter so that it runs for every record, including
-    records no name row or match would otherwise read.
+    records no name row or match would otherwise read.  With ``strict`` false,
+    records with an unknown code are dropped instead.
     """
-    checked = segments.where(decode_borough(F.col("borocode")).isNotNull())
+    checked = segments.where(decode_borough(F.col("borocode"), strict).isNotNull())
     zero = F.lit(0).cast("bigint")
     return checked.select(blank_if_null(F.col("physicalid")).alias("physicalid"), *[zero.alias(c) for c in COUNT_COLUMNS])
 
 
-def zero_fill_segments(segments: DataFrame, contributions: DataFrame) -> DataFrame:
+def zero_fill_segments(segments: DataFrame, contributions: DataFrame, strict: bool = True) -> DataFrame:
     """Every segment id with its summed counts, or zeros when nothing matched.
 
     ``contributions`` has report columns (per-match rows or per-id sums);
     ids that are not segment ids are kept as they are.
     """
-    return sum_counts_by_segment(segment_zero_rows(segments).unionByName(contributions.select(*REPORT_COLUMNS)))
+    zeros = segment_zero_rows(segments, strict)
+    return sum_counts_by_segment(zeros.unionByName(contributions.select(*REPORT_COLUMNS)))
 
 
 def yearly_counts_lists(report: DataFrame) -> DataFrame:
@@ -100,7 +102,9 @@ def yearly_long(report: DataFrame) -> DataFrame:
     ).select("physicalid", F.col("year").cast("int").alias("year"), F.col("tickets").cast("bigint").alias("tickets"))
 
 
-def yearly_contributions(tickets: DataFrame, segments: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def yearly_contributions(
+    tickets: DataFrame, segments: DataFrame, keep: tuple[str, ...] = (), strict: bool = True
+) -> DataFrame:
     """Per-match yearly counts of raw ticket rows against raw segment records.
 
     ``keep`` names ticket columns (such as ``source_file``) to count apart and
@@ -111,18 +115,22 @@ def yearly_contributions(tickets: DataFrame, segments: DataFrame, keep: tuple[st
     from blockface.operators.tickets import clean_ticket_records, count_by_address_year
 
     counts = count_by_address_year(clean_ticket_records(tickets, *keep), *keep)
-    aliases = distinct_segment_aliases(segments)
+    aliases = distinct_segment_aliases(segments, strict)
     return pivot_year_counts(match_addresses(counts, aliases), *keep)
 
 
-def segment_yearly_counts(tickets: DataFrame, segments: DataFrame, ordered: bool = True) -> DataFrame:
+def segment_yearly_counts(
+    tickets: DataFrame, segments: DataFrame, ordered: bool = True, strict: bool = True
+) -> DataFrame:
     """The yearly report: every segment id with its matched tickets per year.
 
     ``tickets`` needs issue_date, violation_county, house_number and
     street_name; ``segments`` needs physicalid, the four bounds, st_label,
-    borocode and full_stree.  An unknown borough code fails the job.
+    borocode and full_stree.  An unknown borough code fails the job, or with
+    ``strict`` false drops that record.
     """
-    report = zero_fill_segments(segments, yearly_contributions(tickets, segments))
+    contributions = yearly_contributions(tickets, segments, strict=strict)
+    report = zero_fill_segments(segments, contributions, strict)
     return report.orderBy("physicalid") if ordered else report
 
 

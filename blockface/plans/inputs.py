@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blockface.operators.segments import distinct_segment_aliases
 from blockface.operators.tickets import clean_ticket_records, count_by_address_year
-from blockface.session import tune
+from blockface.session import checkpoint_dir, tune
 from blockface.sources.tables import read_segments, read_table, read_tickets
 
 
@@ -33,6 +33,16 @@ def address_counts(spark: SparkSession, tables: str) -> DataFrame:
     return count_by_address_year(clean(spark, tables))
 
 
+def address_counts_once(spark: SparkSession, tables: str) -> DataFrame:
+    """Address counts written once to the shared checkpoint folder.
+
+    For jobs that read the counts along several paths: each path would
+    otherwise scan and count the ticket table again.
+    """
+    checkpoint_dir(spark)
+    return address_counts(spark, tables).checkpoint(eager=True)
+
+
 def aliases(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct segment name rows."""
     return distinct_segment_aliases(read_segments(spark, tables))

@@ -14,9 +14,11 @@ from blockface.plans.sql_parts import MATCH_CTES, SEGMENT_CTES, TICKET_CTES, wit
 _PAIR_LIST = ", ".join(PAIR_COLUMNS)
 
 
-def _counts_and_aliases(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+def _counts_and_aliases(spark: SparkSession, tables: str, reused: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Address counts and name rows; ``reused`` counts are computed once for several paths."""
     inputs.start(spark)
-    return inputs.address_counts(spark, tables), inputs.aliases(spark, tables)
+    counts = inputs.address_counts_once(spark, tables) if reused else inputs.address_counts(spark, tables)
+    return counts, inputs.aliases(spark, tables)
 
 
 def join_street_county(spark: SparkSession, tables: str) -> DataFrame:
@@ -92,7 +94,7 @@ MATCH_ADDRESSES_SQL = with_ctes(*MATCH_CTES) + f"\nSELECT {_PAIR_LIST}, rule FRO
 
 def match_rule_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Street pairs and their tickets per deciding rule and outcome."""
-    counts, aliases = _counts_and_aliases(spark, tables)
+    counts, aliases = _counts_and_aliases(spark, tables, reused=True)
     return ops.match_rule_summary(counts, aliases)
 
 
@@ -107,7 +109,7 @@ def _matched_addresses(counts: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def unmatched_ticket_addresses(spark: SparkSession, tables: str) -> DataFrame:
     """Address counts on a known street and county that match no segment range."""
-    counts, aliases = _counts_and_aliases(spark, tables)
+    counts, aliases = _counts_and_aliases(spark, tables, reused=True)
     names = aliases.groupBy(*STREET_KEY).agg(F.count(F.lit(1)).alias("name_rows"))
     known = counts.join(names, list(STREET_KEY), "inner")
     return known.join(_matched_addresses(counts, aliases), list(ADDRESS_KEY), "left_anti").select(
@@ -144,7 +146,7 @@ GROUP BY street, county"""
 
 def match_coverage_by_county_year(spark: SparkSession, tables: str) -> DataFrame:
     """Cleaned tickets per county and year: all, on a known street, matched."""
-    counts, aliases = _counts_and_aliases(spark, tables)
+    counts, aliases = _counts_and_aliases(spark, tables, reused=True)
     known_streets = aliases.select(*STREET_KEY).distinct().withColumn("known", F.lit(True))
     matched = _matched_addresses(counts, aliases).withColumn("matched", F.lit(True))
     flagged = counts.join(known_streets, list(STREET_KEY), "left").join(matched, list(ADDRESS_KEY), "left")

@@ -195,18 +195,18 @@ def segments_without_tickets(spark: SparkSession, tables: str) -> DataFrame:
     no_match: otherwise.
     """
     inputs.start(spark)
-    report = _report(spark, tables)
-    zero = report.where(F.greatest(*[F.col(c) for c in COUNT_COLUMNS]) == 0).select("physicalid")
+    counts = inputs.address_counts_once(spark, tables)
+    aliases = inputs.aliases(spark, tables)
     s = inputs.segments(spark, tables)
+    report = ops.zero_fill_segments(s, ops.pivot_year_counts(matching.match_addresses(counts, aliases)))
+    zero = report.where(F.greatest(*[F.col(c) for c in COUNT_COLUMNS]) == 0).select("physicalid")
     has_range = s.groupBy(blank_if_null(F.col("physicalid")).alias("physicalid")).agg(
         F.bool_or(
             (blank_if_null(F.col(BOUNDS[0])) != "") | (blank_if_null(F.col(BOUNDS[2])) != "")
         ).alias("has_range")
     )
-    counts = inputs.address_counts(spark, tables)
     ticketed = (
-        inputs.aliases(spark, tables)
-        .join(matching.ticketed_streets(counts).withColumn("t", F.lit(True)), list(matching.STREET_KEY), "left")
+        aliases.join(matching.ticketed_streets(counts).withColumn("t", F.lit(True)), list(matching.STREET_KEY), "left")
         .groupBy("physicalid")
         .agg(F.bool_or(F.coalesce(F.col("t"), F.lit(False))).alias("ticketed"))
     )

@@ -22,7 +22,7 @@ from blockface.sources import csv_lines as csv
 
 def cleaned_ticket_lines(lines: DataFrame) -> DataFrame:
     """Cleaned ticket rows of a (streaming or static) line table."""
-    fields = csv.ticket_fields(csv.scan_csv_table(lines), "file_name", "line_no")
+    fields = csv.ticket_fields(csv.scan_raw_csv_table(lines), "file_name", "line_no")
     return fields.select(
         "file_name",
         "line_no",

@@ -96,3 +96,9 @@ def test_report_laws(spark, golden):
     assert [tuple([r[0]] + [2 * v for v in r[1:]]) for r in golden.collect()] == [tuple(r) for r in doubled.collect()]
     repeated = segment_yearly_counts(tickets(spark, TICKETS), segments(spark, SEGMENTS * 3))
     assert [tuple(r) for r in repeated.collect()] == [tuple(r) for r in golden.collect()]
+
+
+def test_unknown_borough_code_can_drop_the_record(spark, golden):
+    bad = segments(spark, SEGMENTS + [("99", "Far Road", "FAR RD", " 1", "1", "9", "2", "8")])
+    lenient = segment_yearly_counts(tickets(spark, TICKETS), bad, strict=False)
+    assert [tuple(r) for r in lenient.collect()] == [tuple(r) for r in golden.collect()]
