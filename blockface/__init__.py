@@ -14,7 +14,7 @@ Layout:
 * ``blockface.operators``  DataFrame -> DataFrame steps (cleaning, counting,
   street aliases, the address-range match, the yearly report)
 * ``blockface.plans``      named jobs that read a folder of tables and return a
-  result DataFrame, each with reference SQL where the result can be stated
+  result DataFrame, each with SQL that states the result where it can be stated
 * ``blockface.streaming``  incremental versions of the count and report jobs
 """
 

@@ -82,10 +82,13 @@ def anti_join_unticketed(aliases: DataFrame, counts: DataFrame) -> DataFrame:
 def union_joined_unticketed(counts: DataFrame, aliases: DataFrame) -> DataFrame:
     """Street pairs plus unticketed name rows with null address columns.
 
-    The same rows as the street join appended with the anti join, written as
-    the one left outer join from name rows that it amounts to.
+    Equal to a left outer join from name rows, but written as the inner street
+    join appended with the anti join: the inner join streams the address
+    counts and holds only name rows per street (or broadcasts them), so a busy
+    street never has its address counts buffered in one task.
     """
-    return aliases.join(counts, list(STREET_KEY), "left").select(*PAIR_COLUMNS)
+    unticketed = anti_join_unticketed(aliases, counts)
+    return join_street_county(counts, aliases).unionByName(unticketed, allowMissingColumns=True).select(*PAIR_COLUMNS)
 
 
 def classify_houses(counts: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Centerline records as named, ranged segment rows.
 
 Each centerline record is listed under its upper-cased full street name and,
-unless its id equals that name, also under its upper-cased label.  (Comparing
-the id rather than the label is how the yearly job has always behaved: both
-names are almost always listed, and de-duplication collapses equal ones.)
+unless its id equals that name, also under its upper-cased label.  The id,
+not the label, is what is compared with the full name, so both names are
+almost always listed and de-duplication collapses equal ones.
 The rows carry the county decoded from the borough code and the four
 house-number bounds as raw text; distinct rows are the join's segment side.
 """

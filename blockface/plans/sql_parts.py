@@ -1,6 +1,6 @@
-"""Building blocks of the reference SQL that states what each job returns.
+"""Building blocks of the SQL that states what each job returns.
 
-The reference queries run in DuckDB over the same tables, registered as views
+These queries run in DuckDB over the same tables, registered as views
 under their table names.  They are written the plain way - one join of every
 address count with every segment name row of its street, decided by a CASE -
 so they check the Spark plans, which split the match by rule instead.

@@ -12,7 +12,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from blockface.operators.matching import classify_houses, match_addresses, match_rule_summary, pair_rule
+from blockface.operators.matching import (
+    anti_join_unticketed,
+    classify_houses,
+    match_addresses,
+    match_rule_summary,
+    pair_rule,
+    union_joined_unticketed,
+)
 from blockface.operators.segments import classify_segments
 
 from helpers import aliases, counts
@@ -111,3 +118,13 @@ def test_street_and_county_must_agree_exactly(spark):
     a = aliases(spark, [("MAIN ST", "NY", "1", "1", "99", "2", "98"), ("MAIN ST", "QN", "2", "1", "99", "2", "98")])
     rows = match_addresses(c, a).collect()
     assert [(r["street"], r["county"], r["physicalid"]) for r in rows] == [("MAIN ST", "NY", "1")]
+
+
+def test_unticketed_names_are_appended_like_a_left_join(spark):
+    # Made-up streets: one ticketed, one with no ticket at all.
+    c = counts(spark, [("5", "A ST", "NY", "2015", 2), ("7", "A ST", "NY", "2016", 1)])
+    a = aliases(spark, [("A ST", "NY", "1", "1", "9", "2", "8"), ("B ST", "NY", "2", "1", "9", "2", "8")])
+    got = sorted((tuple(r) for r in union_joined_unticketed(c, a).collect()), key=repr)
+    left = a.join(c, ["street", "county"], "left").select(*union_joined_unticketed(c, a).columns)
+    assert got == sorted((tuple(r) for r in left.collect()), key=repr)
+    assert [tuple(r) for r in anti_join_unticketed(a, c).collect()] == [("B ST", "NY", "2", "1", "9", "2", "8")]
