@@ -9,7 +9,7 @@ from blockface.operators.tickets import clean_ticket_records, count_by_address_y
 
 from helpers import tickets
 
-# (issue_date, kept year token or None when dropped)
+# Made-up issue dates for the test: (issue_date, kept year token or None when dropped)
 DATE_CASES = [
     ("01/01/2015", "2015"),
     ("12/31/2019", "2019"),
@@ -38,6 +38,7 @@ def test_year_token_needs_three_parts(spark):
 
 
 def test_cleaning_keeps_texts_as_written(spark):
+    # Made-up tickets for the test.
     rows = [
         ("01/05/2015", "NY", " 5 ", "main st "),
         ("01/05/2015", None, None, None),

@@ -20,6 +20,7 @@ from blockface.streaming.sources import line_stream, ticket_stream
 
 from helpers import as_sorted, segments
 
+# Made-up centerline records for the test; ticket_rows makes up the tickets.
 SEGMENTS = [
     ("1", "Main Street", "MAIN ST", "1", "1", "99", "2", "98"),
     ("2", "Main Street", "MAIN ST", "1", "101", "199", "102", "198"),

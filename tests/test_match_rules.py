@@ -24,6 +24,7 @@ from blockface.operators.segments import classify_segments
 
 from helpers import aliases, counts
 
+# Made-up house numbers and bounds for the test:
 # (case, house, l_low, l_high, r_low, r_high, rule, matches)
 CASES = [
     ("M01", "1", "1", "99", "2", "98", "parity", True),

@@ -65,7 +65,7 @@ def brute_force_rule(house, ll, lh, rl, rh):
     return "text", hit
 
 
-# Values drawn to hit every rule: plain, padded, hyphenated, lettered and blank texts.
+# Made-up values, drawn to hit every rule: plain, padded, hyphenated, lettered and blank texts.
 TEXTS = st.sampled_from(
     ["", "0", "1", "2", "7", "12", "13", "50", "98", "99", "101", "1_0", " 12 ", "+5", "-5", "12A", "9X",
      "12-", "12-01", "12-34", "12-35", "12-99", "13-02", "A-1", "1-2-3", "007", "5000"]

@@ -11,6 +11,7 @@ from blockface.sources.report_text import read_report_text, write_report_text
 
 from helpers import segments, tickets
 
+# Made-up centerline records and tickets for the test.
 SEGMENTS = [
     ("1", "Main Street", "MAIN ST", "1", "1", "99", "2", "98"),
     ("1", "Main Street", "MAIN ST", "1", "1", "99", "2", "98"),
