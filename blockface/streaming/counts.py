@@ -7,7 +7,9 @@ files in its offset log before running it and hands a replayed batch the same
 id and the same rows, so rewriting that batch's partition makes the table
 exact across failures and restarts: no row is lost or counted twice.
 
-No watermark is used.  Late tickets - issued years before they arrive - count
+Every ``snapshot_every`` batches the running sum is stored as a snapshot, so
+reading the table costs one snapshot plus the batches since, however long the
+stream has run.  No watermark is used.  Late tickets - issued years before they arrive - count
 in the year written on them, and nothing is ever dropped as late.
 """
 
@@ -21,10 +23,12 @@ from blockface.operators.report import pivot_year_counts, segment_zero_rows, sum
 from blockface.operators.segments import distinct_segment_aliases
 from blockface.operators.tickets import ADDRESS_KEY, clean_ticket_records, count_by_address_year
 from blockface.session import checkpoint_dir
-from blockface.sources.contributions import read_summed, write_contribution
+from blockface.sources.contributions import read_summed, write_contribution, write_snapshot
 from blockface.years import COUNT_COLUMNS
 
 SEGMENTS_SOURCE = "segments"
+# Batches between snapshots of a stored table (see blockface.sources.contributions).
+SNAPSHOT_EVERY = 50
 
 
 def batch_source(batch_id: int) -> str:
@@ -43,7 +47,12 @@ def _run(writer, wait: bool) -> StreamingQuery:
 
 
 def address_count_stream(
-    tickets: DataFrame, table: str, checkpoint: str, once: bool = True, wait: bool = True
+    tickets: DataFrame,
+    table: str,
+    checkpoint: str,
+    once: bool = True,
+    wait: bool = True,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Keep a stored table of tickets per (house_number, street, county, year).
 
@@ -55,6 +64,8 @@ def address_count_stream(
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         counts = count_by_address_year(clean_ticket_records(batch))
         write_contribution(counts, table, batch_source(batch_id))
+        if (batch_id + 1) % snapshot_every == 0:
+            write_snapshot(batch.sparkSession, table, list(ADDRESS_KEY), ["n"], batch_source(batch_id))
 
     writer = tickets.writeStream.foreachBatch(store_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
@@ -73,6 +84,7 @@ def segment_report_stream(
     checkpoint: str,
     once: bool = True,
     wait: bool = True,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Keep a stored yearly segment report current as ticket rows stream in.
 
@@ -89,6 +101,8 @@ def segment_report_stream(
         counts = count_by_address_year(clean_ticket_records(batch))
         contribution = sum_counts_by_segment(pivot_year_counts(match_addresses(counts, aliases)))
         write_contribution(contribution, table, batch_source(batch_id))
+        if (batch_id + 1) % snapshot_every == 0:
+            write_snapshot(batch.sparkSession, table, ["physicalid"], list(COUNT_COLUMNS), batch_source(batch_id))
 
     writer = tickets.writeStream.foreachBatch(store_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer

@@ -76,8 +76,11 @@ def test_streams_survive_a_restart(spark, scratch):
     land(t.where((day > 20) & (day <= 40)), arrivals, 1)
 
     def run():
-        address_count_stream(ticket_stream(spark, glob, max_files=1), os.path.join(scratch, "counts"), os.path.join(scratch, "cp1"))
-        segment_report_stream(ticket_stream(spark, glob, max_files=1), s, os.path.join(scratch, "report"), os.path.join(scratch, "cp2"))
+        counts_table, report_table = os.path.join(scratch, "counts"), os.path.join(scratch, "report")
+        stream = ticket_stream(spark, glob, max_files=1)
+        address_count_stream(stream, counts_table, os.path.join(scratch, "cp1"), snapshot_every=2)
+        stream = ticket_stream(spark, glob, max_files=1)
+        segment_report_stream(stream, s, report_table, os.path.join(scratch, "cp2"), snapshot_every=2)
 
     run()
     land(t.where(day > 40), arrivals, 2)
@@ -87,6 +90,8 @@ def test_streams_survive_a_restart(spark, scratch):
     assert as_sorted(read_address_counts(spark, os.path.join(scratch, "counts"))) == want_counts
     want_report = as_sorted(segment_yearly_counts(t, s))
     assert as_sorted(read_segment_report(spark, os.path.join(scratch, "report"))) == want_report
+    assert os.path.isdir(os.path.join(scratch, "counts_snapshots"))
+    assert os.path.isdir(os.path.join(scratch, "report_snapshots"))
 
 
 def test_line_ingest_lands_each_line_once(spark, scratch):
