@@ -20,7 +20,9 @@ Each address count and each segment name row is listed under the *join
 classes* it can take part in, and one equi-join on (street, county, class,
 side, bucket) pairs them:
 
-* C - compound houses x compound segment sides, on the side the minor picks;
+* C - compound houses x compound segment sides, on the side the minor picks,
+  under the house's major: a side is listed under every major its box covers
+  (up to 8); CW holds the wider boxes, on the side only;
 * P - integer houses x integer segment sides, on the side the parity picks,
   in the house's 100-number bucket: a side is listed under every bucket its
   range covers (up to 8), so a house meets only the sides near its number;
@@ -137,7 +139,8 @@ def _side_of(even: Column) -> Column:
 
 # Join classes.  Each house entry and segment entry has a class, a side and a
 # bucket; entries meet when street, county, class, side and bucket agree.
-CLASS_COMPOUND = "C"  # compound houses x compound segment sides, by side
+CLASS_COMPOUND = "C"  # compound houses x narrow compound segment sides, by side and major
+CLASS_COMPOUND_WIDE = "CW"  # compound houses x compound sides spanning many majors, by side
 CLASS_PARITY = "P"  # integer houses x narrow integer segment sides, by side and bucket
 CLASS_INTEGER_ANY = "I"  # integer houses x other segments (text) and wide integer sides (parity)
 CLASS_TEXT = "T"  # other houses x integer and other segments (text)
@@ -151,6 +154,7 @@ MAX_BUCKETS_PER_SIDE = 8
 # Rules each house entry class can be decided by.
 HOUSE_CLASS_RULES = {
     CLASS_COMPOUND: (RULE_COMPOUND,),
+    CLASS_COMPOUND_WIDE: (RULE_COMPOUND,),
     CLASS_PARITY: (RULE_PARITY,),
     CLASS_INTEGER_ANY: (RULE_PARITY, RULE_TEXT),
     CLASS_TEXT: (RULE_TEXT,),
@@ -197,20 +201,26 @@ def keyed_houses(counts: DataFrame, rules: tuple[str, ...] = MATCH_RULES) -> Dat
     h = classify_houses(counts)
     kind = F.col("h_kind")
     compound_ok = (kind == HOUSE_COMPOUND) & ~((F.col("h_major") == 0) & (F.col("h_minor") == 0))
+    minor_side = _side_of(F.pmod(F.col("h_minor"), F.lit(2)) == 0)
+
+    def entry(cls: str, side: Column) -> Column:
+        return F.struct(F.lit(cls).alias("cls"), side.alias("side"))
+
     entries = {
-        CLASS_COMPOUND: F.when(
-            compound_ok, F.struct(F.lit(CLASS_COMPOUND).alias("cls"), _side_of(F.pmod(F.col("h_minor"), F.lit(2)) == 0).alias("side"))
-        ),
-        CLASS_PARITY: F.when(kind == HOUSE_INTEGER, F.struct(F.lit(CLASS_PARITY).alias("cls"), F.col("h_side").alias("side"))),
-        CLASS_INTEGER_ANY: F.when(
-            kind == HOUSE_INTEGER, F.struct(F.lit(CLASS_INTEGER_ANY).alias("cls"), F.lit(ANY_SIDE).alias("side"))
-        ),
-        CLASS_TEXT: F.when(kind == HOUSE_OTHER, F.struct(F.lit(CLASS_TEXT).alias("cls"), F.lit(ANY_SIDE).alias("side"))),
+        CLASS_COMPOUND: F.when(compound_ok, entry(CLASS_COMPOUND, minor_side)),
+        CLASS_COMPOUND_WIDE: F.when(compound_ok, entry(CLASS_COMPOUND_WIDE, minor_side)),
+        CLASS_PARITY: F.when(kind == HOUSE_INTEGER, entry(CLASS_PARITY, F.col("h_side"))),
+        CLASS_INTEGER_ANY: F.when(kind == HOUSE_INTEGER, entry(CLASS_INTEGER_ANY, F.lit(ANY_SIDE))),
+        CLASS_TEXT: F.when(kind == HOUSE_OTHER, entry(CLASS_TEXT, F.lit(ANY_SIDE))),
     }
     wanted = [e for cls, e in entries.items() if set(HOUSE_CLASS_RULES[cls]) & set(rules)]
     with_side = h.withColumn("h_side", _side_of(F.pmod(F.col("h_plain"), F.lit(2)) == 0))
     keyed = _explode_entries(with_side, with_side.columns, wanted)
-    bucket = F.when(F.col("cls") == CLASS_PARITY, range_bucket("h_plain")).otherwise(F.lit(0).cast("bigint"))
+    bucket = (
+        F.when(F.col("cls") == CLASS_PARITY, range_bucket("h_plain"))
+        .when(F.col("cls") == CLASS_COMPOUND, F.col("h_major"))
+        .otherwise(F.lit(0).cast("bigint"))
+    )
     return keyed.withColumn("bucket", bucket)
 
 
@@ -249,22 +259,36 @@ def keyed_segment_sides(aliases: DataFrame, rules: tuple[str, ...] = MATCH_RULES
         )
         entries.append(F.when(kind == SEGMENT_OTHER, _entry(CLASS_INTEGER_ANY, RULE_TEXT, F.lit(ANY_SIDE))))
     keyed = _explode_entries(s, list(ALIAS_COLUMNS), entries)
-    return _bucket_parity_sides(keyed)
+    return _bucket_sides(keyed)
 
 
-def _bucket_parity_sides(keyed: DataFrame) -> DataFrame:
-    """List narrow parity sides per bucket; move wide ones to the catch-all class."""
-    is_parity = F.col("cls") == CLASS_PARITY
-    first, last = range_bucket("lo_a"), range_bucket("hi_a")
-    narrow = is_parity & (last - first < MAX_BUCKETS_PER_SIDE)
-    wide = is_parity & ~narrow
-    buckets = F.when(narrow, F.sequence(first, last)).otherwise(F.array(F.lit(0).cast("bigint")))
+def _bucket_sides(keyed: DataFrame) -> DataFrame:
+    """List narrow sides under each bucket they cover; move wide ones to catch-alls.
+
+    Parity sides bucket by house-number block and wide ones join the integer
+    catch-all, naming the side they want; compound sides bucket by major and
+    wide ones join the compound catch-all on their side.
+    """
+    cls = F.col("cls")
+    is_parity = cls == CLASS_PARITY
+    is_compound = cls == CLASS_COMPOUND
+    p_first, p_last = range_bucket("lo_a"), range_bucket("hi_a")
+    c_first, c_last = F.col("lo_a"), F.col("hi_a")
+    p_narrow = is_parity & (p_last - p_first < MAX_BUCKETS_PER_SIDE)
+    c_narrow = is_compound & (c_last - c_first < MAX_BUCKETS_PER_SIDE)
+    p_wide = is_parity & ~p_narrow
+    c_wide = is_compound & ~c_narrow
+    buckets = (
+        F.when(p_narrow, F.sequence(p_first, p_last))
+        .when(c_narrow, F.sequence(c_first, c_last))
+        .otherwise(F.array(F.lit(0).cast("bigint")))
+    )
     cols = [c for c in keyed.columns if c not in ("cls", "side", "want_side")]
     return keyed.select(
         *cols,
-        F.when(wide, F.lit(CLASS_INTEGER_ANY)).otherwise(F.col("cls")).alias("cls"),
-        F.when(wide, F.lit(ANY_SIDE)).otherwise(F.col("side")).alias("side"),
-        F.when(wide, F.col("side")).otherwise(F.col("want_side")).alias("want_side"),
+        F.when(p_wide, F.lit(CLASS_INTEGER_ANY)).when(c_wide, F.lit(CLASS_COMPOUND_WIDE)).otherwise(cls).alias("cls"),
+        F.when(p_wide, F.lit(ANY_SIDE)).otherwise(F.col("side")).alias("side"),
+        F.when(p_wide, F.col("side")).otherwise(F.col("want_side")).alias("want_side"),
         F.explode(buckets).alias("bucket"),
     )
 
@@ -276,7 +300,7 @@ def _inside(a, s) -> Column:
     box = a("h_major").between(s("lo_a"), s("hi_a")) & a("h_minor").between(s("lo_b"), s("hi_b"))
     plain = a("h_plain").between(s("lo_a"), s("hi_a"))
     return (
-        F.when(s("cls") == CLASS_COMPOUND, box)
+        F.when(s("cls").isin(CLASS_COMPOUND, CLASS_COMPOUND_WIDE), box)
         .when(s("cls") == CLASS_PARITY, plain)
         .when(s("want_side").isNotNull(), (a("h_side") == s("want_side")) & plain)
         .otherwise(text)

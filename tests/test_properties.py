@@ -123,3 +123,19 @@ def test_bucket_edges_wide_ranges_and_negative_numbers(spark):
     got = {(r["house_number"], int(r["physicalid"])) for r in match_addresses(c, a).collect()}
     want = {(p[0], i) for p in pairs for i, b in enumerate(sides) if p[1:] == b and brute_force_rule(*p)[1]}
     assert got == want
+
+
+def test_compound_boxes_narrow_and_wide(spark):
+    houses = ["12-34", "12-35", "15-02", "19-99", "30-01", "-3", "0-5", "12-"]
+    sides = [
+        ("12-01", "12-99", "12-00", "12-98"),
+        ("10-01", "19-99", "10-00", "19-98"),
+        ("1-01", "40-99", "1-00", "40-98"),
+        ("0-1", "0-9", "0-0", "0-8"),
+    ]
+    pairs = [(h, *b) for h in houses for b in sides]
+    c = counts(spark, [(h, "S", "QN", "2018", 1) for h in houses])
+    a = aliases(spark, [("S", "QN", str(i), *b) for i, b in enumerate(sides)])
+    got = {(r["house_number"], int(r["physicalid"])) for r in match_addresses(c, a).collect()}
+    want = {(p[0], i) for p in pairs for i, b in enumerate(sides) if p[1:] == b and brute_force_rule(*p)[1]}
+    assert got == want and want
