@@ -7,7 +7,6 @@ functions, so it runs inside whole-stage code generation with no Python UDF.
 from blockface.functions.addresses import (
     bound_forms,
     house_forms,
-    side_box,
 )
 from blockface.functions.boroughs import BOROUGH_COUNTIES, decode_borough
 from blockface.functions.dates import year_token
@@ -23,7 +22,6 @@ __all__ = [
     "house_forms",
     "integer_value",
     "is_integer",
-    "side_box",
     "street_key",
     "year_token",
 ]

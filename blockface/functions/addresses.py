@@ -136,8 +136,3 @@ def bound_forms(l_low: Column, l_high: Column, r_low: Column, r_high: Column) ->
     }
     forms.update(corner_values(corner_texts(l_low, l_high, r_low, r_high)))
     return forms
-
-
-def side_box(side: Column, left: Column, right: Column) -> Column:
-    """Pick the left or right value for a side label 'L' / 'R'."""
-    return F.when(side == F.lit("L"), left).otherwise(right)

@@ -44,11 +44,6 @@ def read_contributions(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.option("basePath", table).parquet(table)
 
 
-def stored_sources(spark: SparkSession, table: str) -> DataFrame:
-    """The sources a table holds contributions of."""
-    return read_contributions(spark, table).select(SOURCE_COLUMN).distinct()
-
-
 SNAPSHOT_COLUMN = "upto"
 
 

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from blockface.functions.dates import year_token
-from blockface.operators.tickets import clean_ticket_records, count_by_address_year
+from blockface.operators.tickets import (
+    clean_ticket_records,
+    count_by_address_year,
+    merge_address_counts,
+    union_yearly_counts,
+)
 
 from helpers import tickets
 
@@ -52,3 +57,14 @@ def test_repeated_tickets_all_count(spark):
     rows = [("01/05/2015", "NY", "5", "A ST")] * 3 + [("01/05/2016", "NY", "5", "A ST")]
     got = {(r["year"], r["n"]) for r in count_by_address_year(clean_ticket_records(tickets(spark, rows))).collect()}
     assert got == {("2015", 3), ("2016", 1)}
+
+
+def test_per_file_counts_union_and_merge(spark):
+    # Made-up tickets of two yearly files; one address appears in both.
+    first = tickets(spark, [("01/05/2015", "NY", "5", "A ST"), ("01/05/2016", "NY", "5", "A ST")])
+    second = tickets(spark, [("01/05/2015", "NY", "5", "A ST"), ("02/01/2017", "K", "9", "B ST")])
+    per_file = [count_by_address_year(clean_ticket_records(t)) for t in (first, second)]
+    appended = union_yearly_counts(per_file)
+    assert appended.count() == 4
+    merged = {tuple(r) for r in merge_address_counts(appended).collect()}
+    assert merged == {("5", "A ST", "NY", "2015", 2), ("5", "A ST", "NY", "2016", 1), ("9", "B ST", "K", "2017", 1)}
