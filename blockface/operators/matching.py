@@ -38,7 +38,7 @@ still much larger than the rest.  Sides whose range is empty are left out.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,26 +93,22 @@ def union_joined_unticketed(counts: DataFrame, aliases: DataFrame) -> DataFrame:
     return join_street_county(counts, aliases).unionByName(unticketed, allowMissingColumns=True).select(*PAIR_COLUMNS)
 
 
-def classify_houses(counts: DataFrame) -> DataFrame:
-    """Address counts plus ``h_kind`` and the house number's integer forms.
-
-    The hyphen parts are parsed in a first step and reused by the second.
-    """
+@cache
+def _house_form_columns() -> tuple[list[Column], list[Column]]:
+    """The two projection steps of ``classify_houses``; built once per process."""
     house = F.col("house_number")
     parts = F.split(house, "-", -1)
-    step1 = counts.select(
-        *counts.columns,
+    step1 = [
         house.contains("-").alias("_compound"),
         (F.size(parts) == 2).alias("_two"),
         integer_value(F.get(parts, 0)).alias("_first"),
         integer_value(F.get(parts, 1)).alias("_second"),
         integer_value(house).alias("_whole"),
-    )
+    ]
     compound, two, first, second, whole = (F.col(c) for c in ("_compound", "_two", "_first", "_second", "_whole"))
     zero = F.lit(0).cast("bigint")
     first_ok = two & first.isNotNull()
-    return step1.select(
-        *counts.columns,
+    step2 = [
         F.when(compound, F.lit(HOUSE_COMPOUND))
         .when(whole.isNotNull(), F.lit(HOUSE_INTEGER))
         .otherwise(F.lit(HOUSE_OTHER))
@@ -120,7 +116,17 @@ def classify_houses(counts: DataFrame) -> DataFrame:
         F.when(~compound, whole).alias("h_plain"),
         F.when(compound, F.when(first_ok, first).otherwise(zero)).alias("h_major"),
         F.when(compound, F.when(first_ok, F.coalesce(second, zero)).otherwise(zero)).alias("h_minor"),
-    )
+    ]
+    return step1, step2
+
+
+def classify_houses(counts: DataFrame) -> DataFrame:
+    """Address counts plus ``h_kind`` and the house number's integer forms.
+
+    The hyphen parts are parsed in a first step and reused by the second.
+    """
+    step1, step2 = _house_form_columns()
+    return counts.select(*counts.columns, *step1).select(*counts.columns, *step2)
 
 
 def pair_rule(h_kind: Column, s_kind: Column) -> Column:
@@ -199,6 +205,15 @@ def keyed_houses(counts: DataFrame, rules: tuple[str, ...] = MATCH_RULES) -> Dat
     join the text class of all non-compound segments.
     """
     h = classify_houses(counts)
+    entries, bucket = _house_entry_columns(tuple(sorted(rules)))
+    with_side = h.withColumn("h_side", _side_of(F.pmod(F.col("h_plain"), F.lit(2)) == 0))
+    keyed = _explode_entries(with_side, with_side.columns, entries)
+    return keyed.withColumn("bucket", bucket)
+
+
+@cache
+def _house_entry_columns(rules: tuple[str, ...]) -> tuple[list[Column], Column]:
+    """Join entries of a house for the given rules, and its bucket; built once per process."""
     kind = F.col("h_kind")
     compound_ok = (kind == HOUSE_COMPOUND) & ~((F.col("h_major") == 0) & (F.col("h_minor") == 0))
     minor_side = _side_of(F.pmod(F.col("h_minor"), F.lit(2)) == 0)
@@ -214,14 +229,12 @@ def keyed_houses(counts: DataFrame, rules: tuple[str, ...] = MATCH_RULES) -> Dat
         CLASS_TEXT: F.when(kind == HOUSE_OTHER, entry(CLASS_TEXT, F.lit(ANY_SIDE))),
     }
     wanted = [e for cls, e in entries.items() if set(HOUSE_CLASS_RULES[cls]) & set(rules)]
-    with_side = h.withColumn("h_side", _side_of(F.pmod(F.col("h_plain"), F.lit(2)) == 0))
-    keyed = _explode_entries(with_side, with_side.columns, wanted)
     bucket = (
         F.when(F.col("cls") == CLASS_PARITY, range_bucket("h_plain"))
         .when(F.col("cls") == CLASS_COMPOUND, F.col("h_major"))
         .otherwise(F.lit(0).cast("bigint"))
     )
-    return keyed.withColumn("bucket", bucket)
+    return wanted, bucket
 
 
 def keyed_segment_sides(aliases: DataFrame, rules: tuple[str, ...] = MATCH_RULES) -> DataFrame:
@@ -234,7 +247,13 @@ def keyed_segment_sides(aliases: DataFrame, rules: tuple[str, ...] = MATCH_RULES
     once in the catch-all class, where it names the side it wants.  Text
     entries cover both sides at once.
     """
-    s = classify_segments(aliases)
+    keyed = _explode_entries(classify_segments(aliases), list(ALIAS_COLUMNS), _segment_entry_columns(tuple(sorted(rules))))
+    return _bucket_sides(keyed)
+
+
+@cache
+def _segment_entry_columns(rules: tuple[str, ...]) -> list[Column]:
+    """Join entries of a segment name row for the given rules; built once per process."""
     kind = F.col("s_kind")
     c = F.col
     entries = []
@@ -258,8 +277,7 @@ def keyed_segment_sides(aliases: DataFrame, rules: tuple[str, ...] = MATCH_RULES
             F.when(kind.isin(SEGMENT_INTEGER, SEGMENT_OTHER), _entry(CLASS_TEXT, RULE_TEXT, F.lit(ANY_SIDE)))
         )
         entries.append(F.when(kind == SEGMENT_OTHER, _entry(CLASS_INTEGER_ANY, RULE_TEXT, F.lit(ANY_SIDE))))
-    keyed = _explode_entries(s, list(ALIAS_COLUMNS), entries)
-    return _bucket_sides(keyed)
+    return entries
 
 
 def _bucket_sides(keyed: DataFrame) -> DataFrame:
@@ -269,6 +287,13 @@ def _bucket_sides(keyed: DataFrame) -> DataFrame:
     catch-all, naming the side they want; compound sides bucket by major and
     wide ones join the compound catch-all on their side.
     """
+    cols = [c for c in keyed.columns if c not in ("cls", "side", "want_side")]
+    return keyed.select(*cols, *_bucket_columns())
+
+
+@cache
+def _bucket_columns() -> list[Column]:
+    """cls, side, want_side and the exploded bucket of ``_bucket_sides``; built once per process."""
     cls = F.col("cls")
     is_parity = cls == CLASS_PARITY
     is_compound = cls == CLASS_COMPOUND
@@ -283,14 +308,12 @@ def _bucket_sides(keyed: DataFrame) -> DataFrame:
         .when(c_narrow, F.sequence(c_first, c_last))
         .otherwise(F.array(F.lit(0).cast("bigint")))
     )
-    cols = [c for c in keyed.columns if c not in ("cls", "side", "want_side")]
-    return keyed.select(
-        *cols,
+    return [
         F.when(p_wide, F.lit(CLASS_INTEGER_ANY)).when(c_wide, F.lit(CLASS_COMPOUND_WIDE)).otherwise(cls).alias("cls"),
         F.when(p_wide, F.lit(ANY_SIDE)).otherwise(F.col("side")).alias("side"),
         F.when(p_wide, F.col("side")).otherwise(F.col("want_side")).alias("want_side"),
         F.explode(buckets).alias("bucket"),
-    )
+    ]
 
 
 def _inside(a, s) -> Column:
@@ -307,13 +330,19 @@ def _inside(a, s) -> Column:
     )
 
 
+@cache
+def _join_condition() -> Column:
+    """Equal keys of the two aliased join sides and the match condition."""
+    keys = (*STREET_KEY, "cls", "side", "bucket")
+    on = reduce(lambda x, y: x & y, [F.col(f"a.{k}") == F.col(f"s.{k}") for k in keys])
+    return on & _inside(lambda c: F.col(f"a.{c}"), lambda c: F.col(f"s.{c}"))
+
+
 def _matches(counts: DataFrame, aliases: DataFrame, rules: tuple[str, ...], with_rule: bool) -> DataFrame:
     """Matching pairs decided by the given rules, from one keyed equi-join."""
     a = keyed_houses(counts, rules).alias("a")
     s = keyed_segment_sides(aliases, rules).alias("s")
-    keys = (*STREET_KEY, "cls", "side", "bucket")
-    on = reduce(lambda x, y: x & y, [F.col(f"a.{k}") == F.col(f"s.{k}") for k in keys])
-    joined = a.join(s, on & _inside(lambda c: F.col(f"a.{c}"), lambda c: F.col(f"s.{c}")), "inner")
+    joined = a.join(s, _join_condition(), "inner")
     cols = [F.col(f"a.{c}").alias(c) for c in counts.columns]
     cols += [F.col(f"s.{c}").alias(c) for c in ("physicalid", *BOUNDS)]
     if with_rule:

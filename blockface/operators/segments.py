@@ -10,9 +10,9 @@ house-number bounds as raw text; distinct rows are the join's segment side.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockface.functions.addresses import (
@@ -106,13 +106,19 @@ def classify_segments(aliases: DataFrame) -> DataFrame:
 
     Built in steps so each bound and corner text is parsed once per row.
     """
+    step1, step2 = _segment_form_columns()
+    return aliases.select(*ALIAS_COLUMNS, *step1).select(*ALIAS_COLUMNS, *step2)
+
+
+@cache
+def _segment_form_columns() -> tuple[list[Column], list[Column]]:
+    """The two projection steps of ``classify_segments``; built once per process."""
     bounds = [F.col(b) for b in BOUNDS]
     corners = corner_texts(*bounds)
-    step1 = aliases.select(
-        *ALIAS_COLUMNS,
+    step1 = [
         *[integer_value(F.col(b)).alias(p) for b, p in zip(BOUNDS, PLAIN_BOUND_COLUMNS)],
         *[integer_value(text).alias(f"_{name}") for name, text in corners.items()],
-    )
+    ]
     raw = {name: F.col(f"_{name}") for name in CORNER_COLUMNS}
     l_low, _, r_low, _ = bounds
     all_integer = reduce(lambda x, y: x & y, [F.col(p).isNotNull() for p in PLAIN_BOUND_COLUMNS])
@@ -122,12 +128,12 @@ def classify_segments(aliases: DataFrame) -> DataFrame:
         .when(all_integer, F.lit(SEGMENT_INTEGER))
         .otherwise(F.lit(SEGMENT_OTHER))
     )
-    return step1.select(
-        *ALIAS_COLUMNS,
+    step2 = [
         kind.alias("s_kind"),
-        *PLAIN_BOUND_COLUMNS,
+        *[F.col(p) for p in PLAIN_BOUND_COLUMNS],
         *[col.alias(name) for name, col in zero_unless_all_integer(raw).items()],
-    )
+    ]
+    return step1, step2
 
 
 __all__ = [
