@@ -30,8 +30,8 @@ side, bucket) pairs them:
   wide to list by bucket (parity, on the side named by the entry);
 * T - other houses x integer and other segments (text order, either side).
 
-The tickets are scanned and counted once and each side is shuffled once.  A
-busy street is split by class, side and house-number bucket before any pair
+The tickets are scanned and counted once and each side is shuffled once
+(integer houses carry two entries, P and I).  A busy street is split by class, side and house-number bucket before any pair
 is compared, and adaptive execution further splits any join partition that is
 still much larger than the rest.  Sides whose range is empty are left out.
 """
@@ -180,14 +180,15 @@ def _explode_entries(df: DataFrame, keep: list[str], entries: list[Column]) -> D
     return exploded.select(*keep, "k.*")
 
 
-def _entry(cls: str, rule: str, side: Column, lo_a=None, lo_b=None, hi_a=None, hi_b=None, want=None) -> Column:
+def _entry(cls: str, rule: str, side: Column, lo_a=None, lo_b=None, hi_a=None, hi_b=None) -> Column:
+    """A segment join entry: class, rule, side, and the side's range if it has one."""
     null = F.lit(None).cast("bigint")
     vals = [null if v is None else v.cast("bigint") for v in (lo_a, lo_b, hi_a, hi_b)]
     return F.struct(
         F.lit(cls).alias("cls"),
         F.lit(rule).alias("rule"),
         side.alias("side"),
-        (F.lit(None).cast("string") if want is None else want).alias("want_side"),
+        F.lit(None).cast("string").alias("want_side"),
         vals[0].alias("lo_a"),
         vals[1].alias("lo_b"),
         vals[2].alias("hi_a"),
