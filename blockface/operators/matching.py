@@ -27,8 +27,14 @@ side, bucket) pairs them:
   in the house's 100-number bucket: a side is listed under every bucket its
   range covers (up to 8), so a house meets only the sides near its number;
 * I - integer houses x other segments (text order) and x integer sides too
-  wide to list by bucket (parity, on the side named by the entry);
-* T - other houses x integer and other segments (text order, either side).
+  wide to list by bucket (parity, on the side named by the entry), under the
+  first character of the house text (space, '+' or a digit);
+* T - other houses x integer and other segments (text order, either side),
+  under the house's first character: a segment is listed under every first
+  character its sides' ranges cover (up to 16); TW holds the wider ones.
+
+Text buckets are exact because binary text order implies the order of first
+characters: a text between two bounds starts with a character between theirs.
 
 The tickets are scanned and counted once and each side is shuffled once
 (integer houses carry two entries, P and I).  A busy street is split by class, side and house-number bucket before any pair
@@ -149,9 +155,15 @@ CLASS_COMPOUND = "C"  # compound houses x narrow compound segment sides, by side
 CLASS_COMPOUND_WIDE = "CW"  # compound houses x compound sides spanning many majors, by side
 CLASS_PARITY = "P"  # integer houses x narrow integer segment sides, by side and bucket
 CLASS_INTEGER_ANY = "I"  # integer houses x other segments (text) and wide integer sides (parity)
-CLASS_TEXT = "T"  # other houses x integer and other segments (text)
+CLASS_TEXT = "T"  # other houses x integer and other segments (text), by first character
+CLASS_TEXT_WIDE = "TW"  # other houses x segments whose text ranges span many first characters
 ANY_SIDE = "*"
 
+# Most first-character buckets one segment is listed under in the text class.
+MAX_TEXT_BUCKETS = 16
+# First characters an integer house text can start with: space, '+', '0' to '9'.
+INTEGER_FIRST_CHARACTERS = (" ", "+", *"0123456789")
+
 # Width of a house-number bucket of the parity join, and the most buckets one
 # segment side is listed under; wider sides are matched without buckets.
 RANGE_BUCKET_WIDTH = 100
@@ -164,6 +176,7 @@ HOUSE_CLASS_RULES = {
     CLASS_PARITY: (RULE_PARITY,),
     CLASS_INTEGER_ANY: (RULE_PARITY, RULE_TEXT),
     CLASS_TEXT: (RULE_TEXT,),
+    CLASS_TEXT_WIDE: (RULE_TEXT,),
 }
 MATCH_RULES = (RULE_COMPOUND, RULE_PARITY, RULE_TEXT)
 
@@ -174,6 +187,19 @@ def range_bucket(col: str) -> Column:
     return F.expr(f"(`{col}` div {w}) - CASE WHEN `{col}` % {w} < 0 THEN 1 ELSE 0 END")
 
 
+def text_bucket(col: Column) -> Column:
+    """Bucket of a text by its first character: the value of that character's
+    UTF-8 bytes, or -1 for ''.  Binary text order implies bucket order, so a
+    text between two bounds has a bucket between theirs.
+    """
+    first = F.conv(F.hex(F.substring(col, 1, 1)), 16, 10).cast("bigint")
+    return F.when(col == "", F.lit(-1).cast("bigint")).otherwise(first)
+
+
+def _character_code(ch: str) -> int:
+    return int.from_bytes(ch.encode("utf-8"), "big")
+
+
 def _explode_entries(df: DataFrame, keep: list[str], entries: list[Column]) -> DataFrame:
     """One row per non-null join entry, its fields as columns."""
     exploded = df.select(*keep, F.explode(F.array(*entries)).alias("k")).where(F.col("k").isNotNull())
@@ -228,11 +254,14 @@ def _house_entry_columns(rules: tuple[str, ...]) -> tuple[list[Column], Column]:
         CLASS_PARITY: F.when(kind == HOUSE_INTEGER, entry(CLASS_PARITY, F.col("h_side"))),
         CLASS_INTEGER_ANY: F.when(kind == HOUSE_INTEGER, entry(CLASS_INTEGER_ANY, F.lit(ANY_SIDE))),
         CLASS_TEXT: F.when(kind == HOUSE_OTHER, entry(CLASS_TEXT, F.lit(ANY_SIDE))),
+        CLASS_TEXT_WIDE: F.when(kind == HOUSE_OTHER, entry(CLASS_TEXT_WIDE, F.lit(ANY_SIDE))),
     }
     wanted = [e for cls, e in entries.items() if set(HOUSE_CLASS_RULES[cls]) & set(rules)]
+    cls = F.col("cls")
     bucket = (
-        F.when(F.col("cls") == CLASS_PARITY, range_bucket("h_plain"))
-        .when(F.col("cls") == CLASS_COMPOUND, F.col("h_major"))
+        F.when(cls == CLASS_PARITY, range_bucket("h_plain"))
+        .when(cls == CLASS_COMPOUND, F.col("h_major"))
+        .when(cls.isin(CLASS_TEXT, CLASS_INTEGER_ANY), text_bucket(F.col("house_number")))
         .otherwise(F.lit(0).cast("bigint"))
     )
     return wanted, bucket
@@ -296,6 +325,8 @@ def _bucket_sides(keyed: DataFrame) -> DataFrame:
 def _bucket_columns() -> list[Column]:
     """cls, side, want_side and the exploded bucket of ``_bucket_sides``; built once per process."""
     cls = F.col("cls")
+    empty = F.array().cast("array<bigint>")
+    # Numeric classes: house-number blocks (parity) and majors (compound).
     is_parity = cls == CLASS_PARITY
     is_compound = cls == CLASS_COMPOUND
     p_first, p_last = range_bucket("lo_a"), range_bucket("hi_a")
@@ -304,13 +335,38 @@ def _bucket_columns() -> list[Column]:
     c_narrow = is_compound & (c_last - c_first < MAX_BUCKETS_PER_SIDE)
     p_wide = is_parity & ~p_narrow
     c_wide = is_compound & ~c_narrow
+    # Text classes: first characters of each side's range, for sides that can hold a text.
+    sides = []
+    for low, high in (("l_low_hn", "l_high_hn"), ("r_low_hn", "r_high_hn")):
+        ok = F.col(low) <= F.col(high)
+        first, last = text_bucket(F.col(low)), text_bucket(F.col(high))
+        sides.append((ok, first, last, last - first < MAX_TEXT_BUCKETS))
+    is_text = cls == CLASS_TEXT
+    t_narrow = is_text & reduce(lambda x, y: x & y, [~ok | small for ok, _, _, small in sides])
+    t_wide = is_text & ~t_narrow
+    t_buckets = F.array_union(
+        *[F.when(ok & small, F.sequence(first, last)).otherwise(empty) for ok, first, last, small in sides]
+    )
+    integer_codes = F.array(*[F.lit(_character_code(ch)).cast("bigint") for ch in INTEGER_FIRST_CHARACTERS])
+    is_integer_text = (cls == CLASS_INTEGER_ANY) & F.col("want_side").isNull()
+    i_buckets = F.filter(
+        integer_codes,
+        lambda x: reduce(lambda a, b: a | b, [ok & x.between(first, last) for ok, first, last, _ in sides]),
+    )
     buckets = (
         F.when(p_narrow, F.sequence(p_first, p_last))
         .when(c_narrow, F.sequence(c_first, c_last))
+        .when(p_wide, integer_codes)
+        .when(t_narrow, t_buckets)
+        .when(is_integer_text, i_buckets)
         .otherwise(F.array(F.lit(0).cast("bigint")))
     )
     return [
-        F.when(p_wide, F.lit(CLASS_INTEGER_ANY)).when(c_wide, F.lit(CLASS_COMPOUND_WIDE)).otherwise(cls).alias("cls"),
+        F.when(p_wide, F.lit(CLASS_INTEGER_ANY))
+        .when(c_wide, F.lit(CLASS_COMPOUND_WIDE))
+        .when(t_wide, F.lit(CLASS_TEXT_WIDE))
+        .otherwise(cls)
+        .alias("cls"),
         F.when(p_wide, F.lit(ANY_SIDE)).otherwise(F.col("side")).alias("side"),
         F.when(p_wide, F.col("side")).otherwise(F.col("want_side")).alias("want_side"),
         F.explode(buckets).alias("bucket"),

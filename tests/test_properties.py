@@ -139,3 +139,23 @@ def test_compound_boxes_narrow_and_wide(spark):
     got = {(r["house_number"], int(r["physicalid"])) for r in match_addresses(c, a).collect()}
     want = {(p[0], i) for p in pairs for i, b in enumerate(sides) if p[1:] == b and brute_force_rule(*p)[1]}
     assert got == want and want
+
+
+def test_text_buckets_by_first_character(spark):
+    # Made-up house texts and bounds aimed at the text rule's first-character buckets.
+    houses = ["", "12A", "9X", "A1", "Z", "É5", "ÉA", " 12", "+7", "007", "5000", "99", "~"]
+    sides = [
+        ("1", "99", "", ""),
+        ("", "99", "2", "98"),
+        ("A", "Z", "", ""),
+        ("Á", "Ë", "1", "9"),
+        ("9", "1", "", ""),
+        ("1", "~", "", "5"),
+        ("12", "12B", "", ""),
+    ]
+    pairs = [(h, *b) for h in houses for b in sides]
+    c = counts(spark, [(h, "S", "BX", "2019", 1) for h in houses])
+    a = aliases(spark, [("S", "BX", str(i), *b) for i, b in enumerate(sides)])
+    got = {(r["house_number"], int(r["physicalid"])) for r in match_addresses(c, a).collect()}
+    want = {(p[0], i) for p in pairs for i, b in enumerate(sides) if p[1:] == b and brute_force_rule(*p)[1]}
+    assert got == want and want
