@@ -1,16 +1,16 @@
 """Command line: run the yearly segment report as a Spark application.
 
-    spark-submit blockface/__main__.py report TABLES_DIR OUTPUT_DIR
-    spark-submit blockface/__main__.py report-csv TICKET_CSV_DIR CENTERLINE_CSV_DIR OUTPUT_DIR
-    spark-submit blockface/__main__.py merge TABLES_DIR STORE_DIR TICKET_FILE_NAME
+    python -m blockface report TABLES_DIR OUTPUT_DIR
+    python -m blockface report-csv TICKET_CSV_DIR CENTERLINE_CSV_DIR OUTPUT_DIR
+    python -m blockface merge TABLES_DIR STORE_DIR TICKET_FILE_NAME
 
 ``report`` reads ``tickets.parquet`` and ``segments.parquet`` from TABLES_DIR
 and writes the text report to the new folder OUTPUT_DIR.  ``report-csv`` does
 the same from folders of raw CSV files.  ``merge`` adds the tickets of one
 yearly file (rows whose ``source_file`` is TICKET_FILE_NAME) to the stored
 report at STORE_DIR, creating it from the segments if it does not exist yet;
-merging the same file again changes nothing.  ``python -m blockface`` works
-the same way where PySpark is installed.
+merging the same file again changes nothing.  On a cluster the same file runs
+under ``spark-submit`` with the package shipped by ``--py-files``.
 """
 
 from __future__ import annotations
