@@ -103,3 +103,16 @@ def test_unknown_borough_code_can_drop_the_record(spark, golden):
     bad = segments(spark, SEGMENTS + [("99", "Far Road", "FAR RD", " 1", "1", "9", "2", "8")])
     lenient = segment_yearly_counts(tickets(spark, TICKETS), bad, strict=False)
     assert [tuple(r) for r in lenient.collect()] == [tuple(r) for r in golden.collect()]
+
+
+def test_year_token_with_a_time_matches_but_counts_in_no_year(spark):
+    from blockface.operators.matching import match_addresses
+    from blockface.operators.segments import distinct_segment_aliases
+    from blockface.operators.tickets import clean_ticket_records, count_by_address_year
+
+    # Made-up ticket dated with a time after the year.
+    t = tickets(spark, [("06/15/2016 12:00", "NY", "5", "MAIN ST")])
+    s = segments(spark, SEGMENTS)
+    counts = count_by_address_year(clean_ticket_records(t))
+    assert match_addresses(counts, distinct_segment_aliases(s)).count() == 1
+    assert all(sum(tuple(r)[1:]) == 0 for r in segment_yearly_counts(t, s).collect())
