@@ -62,15 +62,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     The cluster names it in ``spark.checkpoint.dir``.  When it is unset, as on a
     laptop or in tests, a new local folder is made and registered, so that
-    ``DataFrame.checkpoint`` and the jobs' work folders have a home.
+    ``DataFrame.checkpoint`` and the jobs' work folders have a home.  Sessions
+    without a local SparkContext (Spark Connect) use the configured folder.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for this session")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         configured = tempfile.mkdtemp(prefix="blockface-checkpoints-")
     sc.setCheckpointDir(configured)
