@@ -315,10 +315,11 @@ def _bucket_sides(keyed: DataFrame) -> DataFrame:
 
     Parity sides bucket by house-number block and wide ones join the integer
     catch-all, naming the side they want; compound sides bucket by major and
-    wide ones join the compound catch-all on their side.
+    wide ones join the compound catch-all on their side; text entries bucket
+    by the first characters their ranges cover.
     """
     cols = [c for c in keyed.columns if c not in ("cls", "side", "want_side")]
-    return keyed.select(*cols, *_bucket_columns())
+    return keyed.select(*cols, *_bucket_columns()).where(F.col("bucket").isNotNull())
 
 
 @cache
@@ -347,11 +348,12 @@ def _bucket_columns() -> list[Column]:
     t_buckets = F.array_union(
         *[F.when(ok & small, F.sequence(first, last)).otherwise(empty) for ok, first, last, small in sides]
     )
-    integer_codes = F.array(*[F.lit(_character_code(ch)).cast("bigint") for ch in INTEGER_FIRST_CHARACTERS])
+    codes = [F.lit(_character_code(ch)).cast("bigint") for ch in INTEGER_FIRST_CHARACTERS]
+    integer_codes = F.array(*codes)
     is_integer_text = (cls == CLASS_INTEGER_ANY) & F.col("want_side").isNull()
-    i_buckets = F.filter(
-        integer_codes,
-        lambda x: reduce(lambda a, b: a | b, [ok & x.between(first, last) for ok, first, last, _ in sides]),
+    # Codes outside both sides' ranges become nulls, dropped after the explode.
+    i_buckets = F.array(
+        *[F.when(reduce(lambda a, b: a | b, [ok & x.between(first, last) for ok, first, last, _ in sides]), x) for x in codes]
     )
     buckets = (
         F.when(p_narrow, F.sequence(p_first, p_last))
