@@ -45,10 +45,13 @@ def with_fields(schema: StructType, more: str = "") -> StructType:
     return StructType([*fields, *(StructType.fromDDL(more) if more else [])])
 
 
-def keep_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Rows of ``df`` whose ``on`` is in ``keys`` (a stored table of distinct keys)."""
+def keep_keys(df: DataFrame, keys: DataFrame, on: str, how: str = "left_semi") -> DataFrame:
+    """``df`` joined with ``keys``, a stored table that has each ``on`` once.
+
+    The keys are sent to every task only if they are few; otherwise both sides are shuffled.
+    """
     few = keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS
-    return df.join(F.broadcast(keys) if few else keys, on, "left_semi")
+    return df.join(F.broadcast(keys) if few else keys, on, how)
 
 
 def labelled_sample(
