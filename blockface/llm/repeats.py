@@ -10,7 +10,8 @@ Neighbouring passages mostly share their key, so a document becomes short runs o
 passages; runs whose key occurs once cannot repeat and go no further.  Each shard
 builds a suffix array by Larsson-Sadakane refinement and finds common prefixes by
 Kasai's lemma.  A key with more text than one shard takes is spread over several;
-their sorted passages are then merged by binary search.
+each shard then sorts the digests of its passages and cuts them into ranges, and
+the shards' ranges are merged by binary search.
 
 Defined results: a null text is empty; a text shorter than ``length`` bytes loses
 nothing; all copies of a repeated text of that length or more are removed whole.
@@ -156,14 +157,18 @@ def _spans(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), (edges[1::2] - 1).tolist()))
 
 
-FOUND = "row long, first long, last long, mark binary"
+FOUND = "row long, first long, last long, key long, part long, marks binary, rows binary, places binary"
+
+
+# Digest of a passage, its document and its first byte there.
+ENTRY = [("mark", "S16"), ("row", "<i8"), ("place", "<i8")]
 
 
 def _search_shards(length: int):
     """Repeated passages of each shard, as runs of starts.
 
-    Of a key that is spread over shards, all passages are reported with a ``mark``:
-    single ones with their place, and one of each repeated passage without.
+    Of a key that is spread over shards, the digests of all distinct passages follow,
+    in sorted ranges; passages that are repeated here have no place.
     """
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
@@ -171,21 +176,29 @@ def _search_shards(length: int):
         for i, text in enumerate(rows["passages"]):
             places.setdefault(bytes(text), []).append(i)
         repeated, first = repeated_starts(list(places), [len(p) for p in places.values()], length)
-        row, start, spread = (rows[c].to_numpy() for c in ("row", "start", "pieces"))
+        row, start, key, spread = (rows[c].to_numpy() for c in ("row", "start", "key", "pieces"))
+        marked: dict[tuple[int, int], list[tuple]] = {}
         found, at = [], 0
         for text, own in places.items():
             n = len(text) - length + 1
             for i in own:
-                found += [(row[i], start[i] + a, start[i] + b, None) for a, b in _spans(repeated[at : at + n])]
+                found += [
+                    (row[i], start[i] + a, start[i] + b, *[None] * 5) for a, b in _spans(repeated[at : at + n])
+                ]
             if spread[own[0]] > 1:
                 for k in np.flatnonzero(first[at : at + n]).tolist():
                     mark = hashlib.blake2b(text[k : k + length], digest_size=16).digest()
-                    where = None if repeated[at + k] else start[own[0]] + k
-                    found.append((row[own[0]], where, where, mark))
+                    place = -1 if repeated[at + k] else start[own[0]] + k
+                    marked.setdefault((key[own[0]], int(spread[own[0]])), []).append((mark, row[own[0]], place))
             at += n
-        return pd.DataFrame(found, columns=["row", "first", "last", "mark"]).astype(
-            {"row": "int64", "first": "Int64", "last": "Int64"}
-        )
+        for (own_key, parts), entries in marked.items():
+            table = np.sort(np.array(entries, dtype=ENTRY), order="mark")
+            part = np.array([int.from_bytes(m[:4].ljust(4, b"\0")) * parts >> 32 for m in table["mark"].tolist()])
+            for k in np.unique(part).tolist():
+                columns = (table[c][part == k].tobytes() for c in ("mark", "row", "place"))
+                found.append((None, None, None, own_key, k, *columns))
+        names = [f.split()[0] for f in FOUND.split(", ")]
+        return pd.DataFrame(found, columns=names).astype(dict.fromkeys(names[:5], "Int64"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
@@ -208,23 +221,20 @@ def _search_shards(length: int):
     return run
 
 
-def _merge_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Places whose mark another shard has too; equal marks come together and in order."""
-
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        marks = np.array([m.hex() for m in rows["mark"]])
-        several = np.searchsorted(marks, marks, "right") - np.searchsorted(marks, marks, "left") > 1
-        return rows[several & rows["first"].notna().to_numpy()][["row", "first", "last"]]
-
-    held = None
-    for batch in batches:
-        rows = batch if held is None else pd.concat([held, batch])
-        last = rows["mark"].iloc[-1]
-        ended = rows["mark"].map(lambda m: m != last).to_numpy()
-        yield merge(rows[ended])
-        held = rows[~ended]
-    if held is not None:
-        yield merge(held)
+def _merge_shards(ranges: pd.DataFrame) -> pd.DataFrame:
+    """Passages of one range of digests that several shards have, as runs of starts."""
+    marks, rows, places = (
+        np.concatenate([np.frombuffer(x, kind) for x in ranges[c]])
+        for c, kind in (("marks", "S16"), ("rows", "<i8"), ("places", "<i8"))
+    )
+    ordered = np.sort(marks)
+    several = np.searchsorted(ordered, marks, "right") - np.searchsorted(ordered, marks, "left") > 1
+    chosen = np.flatnonzero(several & (places >= 0))
+    chosen = chosen[np.lexsort((places[chosen], rows[chosen]))]
+    rows, places = rows[chosen], places[chosen]
+    new = np.ones(len(chosen) + 1, bool)
+    new[1:-1] = (rows[1:] != rows[:-1]) | (places[1:] != places[:-1] + 1)
+    return pd.DataFrame({"row": rows[new[:-1]], "first": places[new[:-1]], "last": places[new[1:]]})
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -275,9 +285,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
     shards = passages.repartition("key", "piece").sortWithinPartitions("key", "piece")
     local = stored(shards.mapInPandas(_search_shards(length), FOUND), "repeats")
-    spread = local.where("mark is not null").repartition("mark").sortWithinPartitions("mark")
-    merged = spread.mapInPandas(_merge_shards, "row long, first long, last long")
-    spans = local.where("mark is null").select("row", "first", "last").unionAll(merged)
+    merged = (
+        local.where("marks is not null")
+        .groupBy("key", "part")
+        .applyInPandas(_merge_shards, "row long, first long, last long")
+    )
+    spans = local.where("marks is null").select("row", "first", "last").unionAll(merged)
     return (
         spans.select("row", F.struct("first", (F.col("last") + length).alias("end")).alias("span"))
         .unionAll(copied.select("row", F.struct(F.lit(0).cast("long").alias("first"), F.col("bytes").cast("long").alias("end"))))
