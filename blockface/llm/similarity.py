@@ -40,6 +40,8 @@ from blockface.llm.components import components
 
 # Members of a list that are compared in one task; longer lists are cut into blocks.
 LIST_MEMBERS = 4096
+# Parts of a block in the outline by which pairs are judged before their sets are compared.
+FINE = 8
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD2 = np.uint64(0xD6E8FEB86659FD93)
@@ -126,14 +128,22 @@ class Threshold:
         marks = mix((sums[ends[1:]] - sums[ends[:-1]]) ^ names) | np.uint64(1)
         return marks - (ends[1:] == ends[:-1])
 
-    def marks(self, s: np.ndarray) -> tuple[np.ndarray, np.ndarray, int, bool]:
+    def outline(self, s: np.ndarray, label: int) -> bytes:
+        """One byte for each of ``FINE`` times as many blocks: linked sets differ in few of them."""
+        parts = np.uint64(FINE * self.blocks(label)[0])
+        where = ((s >> np.uint64(32)) * parts) >> np.uint64(32)
+        ends = np.searchsorted(where, np.arange(int(parts) + 1).astype(np.uint64))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(s), dtype=np.uint64)])
+        return ((sums[ends[1:]] - sums[ends[:-1]]) >> np.uint64(56)).astype(np.uint8).tobytes()
+
+    def marks(self, s: np.ndarray) -> tuple[np.ndarray, np.ndarray, int, bool, bytes]:
         """Marks of a set's subsets and of its blocks, how many blocks are of the first
-        label, and whether empty blocks are listed.
+        label, whether empty blocks are listed, and the outlines for both labels.
 
         Linked sets agree in more blocks than may be empty, so only a set with more
         empty blocks than that has to list these too.
         """
-        n, subsets, blocks, first, sparse = len(s), s[:0], s[:0], 0, False
+        n, subsets, blocks, first, sparse, outline = len(s), s[:0], s[:0], 0, False, b""
         if n and self.least(n) <= self.small:
             sizes = range(self.least(n), min(n, self.small) + 1)
             chosen = [(size, sum(map(int, c))) for size in sizes for c in combinations(mix(s), size)]
@@ -142,13 +152,14 @@ class Threshold:
             label = self.size_class(n)
             parts = [self.block_marks(s, label), self.block_marks(s, label + 1)]
             blocks, first = np.concatenate(parts), len(parts[0])
+            outline = self.outline(s, label) + self.outline(s, label + 1)
             sparse = any(
                 (m % np.uint64(2) == 0).sum() > self.blocks(label + i)[1] for i, m in enumerate(parts)
             )
-        return subsets, blocks, first, sparse
+        return subsets, blocks, first, sparse, outline
 
 
-SETS = "size long, node long, subsets array<long>, blocks array<long>, first_blocks int, sparse boolean"
+SETS = "size long, node long, subsets array<long>, blocks array<long>, first_blocks int, sparse boolean, outline binary"
 
 
 def word_sets(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
@@ -161,8 +172,8 @@ def word_sets(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
             rows = []
             for s in map(shingles, batch.pop("text")):
                 node = int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), signed=True)
-                subsets, blocks, first, sparse = threshold.marks(s)
-                rows.append((len(s), node, subsets.view(np.int64), blocks.view(np.int64), first, sparse))
+                subsets, blocks, *rest = threshold.marks(s)
+                rows.append((len(s), node, subsets.view(np.int64), blocks.view(np.int64), *rest))
             yield batch.assign(**dict(zip((p.split()[0] for p in SETS.split(", ")), zip(*rows))))
 
     return stored(source.mapInPandas(run, with_fields(source.drop("text").schema, SETS)), "sets")
@@ -196,6 +207,7 @@ def _pairs_across(threshold: Threshold):
             rows[c].to_numpy() for c in ("mark", "size", "node", "component", "side", "sparse")
         )
         table = np.stack(rows["sketch"].to_numpy())
+        fine = np.stack([np.frombuffer(o, np.uint8) for o in rows["outline"]])
         for i in range(len(rows) - 1):
             other = np.arange(i + 1, len(rows))
             other = other[(component[other] != component[i]) & ((side[other] != side[i]) | (side[i] < 0))]
@@ -203,10 +215,13 @@ def _pairs_across(threshold: Threshold):
             other = other[n * b >= m * a]
             if len(other) and table.shape[1]:
                 same = table[other] == table[i]
-                enough = same.sum(1) >= table.shape[1] - (b - a) * (size[other] + size[i]) // (b + a)
+                most = (b - a) * (size[other] + size[i]) // (b + a)
+                enough = table.shape[1] - same.sum(1) <= most
                 listed = same & ((table[i] % 2 != 0) | (sparse[other] & sparse[i])[:, None])
                 least = np.where(listed, table[other], np.iinfo(np.int64).max).min(1)
-                other = other[enough & (least == mark[i])]
+                enough &= least == mark[i]
+                other, most = other[enough], most[enough]
+                other = other[(fine[other] != fine[i]).sum(1) <= most]
             if len(other):
                 yield pd.DataFrame({"a": node[i], "b": node[other]})
 
@@ -280,17 +295,26 @@ def linked_nodes(docs: DataFrame, sets: DataFrame, width: int, threshold: Thresh
             F.when(own == j, -1).otherwise(own).alias("side"),
         ),
     )
-    sketches = sets.join(rows.select("row"), "row").select("node", "size", "sparse", "blocks", "first_blocks")
+    sketches = sets.join(rows.select("row"), "row").select(
+        "node", "size", "sparse", "blocks", "first_blocks", "outline"
+    )
     sketch = (
         F.when(F.col("label") == 0, F.slice("blocks", 1, F.col("first_blocks")))
         .when(F.col("label") == 1, F.slice("blocks", F.col("first_blocks") + 1, F.size("blocks")))
         .otherwise(F.array().cast("array<long>"))
     )
+    cut = F.col("first_blocks") * FINE
+    outline = (
+        F.when(F.col("label") == 0, F.substr("outline", F.lit(1), cut))
+        .when(F.col("label") == 1, F.substr("outline", cut + 1))
+        .otherwise(F.lit(b""))
+    )
+    fields = ["mark", "node", "component", "size", "sparse"]
     pairs = (
         placed.join(mixed.select("mark", "members"), "mark")
         .join(sketches, "node")
-        .select("mark", "node", "component", "size", "sparse", sketch.alias("sketch"), F.explode(blocks).alias("in"))
-        .select("mark", "node", "component", "size", "sparse", "sketch", "in.block", "in.side")
+        .select(*fields, sketch.alias("sketch"), outline.alias("outline"), F.explode(blocks).alias("in"))
+        .select(*fields, "sketch", "outline", "in.block", "in.side")
         .repartition("mark", "block")
         .sortWithinPartitions("mark", "block")
         .mapInPandas(_pairs_across(threshold), "a long, b long")
