@@ -34,6 +34,9 @@ GRAM = 16
 # Text of one suffix array; it takes about 60 times as many bytes of memory.
 SHARD_BYTES = 2_000_000
 
+# The least hash of a passage lies above this once in 100,000 times.
+USUAL = np.uint64((1 << 64) // (LENGTH - GRAM + 1) * 12)
+
 _P = np.uint64(0x9E3779B97F4A7C15)
 _Q = np.uint64(0xD6E8FEB86659FD93)
 
@@ -65,9 +68,12 @@ def runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     keys = least_in_windows(grams, length - GRAM + 1)
     first = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1])
     key = keys[first]
-    small = grams[grams <= key.max()]
-    found, places = np.unique(small[np.isin(small, key)], return_counts=True)
-    return first, np.diff(np.append(first, len(keys))), key, places[np.searchsorted(found, key)]
+    # Least hashes are small; the few that are not count as occurring twice, which only costs a look.
+    small = key <= USUAL
+    found, counts = np.unique(grams[grams <= USUAL], return_counts=True)
+    places = np.full(len(key), 2)
+    places[small] = counts[np.searchsorted(found, key[small])]
+    return first, np.diff(np.append(first, len(keys))), key, places
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -252,9 +258,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row, text in zip(batch["row"], batch["text"]):
-                first, n, key, places = runs(text.encode(), length)
-                yield pd.DataFrame({"row": row, "start": first, "n": n, "key": key.view(np.int64), "places": places})
+            own = [runs(text.encode(), length) for text in batch["text"]]
+            first, n, key, places = map(np.concatenate, zip(*own))
+            row = np.repeat(batch["row"].to_numpy(), [len(o[0]) for o in own])
+            yield pd.DataFrame({"row": row, "start": first, "n": n, "key": key.view(np.int64), "places": places})
 
     found = stored(single.select("row", "text").mapInPandas(cut, "row long, start long, n long, key long, places long"), "runs")
     keys = found.groupBy("key").agg(
