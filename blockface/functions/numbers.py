@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of an integer text: padding spaces, sign, digit groups joined by single underscores.
-INTEGER_PATTERN = r"^ *[+-]?[0-9]+(_[0-9]+)* *$"
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+(_[0-9]+)* *\z"
 
 
 def integer_value(col: Column) -> Column:

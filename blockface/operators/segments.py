@@ -46,8 +46,13 @@ def normalize_segment_street_names(segments: DataFrame) -> DataFrame:
 
 
 def decode_boroughs(segments: DataFrame, strict: bool = True) -> DataFrame:
-    """physicalid, borocode and its county; an unknown code fails the job."""
-    return segments.select("physicalid", "borocode", decode_borough(F.col("borocode"), strict).alias("county"))
+    """physicalid, borocode and its county; an unknown code fails the job.
+
+    The check is a filter, so that it also runs where nobody reads the county.
+    """
+    county = decode_borough(F.col("borocode"), strict)
+    checked = segments.where(county.isNotNull()) if strict else segments
+    return checked.select("physicalid", "borocode", county.alias("county"))
 
 
 def explode_street_aliases(segments: DataFrame, strict: bool = True) -> DataFrame:

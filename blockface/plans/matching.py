@@ -45,8 +45,8 @@ WHERE NOT EXISTS (SELECT 1 FROM counts c WHERE c.street = a.street AND c.county
 
 
 def union_joined_unticketed(spark: SparkSession, tables: str) -> DataFrame:
-    """Street pairs plus unticketed name rows: a left join from name rows."""
-    counts, aliases = _counts_and_aliases(spark, tables)
+    """Street pairs plus unticketed name rows, from address counts that are computed once."""
+    counts, aliases = _counts_and_aliases(spark, tables, reused=True)
     return ops.union_joined_unticketed(counts, aliases)
 
 

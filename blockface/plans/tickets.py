@@ -208,14 +208,16 @@ SELECT shape, count(*)::BIGINT AS tickets, count(DISTINCT h)::BIGINT AS distinct
 def repeated_summons_numbers(spark: SparkSession, tables: str) -> DataFrame:
     """Summons numbers on more than one row, with exact-copy and file counts.
 
-    Rows are first grouped by all their columns (nulls equal), so each distinct
-    row appears once with its multiplicity; the second grouping by summons
+    Rows are first grouped by a digest of all their columns (nulls equal, and apart
+    from blanks), so each distinct row appears once with its multiplicity; the second grouping by summons
     number then counts rows, distinct rows and files without a distinct
     aggregate over whole rows.
     """
     inputs.start(spark)
     t = read_table(spark, tables, "tickets")
-    per_row = t.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("copies"))
+    texts = F.struct(*[F.col(c).cast("string").alias(c) for c in t.columns])
+    digest = F.sha2(F.to_json(texts, {"ignoreNullFields": "false"}), 256)
+    per_row = t.groupBy("summons_number", "source_file", digest.alias("digest")).agg(F.count(F.lit(1)).alias("copies"))
     per_number = per_row.groupBy("summons_number").agg(
         F.sum("copies").cast("bigint").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -17,6 +17,7 @@ cluster's shared ``spark.checkpoint.dir`` for callers that have none.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -60,9 +61,10 @@ def local_session(app_name: str = "blockface", cores: str = "*") -> SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    The cluster names it in ``spark.checkpoint.dir``.  When it is unset, as on a
-    laptop or in tests, a new local folder is made and registered, so that
-    ``DataFrame.checkpoint`` and the jobs' work folders have a home.  Sessions
+    The cluster names it in ``spark.checkpoint.dir``.  When it is unset in a local
+    session, as on a laptop or in tests, a new local folder is made and registered,
+    so that ``DataFrame.checkpoint`` and the jobs' work folders have a home.  On a
+    cluster the setting is required: executors do not share local folders.  Sessions
     without a local SparkContext (Spark Connect) use the configured folder.
     """
     try:
@@ -77,6 +79,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that the whole cluster shares")
         configured = tempfile.mkdtemp(prefix="blockface-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -16,6 +16,8 @@ partition pruning keeps to a few folders.  Nothing is deleted.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,9 @@ def write_contribution(rows: DataFrame, table: str, source: str | None = None) -
     values replaces its own partition.
     """
     if source is not None:
-        rows = rows.withColumn(SOURCE_COLUMN, F.lit(source))
+        # Into the source's own folder, so that a contribution without rows replaces too.
+        rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{SOURCE_COLUMN}={quote(source, safe=' ')}")
+        return
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
