@@ -204,7 +204,10 @@ def _search_shards(length: int):
                 columns = (table[c][part == k].tobytes() for c in ("mark", "row", "place"))
                 found.append((None, None, None, own_key, k, *columns))
         names = [f.split()[0] for f in FOUND.split(", ")]
-        return pd.DataFrame(found, columns=names).astype(dict.fromkeys(names[:5], "Int64"))
+        columns = zip(*found) if found else [()] * len(names)
+        # Keys use all 64 bits, which a column of floats with gaps would round.
+        kinds = ["Int64"] * 5 + [object] * 3
+        return pd.DataFrame({n: pd.array(list(c), dtype=k) for n, c, k in zip(names, columns, kinds)})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
