@@ -128,6 +128,11 @@ class Threshold:
         marks = mix((sums[ends[1:]] - sums[ends[:-1]]) ^ names) | np.uint64(1)
         return marks - (ends[1:] == ends[:-1])
 
+    def outlines(self, s: np.ndarray) -> bytes:
+        """The outlines of a large set for both of its labels."""
+        label = self.size_class(len(s))
+        return self.outline(s, label) + self.outline(s, label + 1) if len(s) > self.small else b""
+
     def outline(self, s: np.ndarray, label: int) -> bytes:
         """One byte for each of ``FINE`` times as many blocks: linked sets differ in few of them."""
         parts = np.uint64(FINE * self.blocks(label)[0])
@@ -136,14 +141,14 @@ class Threshold:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(s), dtype=np.uint64)])
         return ((sums[ends[1:]] - sums[ends[:-1]]) >> np.uint64(56)).astype(np.uint8).tobytes()
 
-    def marks(self, s: np.ndarray) -> tuple[np.ndarray, np.ndarray, int, bool, bytes]:
+    def marks(self, s: np.ndarray) -> tuple[np.ndarray, np.ndarray, int, bool]:
         """Marks of a set's subsets and of its blocks, how many blocks are of the first
-        label, whether empty blocks are listed, and the outlines for both labels.
+        label, and whether empty blocks are listed.
 
         Linked sets agree in more blocks than may be empty, so only a set with more
         empty blocks than that has to list these too.
         """
-        n, subsets, blocks, first, sparse, outline = len(s), s[:0], s[:0], 0, False, b""
+        n, subsets, blocks, first, sparse = len(s), s[:0], s[:0], 0, False
         if n and self.least(n) <= self.small:
             sizes = range(self.least(n), min(n, self.small) + 1)
             chosen = [(size, sum(map(int, c))) for size in sizes for c in combinations(mix(s), size)]
@@ -152,14 +157,13 @@ class Threshold:
             label = self.size_class(n)
             parts = [self.block_marks(s, label), self.block_marks(s, label + 1)]
             blocks, first = np.concatenate(parts), len(parts[0])
-            outline = self.outline(s, label) + self.outline(s, label + 1)
             sparse = any(
                 (m % np.uint64(2) == 0).sum() > self.blocks(label + i)[1] for i, m in enumerate(parts)
             )
-        return subsets, blocks, first, sparse, outline
+        return subsets, blocks, first, sparse
 
 
-SETS = "size long, node long, subsets array<long>, blocks array<long>, first_blocks int, sparse boolean, outline binary"
+SETS = "size long, node long, subsets array<long>, blocks array<long>, first_blocks int, sparse boolean"
 
 
 def word_sets(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
@@ -246,7 +250,11 @@ def linked_nodes(docs: DataFrame, sets: DataFrame, width: int, threshold: Thresh
         "sparse or mark % 2 <> 0"
     ).select("mark", "node", (F.col("at") >= F.col("first_blocks")).cast("int").alias("label"))
     lists = lists.unionAll(sets.select(F.explode("subsets").alias("mark"), "node", F.lit(2).alias("label")))
-    shared = lists.groupBy("mark").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y")
+    # One shuffle serves both the aggregation and the join, as both read the same columns.
+    lists = lists.repartition("mark")
+    shared = lists.groupBy("mark").agg(
+        F.min("node").alias("x"), F.max("node").alias("y"), F.max("label").alias("label")
+    ).where("x <> y and label >= 0")
     lists = stored(lists.join(shared.select("mark"), "mark").distinct(), "lists")
 
     nodes = lists.select("node").distinct()
@@ -256,12 +264,12 @@ def linked_nodes(docs: DataFrame, sets: DataFrame, width: int, threshold: Thresh
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingler(width)
         for batch in batches:
-            yield pd.DataFrame(
-                {"row": batch["row"], "elements": [shingles(t).tobytes() for t in batch["text"]]}
-            )
+            own = [shingles(t) for t in batch["text"]]
+            outlines = [threshold.outlines(s) for s in own]
+            yield pd.DataFrame({"row": batch["row"], "elements": [s.tobytes() for s in own], "outline": outlines})
 
-    elements = keep_keys(shingles_of, rows.select("row"), "row").mapInPandas(read, "row long, elements binary")
-    elements = stored(elements.join(rows, "row").select("node", "elements"), "elements")
+    elements = keep_keys(shingles_of, rows.select("row"), "row").mapInPandas(read, "row long, elements binary, outline binary")
+    elements = stored(elements.join(rows, "row").select("node", "elements", "outline"), "elements")
 
     # The most connected set of each list is its centre; each set tries the centre it meets most.
     members = lists.groupBy("mark").agg(F.count("*").alias("members"))
@@ -296,8 +304,8 @@ def linked_nodes(docs: DataFrame, sets: DataFrame, width: int, threshold: Thresh
         ),
     )
     sketches = sets.join(rows.select("row"), "row").select(
-        "node", "size", "sparse", "blocks", "first_blocks", "outline"
-    )
+        "node", "size", "sparse", "blocks", "first_blocks"
+    ).join(elements.select("node", "outline"), "node")
     sketch = (
         F.when(F.col("label") == 0, F.slice("blocks", 1, F.col("first_blocks")))
         .when(F.col("label") == 1, F.slice("blocks", F.col("first_blocks") + 1, F.size("blocks")))
