@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockface.operators import matching as ops
+from blockface.operators.coverage import join_streets
 from blockface.operators.matching import ADDRESS_COLUMNS, PAIR_COLUMNS, STREET_KEY
 from blockface.operators.tickets import ADDRESS_KEY
 from blockface.plans import inputs
@@ -111,7 +112,7 @@ def unmatched_ticket_addresses(spark: SparkSession, tables: str) -> DataFrame:
     """Address counts on a known street and county that match no segment range."""
     counts, aliases = _counts_and_aliases(spark, tables, reused=True)
     names = aliases.groupBy(*STREET_KEY).agg(F.count(F.lit(1)).alias("name_rows"))
-    known = counts.join(names, list(STREET_KEY), "inner")
+    known = join_streets(counts, names, "inner")
     return known.join(_matched_addresses(counts, aliases), list(ADDRESS_KEY), "left_anti").select(
         *ADDRESS_COLUMNS, "name_rows"
     )
@@ -128,7 +129,7 @@ WHERE NOT EXISTS (SELECT 1 FROM matches m WHERE m.house_number = c.house_number
 def unknown_street_tickets(spark: SparkSession, tables: str) -> DataFrame:
     """Ticketed street and county combinations no centerline name matches."""
     counts, aliases = _counts_and_aliases(spark, tables)
-    unknown = counts.join(aliases.select(*STREET_KEY).distinct(), list(STREET_KEY), "left_anti")
+    unknown = join_streets(counts, aliases.select(*STREET_KEY).distinct(), "left_anti")
     return unknown.groupBy(*STREET_KEY).agg(
         F.sum("n").cast("bigint").alias("tickets"),
         F.count_distinct("house_number").alias("addresses"),
@@ -149,7 +150,7 @@ def match_coverage_by_county_year(spark: SparkSession, tables: str) -> DataFrame
     counts, aliases = _counts_and_aliases(spark, tables, reused=True)
     known_streets = aliases.select(*STREET_KEY).distinct().withColumn("known", F.lit(True))
     matched = _matched_addresses(counts, aliases).withColumn("matched", F.lit(True))
-    flagged = counts.join(known_streets, list(STREET_KEY), "left").join(matched, list(ADDRESS_KEY), "left")
+    flagged = join_streets(counts, known_streets, "left").join(matched, list(ADDRESS_KEY), "left")
     return flagged.groupBy("county", "year").agg(
         F.sum("n").cast("bigint").alias("tickets"),
         F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).cast("bigint").alias("on_known_street"),

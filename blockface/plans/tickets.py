@@ -241,3 +241,24 @@ def approx_distinct_addresses_by_county_year(spark: SparkSession, tables: str) -
         F.count(F.lit(1)).alias("tickets"),
         F.approx_count_distinct(F.struct("house_number", "street"), ADDRESS_SKETCH_RSD).alias("addresses"),
     )
+
+
+def latest_ticket_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """The current version of each ticket: its row that landed last, ties by its texts.
+
+    All values come from that one row.  Nulls count as less than any text.
+    """
+    inputs.start(spark)
+    t = inputs.tickets(spark, tables, "summons_number", "source_file", "loaded_at")
+    fields = ["issue_date", "violation_county", "house_number", "street_name", "source_file"]
+    latest = t.groupBy("summons_number").agg(F.max(F.struct("loaded_at", *fields)).alias("latest"))
+    return latest.select("summons_number", *[f"latest.{c}" for c in (*fields, "loaded_at")])
+
+
+LATEST_TICKET_VERSIONS_SQL = """
+SELECT summons_number, issue_date, violation_county, house_number, street_name, source_file,
+       loaded_at AT TIME ZONE 'UTC' AS loaded_at
+FROM tickets
+QUALIFY row_number() OVER (PARTITION BY summons_number ORDER BY tickets.loaded_at DESC NULLS LAST,
+    issue_date DESC NULLS LAST, violation_county DESC NULLS LAST, house_number DESC NULLS LAST,
+    street_name DESC NULLS LAST, source_file DESC NULLS LAST) = 1"""
