@@ -185,7 +185,11 @@ def word_sets(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
 
 def _linked(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
     """The ``pairs`` (a, b) of nodes whose sets reach the threshold."""
-    of = lambda c: sets.select(F.col("node").alias(c), F.col("elements").alias(f"set_{c}"))
+    pairs = stored(pairs, "pairs")
+
+    def of(c: str) -> DataFrame:
+        nodes = stored(pairs.select(F.col(c).alias("node")).distinct(), "nodes")
+        return keep_keys(sets, nodes, "node").select(F.col("node").alias(c), F.col("elements").alias(f"set_{c}"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -246,6 +250,9 @@ def _pairs_across(threshold: Threshold):
 
 def linked_nodes(docs: DataFrame, sets: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     """``node`` and ``component`` of all sets that link with another one."""
+    # Equal sets would be listed under the same marks; the first stands for all.
+    firsts = stored(sets.where("size > 0").groupBy("node").agg(F.min("row").alias("row")), "firsts")
+    sets = keep_keys(sets, firsts.select("row"), "row")
     lists = sets.select("node", "sparse", F.posexplode("blocks").alias("at", "mark"), "first_blocks").where(
         "sparse or mark % 2 <> 0"
     ).select("mark", "node", (F.col("at") >= F.col("first_blocks")).cast("int").alias("label"))
@@ -258,18 +265,16 @@ def linked_nodes(docs: DataFrame, sets: DataFrame, width: int, threshold: Thresh
     lists = stored(lists.join(shared.select("mark"), "mark").distinct(), "lists")
 
     nodes = lists.select("node").distinct()
-    rows = stored(sets.join(nodes, "node").groupBy("node").agg(F.min("row").alias("row")), "nodes")
+    rows = stored(firsts.join(nodes, "node"), "nodes")
     shingles_of = docs.select("text", F.monotonically_increasing_id().alias("row"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingler(width)
         for batch in batches:
-            own = [shingles(t) for t in batch["text"]]
-            outlines = [threshold.outlines(s) for s in own]
-            yield pd.DataFrame({"row": batch["row"], "elements": [s.tobytes() for s in own], "outline": outlines})
+            yield batch[["node"]].assign(elements=[shingles(t).tobytes() for t in batch["text"]])
 
-    elements = keep_keys(shingles_of, rows.select("row"), "row").mapInPandas(read, "row long, elements binary, outline binary")
-    elements = stored(elements.join(rows, "row").select("node", "elements", "outline"), "elements")
+    texts = keep_keys(shingles_of, rows, "row", "inner").select("node", "text")
+    elements = stored(texts.mapInPandas(read, "node long, elements binary"), "elements")
 
     # The most connected set of each list is its centre; each set tries the centre it meets most.
     members = lists.groupBy("mark").agg(F.count("*").alias("members"))
@@ -303,9 +308,18 @@ def linked_nodes(docs: DataFrame, sets: DataFrame, width: int, threshold: Thresh
             F.when(own == j, -1).otherwise(own).alias("side"),
         ),
     )
-    sketches = sets.join(rows.select("row"), "row").select(
-        "node", "size", "sparse", "blocks", "first_blocks"
-    ).join(elements.select("node", "outline"), "node")
+    unsettled = stored(placed.join(mixed, "mark").select("node").distinct(), "unsettled")
+
+    def outline_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[["node"]].assign(
+                outline=[threshold.outlines(np.frombuffer(s, np.uint64)) for s in batch["elements"]]
+            )
+
+    outlines = keep_keys(elements, unsettled, "node").mapInPandas(outline_of, "node long, outline binary")
+    sketches = keep_keys(sets, unsettled, "node").select("node", "size", "sparse", "blocks", "first_blocks").join(
+        outlines, "node"
+    )
     sketch = (
         F.when(F.col("label") == 0, F.slice("blocks", 1, F.col("first_blocks")))
         .when(F.col("label") == 1, F.slice("blocks", F.col("first_blocks") + 1, F.size("blocks")))
