@@ -1,11 +1,12 @@
 """Exact removal of long passages that occur more than once, by suffix arrays.
 
-A passage of ``length`` bytes counts as repeated when it starts anywhere else in
-the corpus, in the same document or another; every byte that a repeated passage
-covers is removed.
+A passage of ``length`` bytes, or of ``length`` words, counts as repeated when it
+starts anywhere else in the corpus, in the same document or another; everything that
+a repeated passage covers is removed.  Words are compared as 64-bit codes, whatever
+white space parts them.
 
 Texts are dealt to shards so that equal passages meet.  The shard key of a passage
-is the least hash among its 16-byte grams, which depends on the passage alone.
+is the least hash among its grams of 16 bytes or 8 words, which depends on the passage alone.
 Neighbouring passages mostly share their key, so a document becomes short runs of
 passages; runs whose key occurs once cannot repeat and go no further.  Each shard
 builds a suffix array by Larsson-Sadakane refinement and finds common prefixes by
@@ -13,30 +14,28 @@ Kasai's lemma.  A key with more text than one shard takes is spread over several
 each shard then sorts the digests of its passages and cuts them into ranges, and
 the shards' ranges are merged by binary search.
 
-Defined results: a null text is empty; a text shorter than ``length`` bytes loses
-nothing; all copies of a repeated text of that length or more are removed whole.
+Defined results: a null text is empty; a text shorter than ``length`` loses nothing; all copies of a repeated text of that length or more are removed whole.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockface.llm.common import documents, keep_keys, stored, with_fields
+from blockface.llm.common import WordCache, documents, keep_keys, stored, with_fields
 
 LENGTH = 400
-GRAM = 16
+# The shortest passage of over 50 words.
+WORDS = 51
 # Text of one suffix array; it takes about 60 times as many bytes of memory.
 SHARD_BYTES = 2_000_000
 
-# The least hash of a passage lies above this once in 100,000 times.
-USUAL = np.uint64((1 << 64) // (LENGTH - GRAM + 1) * 12)
-
 _P = np.uint64(0x9E3779B97F4A7C15)
 _Q = np.uint64(0xD6E8FEB86659FD93)
 
@@ -47,6 +46,62 @@ def _words(text: np.ndarray, order: str = "<") -> np.ndarray:
     return np.ndarray((len(text),), f"{order}u8", padded, strides=(1,)).astype(np.uint64)
 
 
+class Bytes:
+    """A text as its UTF-8 bytes."""
+
+    kind, gram = np.dtype("u1"), 16
+
+    @staticmethod
+    def count(text: str) -> Column:
+        return F.octet_length(text)
+
+    def codes(self, text: str) -> np.ndarray:
+        return np.frombuffer(text.encode(), np.uint8)
+
+    def grams(self, codes: np.ndarray) -> np.ndarray:
+        words, n = _words(codes), len(codes) - self.gram + 1
+        return (words[:n] * _P) ^ (words[8 : n + 8] * _Q)
+
+    def without(self, text: str, spans: list[tuple[int, int]]) -> str:
+        """A character that is cut in two goes with the passage."""
+        return kept_bytes(text.encode(), spans).decode(errors="ignore")
+
+
+class Words:
+    """A text as codes of its words: runs without white space, and single Chinese and Japanese characters."""
+
+    kind, gram = np.dtype("<u8"), 8
+    _alone = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+    _pattern = f"[{_alone}]|[^ \t\n\x0b\f\r{_alone}]+"
+    _word = re.compile(_pattern)
+
+    def __init__(self):
+        self._codes = WordCache(
+            lambda w: int.from_bytes(hashlib.blake2b(w.encode(), digest_size=8).digest())
+        )
+
+    @classmethod
+    def count(cls, text: str) -> Column:
+        return F.regexp_count(text, F.lit(cls._pattern))
+
+    def codes(self, text: str) -> np.ndarray:
+        found = self._word.findall(text)
+        return np.fromiter(map(self._codes.__getitem__, found), np.uint64, len(found))
+
+    def grams(self, codes: np.ndarray) -> np.ndarray:
+        n = len(codes) - self.gram + 1
+        found = codes[:n] * _P
+        for k in range(1, self.gram):
+            found = ((found ^ (found >> np.uint64(29))) * _Q) ^ codes[k : n + k]
+        return found
+
+    def without(self, text: str, spans: list[tuple[int, int]]) -> str:
+        """The white space after a word goes with it."""
+        places = [*(m.start() for m in self._word.finditer(text)), len(text)]
+        edges = [0, *(places[x] for s in spans for x in s), len(text)]
+        return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+
+
 def least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     """The least of each ``width`` neighbouring values, from running minima of blocks."""
     n = len(values)
@@ -59,18 +114,20 @@ def least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(onward[: n - width + 1], upto[width - 1 : n])
 
 
-def runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def runs(codes: np.ndarray, length: int, units: Bytes | Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of passages with one key: first start, number of starts, key, and places of the key's gram."""
-    words = _words(np.frombuffer(text, np.uint8))
-    grams = (words[: len(text) - GRAM + 1] * _P) ^ (words[8 : len(text) - GRAM + 9] * _Q)
+    grams = units.grams(codes)
     grams = (grams ^ (grams >> np.uint64(31))) * _P
     grams ^= grams >> np.uint64(29)
-    keys = least_in_windows(grams, length - GRAM + 1)
+    width = length - units.gram + 1
+    keys = least_in_windows(grams, width)
+    # The least hash of a passage lies above this once in 100,000 times.
+    usual = np.uint64(min((1 << 64) // width * 12, (1 << 64) - 1))
     first = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1])
     key = keys[first]
     # Least hashes are small; the few that are not count as occurring twice, which only costs a look.
-    small = key <= USUAL
-    found, counts = np.unique(grams[grams <= USUAL], return_counts=True)
+    small = key <= usual
+    found, counts = np.unique(grams[grams <= usual], return_counts=True)
     places = np.full(len(key), 2)
     places[small] = counts[np.searchsorted(found, key[small])]
     return first, np.diff(np.append(first, len(keys))), key, places
@@ -80,12 +137,11 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     """Starts of all suffixes in order: groups with equal prefixes are refined by the rank
     of what follows the prefix, whose length doubles, until no group is left."""
     n = len(text)
-    key = _words(text, ">")
+    key, depth = (_words(text, ">"), 8) if text.dtype == np.uint8 else (text, 1)
     order = np.argsort(key, kind="stable")
     key = key[order]
     open_ = np.arange(n)
     rank = np.empty(n, np.int64)
-    depth = 8
     while len(open_):
         new = np.concatenate([[True], key[1:] != key[:-1]])
         group = np.maximum.accumulate(np.where(new, open_, 0))
@@ -106,7 +162,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Length of the prefix that each suffix shares with the one before it in ``order``.
 
-    By Kasai's lemma it is one less than for the suffix a byte earlier, if that byte
+    By Kasai's lemma it is one less than for the suffix one place earlier, if the code there
     equals the one before the neighbour; only the other suffixes are compared.
     """
     n = len(text)
@@ -120,11 +176,10 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     differs[np.minimum(order[0] + 1, n - 1)] = True
     seeds = np.flatnonzero(differs)
     shared = np.zeros(n, np.int64)
-    words = _words(text)
+    steps = ((8, _words(text)), (1, text)) if text.dtype == np.uint8 else ((1, text),)
     left = seeds[before[seeds] >= 0]
     same = np.zeros(len(left), np.int64)
-    live = np.arange(len(left))
-    for step, source in ((8, words), (1, text)):
+    for step, source in steps:
         live = np.arange(len(left))
         while len(live):
             x, y = left[live] + same[live], before[left[live]] + same[live]
@@ -137,11 +192,13 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     return np.maximum(shared[origin] - (at - origin), 0)[order]
 
 
-def repeated_starts(parts: list[bytes], counts: list[int], length: int) -> tuple[np.ndarray, np.ndarray]:
+def repeated_starts(
+    parts: list[bytes], counts: list[int], length: int, kind: np.dtype
+) -> tuple[np.ndarray, np.ndarray]:
     """For the passages of all ``parts`` (distinct runs, seen ``counts`` times): whether each is
     repeated, and whether it is the first of its equals."""
-    sizes = np.array([len(p) for p in parts])
-    text = np.frombuffer(b"".join(parts), np.uint8)
+    sizes = np.array([len(p) for p in parts]) // kind.itemsize
+    text = np.frombuffer(b"".join(parts), kind)
     order = suffix_array(text)
     group = np.cumsum(common_prefixes(text, order) < length)
     ends = np.cumsum(sizes)
@@ -166,11 +223,11 @@ def _spans(flags: np.ndarray) -> list[tuple[int, int]]:
 FOUND = "row long, first long, last long, key long, part long, marks binary, rows binary, places binary"
 
 
-# Digest of a passage, its document and its first byte there.
+# Digest of a passage, its document and its start there.
 ENTRY = [("mark", "S16"), ("row", "<i8"), ("place", "<i8")]
 
 
-def _search_shards(length: int):
+def _search_shards(length: int, kind: np.dtype):
     """Repeated passages of each shard, as runs of starts.
 
     Of a key that is spread over shards, the digests of all distinct passages follow,
@@ -181,19 +238,21 @@ def _search_shards(length: int):
         places: dict[bytes, list[int]] = {}
         for i, text in enumerate(rows["passages"]):
             places.setdefault(bytes(text), []).append(i)
-        repeated, first = repeated_starts(list(places), [len(p) for p in places.values()], length)
+        repeated, first = repeated_starts(list(places), [len(p) for p in places.values()], length, kind)
         row, start, key, spread = (rows[c].to_numpy() for c in ("row", "start", "key", "pieces"))
         marked: dict[tuple[int, int], list[tuple]] = {}
         found, at = [], 0
         for text, own in places.items():
-            n = len(text) - length + 1
+            n = len(text) // kind.itemsize - length + 1
             for i in own:
                 found += [
                     (row[i], start[i] + a, start[i] + b, *[None] * 5) for a, b in _spans(repeated[at : at + n])
                 ]
             if spread[own[0]] > 1:
                 for k in np.flatnonzero(first[at : at + n]).tolist():
-                    mark = hashlib.blake2b(text[k : k + length], digest_size=16).digest()
+                    mark = hashlib.blake2b(
+                        text[k * kind.itemsize : (k + length) * kind.itemsize], digest_size=16
+                    ).digest()
                     place = -1 if repeated[at + k] else start[own[0]] + k
                     marked.setdefault((key[own[0]], int(spread[own[0]])), []).append((mark, row[own[0]], place))
             at += n
@@ -246,29 +305,30 @@ def _merge_shards(ranges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"row": rows[new[:-1]], "first": places[new[:-1]], "last": places[new[1:]]})
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``row`` and ``spans`` (first byte, byte after the last) to remove, of the rows that lose any.
+def repeated_spans(docs: DataFrame, length: int = LENGTH, kind: type[Bytes | Words] = Bytes) -> DataFrame:
+    """``row`` and ``spans`` (first byte or word, the one after the last) to remove, of the rows that lose any.
 
     ``docs`` has ``row`` and ``text``, and gives the same rows each time it is read.
     """
-    size = F.octet_length("text")
+    size = kind.count("text")
     long_ = docs.where(size >= length)
-    keyed = stored(long_.select("row", F.md5("text").alias("copy"), size.alias("bytes")), "copies")
+    keyed = stored(long_.select("row", F.md5("text").alias("copy"), size.alias("size")), "copies")
     several = keyed.groupBy("copy").agg(F.min("row").alias("one"), F.count("*").alias("n")).where("n > 1")
-    copied = stored(keyed.join(several, "copy").select("row", "one", "bytes"), "copied")
+    copied = stored(keyed.join(several, "copy").select("row", "one", "size"), "copied")
     # One copy stands for all.
     single = keep_keys(long_, stored(copied.where("row <> one").select("row"), "others"), "row", "left_anti")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        units = kind()
         for batch in batches:
-            own = [runs(text.encode(), length) for text in batch["text"]]
+            own = [runs(units.codes(text), length, units) for text in batch["text"]]
             first, n, key, places = map(np.concatenate, zip(*own))
             row = np.repeat(batch["row"].to_numpy(), [len(o[0]) for o in own])
             yield pd.DataFrame({"row": row, "start": first, "n": n, "key": key.view(np.int64), "places": places})
 
     found = stored(single.select("row", "text").mapInPandas(cut, "row long, start long, n long, key long, places long"), "runs")
     keys = found.groupBy("key").agg(
-        F.sum("places").alias("places"), F.sum(F.col("n") + length - 1).alias("bytes")
+        F.sum("places").alias("places"), F.sum((F.col("n") + length - 1) * kind.kind.itemsize).alias("bytes")
     ).where("places > 1")
     pieces = F.ceil(F.col("bytes") / SHARD_BYTES).alias("pieces")
     wanted = stored(
@@ -279,12 +339,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
 
     def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        units = kind()
         for batch in batches:
             rows = []
             for row, text, own in zip(batch["row"], batch["text"], batch["runs"]):
-                text = text.encode()
+                codes = units.codes(text)
                 for r in own:
-                    part = text[r["start"] : r["start"] + r["n"] + length - 1]
+                    part = codes[r["start"] : r["start"] + r["n"] + length - 1].tobytes()
                     piece = hash_of(part) % r["pieces"] if r["pieces"] > 1 else 0
                     rows.append((row, r["start"], r["key"], r["pieces"], piece, part))
             yield pd.DataFrame(rows, columns=["row", "start", "key", "pieces", "piece", "passages"])
@@ -294,7 +355,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         take, "row long, start long, key long, pieces long, piece long, passages binary"
     )
     shards = passages.repartition("key", "piece").sortWithinPartitions("key", "piece")
-    local = stored(shards.mapInPandas(_search_shards(length), FOUND), "repeats")
+    local = stored(shards.mapInPandas(_search_shards(length, kind.kind), FOUND), "repeats")
     merged = (
         local.where("marks is not null")
         .groupBy("key", "part")
@@ -303,7 +364,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spans = local.where("marks is null").select("row", "first", "last").unionAll(merged)
     return (
         spans.select("row", F.struct("first", (F.col("last") + length).alias("end")).alias("span"))
-        .unionAll(copied.select("row", F.struct(F.lit(0).cast("long").alias("first"), F.col("bytes").cast("long").alias("end"))))
+        .unionAll(copied.select("row", F.struct(F.lit(0).cast("long").alias("first"), F.col("size").cast("long").alias("end"))))
         .groupBy("row")
         .agg(F.sort_array(F.collect_list("span")).alias("spans"))
     )
@@ -354,20 +415,18 @@ def removed_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     return whole.unionAll(cut.mapInPandas(measure, with_fields(whole.schema)))
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``docs`` without repeated passages; ``n_chars`` follows the text.
-
-    A character that is cut in two goes with the passage.
-    """
+def without_repeats(docs: DataFrame, length: int = WORDS, kind: type[Bytes | Words] = Words) -> DataFrame:
+    """``docs`` without repeated passages, by default those of over 50 words; ``n_chars`` follows the text."""
     numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    spans = stored(repeated_spans(numbered.select(F.col("_row").alias("row"), "text"), length), "spans")
+    spans = stored(repeated_spans(numbered.select(F.col("_row").alias("row"), "text"), length, kind), "spans")
     spans = spans.select(F.col("row").alias("_row"), F.col("spans").alias("_spans"))
     rows = stored(spans.select("_row"), "rows")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        units = kind()
         for batch in batches:
             own = batch.pop("_spans")
-            texts = [kept_bytes(t.encode(), joined(s)).decode(errors="ignore") for t, s in zip(batch["text"], own)]
+            texts = [units.without(t, joined(s)) for t, s in zip(batch["text"], own)]
             yield batch.assign(text=texts)
 
     changed = keep_keys(numbered, rows, "_row").join(spans, "_row").drop("_row")

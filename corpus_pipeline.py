@@ -30,7 +30,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that still occur more than once."""
+    """Cut passages of over 50 words that still occur more than once."""
     prepare(spark)
     return without_repeats(docs)
 

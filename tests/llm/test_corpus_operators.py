@@ -87,6 +87,21 @@ def test_repeated_passages_equal_brute_force(spark, scratch, texts, monkeypatch,
     assert {r.doc_id: repeats.joined(r.spans) for r in found} == expected
 
 
+@pytest.mark.parametrize("shard_bytes", [2_000_000, 1_000])
+def test_passages_of_over_fifty_words_are_cut(spark, scratch, monkeypatch, shard_bytes):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", shard_bytes)
+    short, fifty = (" ".join(f"{c}{i % 7}{i}" for i in range(n)) for c, n in (("a", 51), ("b", 50)))
+    assert len(short) < repeats.LENGTH
+    signs = "".join(chr(0x4E00 + i) for i in range(60))
+    texts = [f"one {short} two", "three " + short.replace(" ", "\n ") + " four", f"x {fifty} y", f"z {fifty} v"]
+    texts += [f"{signs} five", f"six {signs}", None, "same text " * 30, "same text " * 30]
+    kept = repeats.without_repeats(stored_docs(spark, scratch, texts)).collect()
+    assert {r.doc_id: r.text for r in kept} == {
+        0: "one two", 1: "three four", 2: texts[2], 3: texts[3], 4: "five", 5: "six ", 6: None, 7: "", 8: ""
+    }
+    assert all(r.n_chars == len(r.text) for r in kept if r.text is not None)
+
+
 def test_packed_pieces_join_to_the_texts(spark, scratch, texts):
     tokenizers = pytest.importorskip("tokenizers")
     path = packing.vocabulary_path()
