@@ -45,7 +45,7 @@ def with_fields(schema: StructType, more: str = "") -> StructType:
     return StructType([*fields, *(StructType.fromDDL(more) if more else [])])
 
 
-def keep_keys(df: DataFrame, keys: DataFrame, on: str, how: str = "left_semi") -> DataFrame:
+def keep_keys(df: DataFrame, keys: DataFrame, on: str | list[str], how: str = "left_semi") -> DataFrame:
     """``df`` joined with ``keys``, a stored table that has each ``on`` once.
 
     The keys are sent to every task only if they are few; otherwise both sides are shuffled.

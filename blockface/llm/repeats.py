@@ -8,7 +8,8 @@ white space parts them.
 Texts are dealt to shards so that equal passages meet.  The shard key of a passage
 is the least hash among its grams of 16 bytes or 8 words, which depends on the passage alone.
 Neighbouring passages mostly share their key, so a document becomes short runs of
-passages; runs whose key occurs once cannot repeat and go no further.  Each shard
+passages; runs whose key occurs once cannot repeat and go no further.  Equal runs
+are counted by their digest, and one of them stands for all in its shard.  Each shard
 builds a suffix array by Larsson-Sadakane refinement and finds common prefixes by
 Kasai's lemma.  A key with more text than one shard takes is spread over several;
 each shard then sorts the digests of its passages and cuts them into ranges, and
@@ -220,48 +221,40 @@ def _spans(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), (edges[1::2] - 1).tolist()))
 
 
-FOUND = "row long, first long, last long, key long, part long, marks binary, rows binary, places binary"
+FOUND = "key long, run long, first long, last long, part long, marks binary, runs binary, places binary"
 
 
-# Digest of a passage, its document and its start there.
-ENTRY = [("mark", "S16"), ("row", "<i8"), ("place", "<i8")]
+# Digest of a passage, the digest of its run and its start there.
+ENTRY = [("mark", "S16"), ("run", "<i8"), ("place", "<i8")]
 
 
 def _search_shards(length: int, kind: np.dtype):
-    """Repeated passages of each shard, as runs of starts.
+    """Repeated passages of each shard's runs, as spans of starts within the run.
 
     Of a key that is spread over shards, the digests of all distinct passages follow,
     in sorted ranges; passages that are repeated here have no place.
     """
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        places: dict[bytes, list[int]] = {}
-        for i, text in enumerate(rows["passages"]):
-            places.setdefault(bytes(text), []).append(i)
-        repeated, first = repeated_starts(list(places), [len(p) for p in places.values()], length, kind)
-        row, start, key, spread = (rows[c].to_numpy() for c in ("row", "start", "key", "pieces"))
+        texts = [bytes(text) for text in rows["passages"]]
+        repeated, first = repeated_starts(texts, rows["times"].tolist(), length, kind)
         marked: dict[tuple[int, int], list[tuple]] = {}
         found, at = [], 0
-        for text, own in places.items():
+        for text, key, run, pieces in zip(texts, *(rows[c].tolist() for c in ("key", "run", "pieces"))):
             n = len(text) // kind.itemsize - length + 1
-            for i in own:
-                found += [
-                    (row[i], start[i] + a, start[i] + b, *[None] * 5) for a, b in _spans(repeated[at : at + n])
-                ]
-            if spread[own[0]] > 1:
+            found += [(key, run, a, b, *[None] * 4) for a, b in _spans(repeated[at : at + n])]
+            if pieces > 1:
                 for k in np.flatnonzero(first[at : at + n]).tolist():
-                    mark = hashlib.blake2b(
-                        text[k * kind.itemsize : (k + length) * kind.itemsize], digest_size=16
-                    ).digest()
-                    place = -1 if repeated[at + k] else start[own[0]] + k
-                    marked.setdefault((key[own[0]], int(spread[own[0]])), []).append((mark, row[own[0]], place))
+                    passage = text[k * kind.itemsize : (k + length) * kind.itemsize]
+                    mark = hashlib.blake2b(passage, digest_size=16).digest()
+                    marked.setdefault((key, pieces), []).append((mark, run, -1 if repeated[at + k] else k))
             at += n
-        for (own_key, parts), entries in marked.items():
+        for (key, parts), entries in marked.items():
             table = np.sort(np.array(entries, dtype=ENTRY), order="mark")
             part = np.array([int.from_bytes(m[:4].ljust(4, b"\0")) * parts >> 32 for m in table["mark"].tolist()])
             for k in np.unique(part).tolist():
-                columns = (table[c][part == k].tobytes() for c in ("mark", "row", "place"))
-                found.append((None, None, None, own_key, k, *columns))
+                columns = (table[c][part == k].tobytes() for c in ("mark", "run", "place"))
+                found.append((key, None, None, None, k, *columns))
         names = [f.split()[0] for f in FOUND.split(", ")]
         columns = zip(*found) if found else [()] * len(names)
         # Keys use all 64 bits, which a column of floats with gaps would round.
@@ -290,19 +283,21 @@ def _search_shards(length: int, kind: np.dtype):
 
 
 def _merge_shards(ranges: pd.DataFrame) -> pd.DataFrame:
-    """Passages of one range of digests that several shards have, as runs of starts."""
-    marks, rows, places = (
+    """Passages of one range of digests that several shards have, as spans of starts."""
+    marks, runs_, places = (
         np.concatenate([np.frombuffer(x, kind) for x in ranges[c]])
-        for c, kind in (("marks", "S16"), ("rows", "<i8"), ("places", "<i8"))
+        for c, kind in (("marks", "S16"), ("runs", "<i8"), ("places", "<i8"))
     )
     ordered = np.sort(marks)
     several = np.searchsorted(ordered, marks, "right") - np.searchsorted(ordered, marks, "left") > 1
     chosen = np.flatnonzero(several & (places >= 0))
-    chosen = chosen[np.lexsort((places[chosen], rows[chosen]))]
-    rows, places = rows[chosen], places[chosen]
+    chosen = chosen[np.lexsort((places[chosen], runs_[chosen]))]
+    runs_, places = runs_[chosen], places[chosen]
     new = np.ones(len(chosen) + 1, bool)
-    new[1:-1] = (rows[1:] != rows[:-1]) | (places[1:] != places[:-1] + 1)
-    return pd.DataFrame({"row": rows[new[:-1]], "first": places[new[:-1]], "last": places[new[1:]]})
+    new[1:-1] = (runs_[1:] != runs_[:-1]) | (places[1:] != places[:-1] + 1)
+    return pd.DataFrame(
+        {"key": ranges["key"].iloc[0], "run": runs_[new[:-1]], "first": places[new[:-1]], "last": places[new[1:]]}
+    )
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, kind: type[Bytes | Words] = Bytes) -> DataFrame:
@@ -321,20 +316,33 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, kind: type[Bytes | Wor
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         units = kind()
         for batch in batches:
-            own = [runs(units.codes(text), length, units) for text in batch["text"]]
-            first, n, key, places = map(np.concatenate, zip(*own))
-            row = np.repeat(batch["row"].to_numpy(), [len(o[0]) for o in own])
-            yield pd.DataFrame({"row": row, "start": first, "n": n, "key": key.view(np.int64), "places": places})
-
-    found = stored(single.select("row", "text").mapInPandas(cut, "row long, start long, n long, key long, places long"), "runs")
-    keys = found.groupBy("key").agg(
-        F.sum("places").alias("places"), F.sum((F.col("n") + length - 1) * kind.kind.itemsize).alias("bytes")
+            rows = []
+            for row, text in zip(batch["row"], batch["text"]):
+                codes = units.codes(text)
+                for start, n, key, places in zip(*(x.tolist() for x in runs(codes, length, units))):
+                    part = codes[start : start + n + length - 1].tobytes()
+                    digest = int.from_bytes(hashlib.blake2b(part, digest_size=8).digest(), signed=True)
+                    rows.append((row, start, n, key, places, digest))
+            yield pd.DataFrame(rows, columns=["row", "start", "n", "key", "places", "run"]).astype({"key": np.uint64}).assign(
+                key=lambda d: d["key"].to_numpy().view(np.int64)
+            )
+
+    cuts = "row long, start long, n long, key long, places long, run long"
+    found = stored(single.select("row", "text").mapInPandas(cut, cuts), "runs")
+    distinct = stored(
+        found.groupBy("key", "run").agg(
+            F.count("*").alias("times"), F.sum("places").alias("places"), F.min(F.struct("row", "start", "n")).alias("one")
+        ),
+        "distinct-runs",
+    )
+    keys = distinct.groupBy("key").agg(
+        F.sum("places").alias("places"), F.sum((F.col("one.n") + length - 1) * kind.kind.itemsize).alias("bytes")
     ).where("places > 1")
     pieces = F.ceil(F.col("bytes") / SHARD_BYTES).alias("pieces")
     wanted = stored(
-        found.join(keys.select("key", pieces), "key")
-        .groupBy("row")
-        .agg(F.collect_list(F.struct("start", "n", "key", "pieces")).alias("runs")),
+        distinct.join(keys.select("key", pieces), "key")
+        .groupBy("one.row")
+        .agg(F.collect_list(F.struct("one.start", "one.n", "key", "run", "times", "pieces")).alias("runs")),
         "wanted",
     )
 
@@ -342,26 +350,32 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, kind: type[Bytes | Wor
         units = kind()
         for batch in batches:
             rows = []
-            for row, text, own in zip(batch["row"], batch["text"], batch["runs"]):
+            for text, own in zip(batch["text"], batch["runs"]):
                 codes = units.codes(text)
                 for r in own:
                     part = codes[r["start"] : r["start"] + r["n"] + length - 1].tobytes()
-                    piece = hash_of(part) % r["pieces"] if r["pieces"] > 1 else 0
-                    rows.append((row, r["start"], r["key"], r["pieces"], piece, part))
-            yield pd.DataFrame(rows, columns=["row", "start", "key", "pieces", "piece", "passages"])
+                    rows.append((r["key"], r["run"], r["times"], r["pieces"], r["run"] % r["pieces"], part))
+            yield pd.DataFrame(rows, columns=["key", "run", "times", "pieces", "piece", "passages"])
 
-    hash_of = lambda part: int.from_bytes(hashlib.blake2b(part, digest_size=4).digest())
     passages = keep_keys(docs, stored(wanted.select("row"), "rows"), "row").join(wanted, "row").mapInPandas(
-        take, "row long, start long, key long, pieces long, piece long, passages binary"
+        take, "key long, run long, times long, pieces long, piece long, passages binary"
     )
     shards = passages.repartition("key", "piece").sortWithinPartitions("key", "piece")
     local = stored(shards.mapInPandas(_search_shards(length, kind.kind), FOUND), "repeats")
     merged = (
         local.where("marks is not null")
         .groupBy("key", "part")
-        .applyInPandas(_merge_shards, "row long, first long, last long")
+        .applyInPandas(_merge_shards, "key long, run long, first long, last long")
+    )
+    within = stored(
+        local.where("marks is null").select("key", "run", "first", "last").unionAll(merged)
+        .groupBy("key", "run").agg(F.collect_list(F.struct("first", "last")).alias("within")),
+        "within",
     )
-    spans = local.where("marks is null").select("row", "first", "last").unionAll(merged)
+    # Every row that holds a run loses the same spans of it.
+    spans = keep_keys(found.select("key", "run", "row", "start"), within, ["key", "run"], "inner").select(
+        "row", "start", F.explode("within").alias("of")
+    ).select("row", (F.col("start") + F.col("of.first")).alias("first"), (F.col("start") + F.col("of.last")).alias("last"))
     return (
         spans.select("row", F.struct("first", (F.col("last") + length).alias("end")).alias("span"))
         .unionAll(copied.select("row", F.struct(F.lit(0).cast("long").alias("first"), F.col("size").cast("long").alias("end"))))

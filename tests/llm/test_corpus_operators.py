@@ -87,6 +87,32 @@ def test_repeated_passages_equal_brute_force(spark, scratch, texts, monkeypatch,
     assert {r.doc_id: repeats.joined(r.spans) for r in found} == expected
 
 
+def test_a_shard_gets_a_common_passage_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 1_000)
+    common = " ".join(f"common{i}" for i in range(200))
+    received = spark.sparkContext.accumulator(0)
+    search = repeats._search_shards
+
+    def counted(*args):
+        run = search(*args)
+
+        def each(batches):
+            def seen():
+                for batch in batches:
+                    received.add(sum(bytes(p) in common.encode() for p in batch["passages"]))
+                    yield batch
+
+            return run(seen())
+
+        return each
+
+    monkeypatch.setattr(repeats, "_search_shards", counted)
+    docs = stored_docs(spark, scratch, [f"{i}{'x' * 500}{i} {common}" for i in range(300)])
+    kept = repeats.without_repeats(docs, 400, repeats.Bytes).collect()
+    assert len(kept) == 300 and all(common[:400] not in r.text for r in kept)
+    assert 0 < received.value < 300
+
+
 @pytest.mark.parametrize("shard_bytes", [2_000_000, 1_000])
 def test_passages_of_over_fifty_words_are_cut(spark, scratch, monkeypatch, shard_bytes):
     monkeypatch.setattr(repeats, "SHARD_BYTES", shard_bytes)
