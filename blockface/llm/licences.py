@@ -2,8 +2,8 @@
 
 Texts and templates are compared as lower-case words without marks.  A template
 can only match a run of words whose length lies within the bounds that the
-similarity sets, and only a document that holds enough of its word pairs; all
-other templates are pruned before any comparison.
+similarity sets, and only where enough of its word pairs stand within such a run, in
+any order; all other templates and places are pruned before any comparison.
 
 Defined results: a null or empty text, or one without a licence, has an empty
 list; a licence that occurs several times is listed at each place.
@@ -12,7 +12,7 @@ list; a licence that occurs several times is listed at each place.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -77,6 +77,24 @@ def normal(word: str) -> str:
     return _MARKS.sub("", word.lower())
 
 
+def apart(runs: list[tuple]) -> list[tuple]:
+    """Those of ``runs`` (weight, first, last, ...) that do not overlap and weigh most together."""
+    runs = sorted(runs, key=lambda r: (r[2], -r[1]))
+    ends = [r[2] for r in runs]
+    before = [bisect_left(ends, r[1]) for r in runs]
+    total = [0.0]
+    for run, k in zip(runs, before):
+        total.append(max(total[-1], run[0] + total[k]))
+    taken, k = [], len(runs)
+    while k:
+        if total[k] == total[k - 1]:
+            k -= 1
+        else:
+            taken.append(runs[k - 1])
+            k = before[k - 1]
+    return taken
+
+
 class Scanner:
     """Compares texts with licence templates."""
 
@@ -95,6 +113,42 @@ class Scanner:
             if len(ws) > 1
         }
         self._known = np.unique(np.concatenate(list(self.pairs.values())))
+        # How often each template (column) has each known pair (row).
+        self._times = np.zeros((len(self._known), len(self.pairs)), np.int32)
+        for k, own in enumerate(self.pairs.values()):
+            np.add.at(self._times[:, k], np.searchsorted(self._known, own), 1)
+
+    def _runs(self, places: np.ndarray, terms: np.ndarray, times: np.ndarray, size: int) -> list[tuple]:
+        """Runs of word pairs like a template of ``size`` pairs: weight, first and last pair, similarity.
+
+        The template's pairs stand at ``places``; ``times`` tells how often it has each of ``terms``.
+        Of each possible beginning, the end that gives the greatest similarity is taken.
+        """
+        least = int(np.ceil(self.similarity / (2 - self.similarity) * size - 1e-9))
+        most = int((2 - self.similarity) / self.similarity * size + 1e-9)
+        if len(places) < least:
+            return []
+        # A pair counts in a run if fewer than ``times`` equal ones come before it there.
+        order = np.argsort(terms, kind="stable")
+        earlier = np.full(len(terms), -1)
+        allowed = times[terms[order]]
+        back = np.arange(len(terms)) - allowed
+        same = (back >= 0) & (terms[order[np.maximum(back, 0)]] == terms[order])
+        earlier[order[same]] = order[back[same]]
+        begins = np.zeros(len(places), bool)
+        begins[: len(places) - least + 1] = places[least - 1 :] - places[: len(places) - least + 1] < most
+        # A run grows more alike by a pair right before it, unless that one is surplus.
+        surplus = np.bincount(terms, minlength=len(times))[terms] > times[terms]
+        begins[1:] &= (places[1:] != places[:-1] + 1) | surplus[:-1]
+        found = []
+        for i in np.flatnonzero(begins).tolist():
+            end = int(np.searchsorted(places, places[i] + most))
+            shared = np.cumsum(earlier[i:end] < i)
+            alike = 2 * shared / (size + places[i:end] - places[i] + 1)
+            j = int(np.argmax(alike))
+            if alike[j] >= self.similarity - 1e-9:
+                found.append((float(shared[j] * alike[j]), int(places[i]), int(places[i + j]), float(alike[j])))
+        return found
 
     def __call__(self, text: str | None) -> list[tuple[str, int, int, float]]:
         raw = (text or "").split()
@@ -108,24 +162,12 @@ class Scanner:
         found = []
         if not len(hits):
             return found
-        for name, own in self.pairs.items():
-            least = int(np.ceil(self.similarity / (2 - self.similarity) * len(own) - 1e-9))
-            mine = hits[np.isin(pairs[hits], own)]
-            if len(mine) < least:
-                continue
-            # Each shared pair votes for where the whole template would start.
-            votes = Counter(int(h - o) for h in mine for o in np.flatnonzero(own == pairs[h]))
-            counts, end = Counter(own.tolist()), -1
-            for start in sorted(s for s, n in votes.items() if 2 * n >= least):
-                inside = mine[(mine >= max(start, end)) & (mine < start + len(own))]
-                if len(inside) < least:
-                    continue
-                first, last = int(inside[0]), int(inside[-1]) + 1
-                shared = sum((Counter(pairs[first:last].tolist()) & counts).values())
-                alike = 2 * shared / (len(own) + last - first)
-                if alike >= self.similarity - 1e-9:
-                    found.append((name, int(places[first]), int(places[last] - places[first] + 1), alike))
-                    end = last
+        terms = np.searchsorted(self._known, pairs[hits])
+        for k, (name, own) in enumerate(self.pairs.items()):
+            mine = self._times[terms, k] > 0
+            runs = self._runs(hits[mine], terms[mine], self._times[:, k], len(own))
+            for _, first, last, alike in apart(runs):
+                found.append((name, int(places[first]), int(places[last + 1] - places[first] + 1), alike))
         return sorted(found, key=lambda f: (f[1], -f[2]))
 
 

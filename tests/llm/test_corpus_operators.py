@@ -190,6 +190,18 @@ def test_licences_are_found_where_they_stand():
     assert "MIT" in [f[0] for f in find(f"intro {edited} outro")]
 
 
+def test_a_licence_with_moved_words_is_found():
+    text = licences.TEMPLATES["BSD-3-Clause"]
+    for mark in ("1.", "2.", "3."):
+        text = text.replace(f" {mark} ", " * ")
+    found = {f[0]: f for f in licences.Scanner()(f"intro {text} outro {text}") if f[0] == "BSD-3-Clause"}
+    assert found["BSD-3-Clause"][3] > 0.9
+    words = licences.TEMPLATES["MIT"].split()
+    for k in range(8, len(words), 16):
+        words[k] += " inserted"
+    assert [f[0] for f in licences.Scanner()(" ".join(words * 2))].count("MIT") == 2
+
+
 def test_grammar_weighs_how_an_insult_is_used():
     score = lambda t: toxicity.Grammar().score(t)[0]
     assert score("you are an idiot") > score("an idiot") > score("you are not an idiot")
