@@ -6,11 +6,13 @@ similarity sets, and only where enough of its word pairs stand within such a run
 any order; all other templates and places are pruned before any comparison.
 
 Defined results: a null or empty text, or one without a licence, has an empty
-list; a licence that occurs several times is listed at each place.
+list; a licence that occurs several times is listed at each place.  Where several
+templates match, the one that explains most of the text is listed alone.
 """
 
 from __future__ import annotations
 
+import pkgutil
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -35,6 +37,42 @@ BSD_CONDITIONS = (
     "reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
     "documentation and/or other materials provided with the distribution. "
 )
+GNU_HEADER = (
+    "This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1}General "
+    "Public License as published by the Free Software Foundation, either version {2} of the License, or (at your "
+    "option) any later version."
+)
+GNU_NOTICE = "This work is licensed under the GNU {}General Public License, version {}."
+# Licences whose whole text is a file beside this module.
+WHOLE = (
+    "Apache-2.0", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0",
+    "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0",
+)
+# The section in which the terms of AGPL-3.0 differ from those of GPL-3.0.
+AGPL_SECTION = """13. Remote Network Interaction; Use with the GNU General Public License.
+Notwithstanding any other provision of this License, if you modify the Program, your modified version must
+prominently offer all users interacting with it remotely through a computer network (if your version supports such
+interaction) an opportunity to receive the Corresponding Source of your version by providing access to the
+Corresponding Source from a network server at no charge, through some standard or customary means of facilitating
+copying of software. This Corresponding Source shall include the Corresponding Source for any work covered by
+version 3 of the GNU General Public License that is incorporated pursuant to the following paragraph.
+Notwithstanding any other provision of this License, you have permission to link or combine any covered work with a
+work licensed under version 3 of the GNU General Public License into a single combined work, and to convey the
+resulting work. The terms of this License will continue to apply to the part which is the covered work, but the work
+with which it is combined will remain governed by version 3 of the GNU General Public License.
+"""
+
+
+def whole_texts() -> dict[str, str]:
+    texts = {n: pkgutil.get_data(__package__, f"licence_texts/{n}.txt").decode() for n in WHOLE}
+    terms = texts["GPL-3.0"][texts["GPL-3.0"].index("TERMS AND CONDITIONS") :]
+    terms = terms[: terms.index("END OF TERMS AND CONDITIONS")]
+    affero = terms.replace("version 3 of the GNU General", "version 3 of the GNU Affero General")
+    start, end = affero.index("13. Use with the GNU Affero"), affero.index("14. Revised Versions")
+    head, tail = affero[:start], affero[end:].replace("GNU General Public", "GNU Affero General Public")
+    return texts | {"AGPL-3.0": head + AGPL_SECTION + tail}
+
+
 # Licence name and form -> text.
 TEMPLATES = {
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -55,19 +93,35 @@ TEMPLATES = {
     "Apache-2.0 header": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
     "file except in compliance with the License. You may obtain a copy of the License at "
     "http://www.apache.org/licenses/LICENSE-2.0",
-    "GPL-3.0 header": "This program is free software: you can redistribute it and/or modify it under the terms of "
-    "the GNU General Public License as published by the Free Software Foundation, either version 3 of the "
-    "License, or (at your option) any later version.",
+    "GPL-2.0 header": GNU_HEADER.format("program", "", 2),
+    "LGPL-2.1 header": GNU_HEADER.format("library", "Lesser ", 2.1),
+    "LGPL-3.0 header": GNU_HEADER.format("library", "Lesser ", 3),
+    "AGPL-3.0 header": GNU_HEADER.format("program", "Affero ", 3),
+    "MPL-2.0 header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy "
+    "of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "GPL-3.0 header": GNU_HEADER.format("program", "", 3),
     "Unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, "
     "modify, publish, use, compile, sell, or distribute this software, either in source code form or as a "
     "compiled binary, for any purpose, commercial or non-commercial, and by any means.",
     "MIT notice": "Released under the MIT License.",
     "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL-2.0 notice": GNU_NOTICE.format("", 2),
+    "GPL-3.0 notice": GNU_NOTICE.format("", 3),
+    "LGPL-2.1 notice": GNU_NOTICE.format("Lesser ", 2.1),
+    "LGPL-3.0 notice": GNU_NOTICE.format("Lesser ", 3),
+    "AGPL-3.0 notice": GNU_NOTICE.format("Affero ", 3),
+    "MPL-2.0 notice": "Licensed under the Mozilla Public License, Version 2.0.",
+    "BSD-2-Clause notice": "Licensed under the BSD 2-Clause License.",
+    "BSD-3-Clause notice": "Licensed under the BSD 3-Clause License.",
+    "CC-BY-SA-4.0 notice": "Licensed under CC BY-SA 4.0.",
+    "CC-BY-ND-4.0 notice": "Licensed under CC BY-ND 4.0.",
+    "CC-BY-NC-SA-4.0 notice": "Licensed under CC BY-NC-SA 4.0.",
+    "CC-BY-NC-ND-4.0 notice": "Licensed under CC BY-NC-ND 4.0.",
+    "CC0-1.0 notice": "Released under CC0 1.0.",
     "CC-BY-4.0 notice": "Licensed under CC BY 4.0.",
     "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
     "Rights reserved notice": "All rights reserved.",
-}
+} | whole_texts()
 
 FOUND = "array<struct<licence:string,first_word:int,words:int,similarity:double>>"
 _MARKS = re.compile(r"[\W_]+")
@@ -117,6 +171,10 @@ class Scanner:
         self._times = np.zeros((len(self._known), len(self.pairs)), np.int32)
         for k, own in enumerate(self.pairs.values()):
             np.add.at(self._times[:, k], np.searchsorted(self._known, own), 1)
+        self._held = self._times > 0
+        self._names = list(self.pairs)
+        self._sizes = np.array([len(own) for own in self.pairs.values()])
+        self._least = np.ceil(similarity / (2 - similarity) * self._sizes - 1e-9)
 
     def _runs(self, places: np.ndarray, terms: np.ndarray, times: np.ndarray, size: int) -> list[tuple]:
         """Runs of word pairs like a template of ``size`` pairs: weight, first and last pair, similarity.
@@ -158,16 +216,20 @@ class Scanner:
         both = (numbers[:-1] > 0) & (numbers[1:] > 0)
         pairs = np.where(both, numbers[:-1] * self._base + numbers[1:], 0)
         hits = np.flatnonzero(both)
-        hits = hits[np.isin(pairs[hits], self._known)]
+        terms = np.minimum(np.searchsorted(self._known, pairs[hits]), len(self._known) - 1)
+        same = self._known[terms] == pairs[hits]
+        hits, terms = hits[same], terms[same]
         found = []
         if not len(hits):
             return found
-        terms = np.searchsorted(self._known, pairs[hits])
-        for k, (name, own) in enumerate(self.pairs.items()):
-            mine = self._times[terms, k] > 0
-            runs = self._runs(hits[mine], terms[mine], self._times[:, k], len(own))
-            for _, first, last, alike in apart(runs):
-                found.append((name, int(places[first]), int(places[last + 1] - places[first] + 1), alike))
+        held = self._held[terms].sum(0, dtype=np.int32)
+        runs = []
+        for k in np.flatnonzero(held >= self._least).tolist():
+            mine = self._held[terms, k]
+            own = self._runs(hits[mine], terms[mine], self._times[:, k], int(self._sizes[k]))
+            runs += [(*run, self._names[k]) for run in own]
+        for _, first, last, alike, name in apart(runs):
+            found.append((name, int(places[first]), int(places[last + 1] - places[first] + 1), alike))
         return sorted(found, key=lambda f: (f[1], -f[2]))
 
 

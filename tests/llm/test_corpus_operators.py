@@ -202,6 +202,15 @@ def test_a_licence_with_moved_words_is_found():
     assert [f[0] for f in licences.Scanner()(" ".join(words * 2))].count("MIT") == 2
 
 
+def test_each_licence_is_told_from_its_relatives():
+    find = licences.Scanner()
+    for name, text in licences.TEMPLATES.items():
+        assert [(f[0], f[3]) for f in find(f"intro words {text} outro words")] == [(name, 1.0)]
+    assert {"GPL-2.0", "GPL-3.0", "LGPL-2.1", "AGPL-3.0", "MPL-2.0", "Apache-2.0"} <= set(licences.TEMPLATES)
+    notice = "This work is licensed under the GNU General Public License, version 2."
+    assert [f[0] for f in find(notice)] == ["GPL-2.0 notice"]
+
+
 def test_grammar_weighs_how_an_insult_is_used():
     score = lambda t: toxicity.Grammar().score(t)[0]
     assert score("you are an idiot") > score("an idiot") > score("you are not an idiot")
