@@ -6,8 +6,9 @@ as overlapping passages, and each passage is a query: block-max WAND returns all
 items whose score reaches a share of the score the item gives itself.  A match
 counts once the item's question and its answer both overlap with the passage.
 
-Impacts are divided by the item's own score, so one threshold fits items of any
-length.  Large item tables are indexed in parts of bounded size, each searched by
+An item longer than a passage is indexed as overlapping parts of a passage's length;
+question and answer are always those of the whole item.  Impacts are divided by the
+part's own score, so one threshold fits items of any length.  Large item tables are indexed in parts of bounded size, each searched by
 all documents.
 
 Defined results: null or empty texts, and items of fewer than two words, match nothing; repeated documents
@@ -36,7 +37,7 @@ THRESHOLD = 0.5
 QUESTION_OVERLAP, ANSWER_OVERLAP = 0.6, 0.5
 K1, B = 1.2, 0.75
 BLOCK = 16
-# Items of one index; an index is sent to every task.
+# Parts of items in one index; an index is sent to every task.
 ITEMS_PER_INDEX = 20_000
 
 MATCH = "item_id long, score double, question_overlap double, answer_overlap double, first_word int"
@@ -60,12 +61,17 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     return question, answer
 
 
+def passages(n: int) -> np.ndarray:
+    """Where the passages of a text of ``n`` words begin."""
+    return np.arange(0, max(1, n - PASSAGE + STEP), STEP)
+
+
 def trigrams(ws: list[str]) -> set[tuple[str, ...]]:
     return {tuple(ws[i : i + 3]) for i in range(max(1, len(ws) - 2))}
 
 
 class Postings:
-    """Items that hold a term, by number, with impacts and the greatest impact of each block."""
+    """Parts of items that hold a term, by number, with impacts and the greatest impact of each block."""
 
     def __init__(self, items: list[int], impacts: list[float]):
         self.items, self.impacts = items, impacts
@@ -80,8 +86,12 @@ class Index:
         self.ids = [i for i, _ in items]
         self.parts = [tuple(map(trigrams, question_and_answer(t))) for _, t in items]
         texts = [words(t) for _, t in items]
+        self.lengths = list(map(len, texts))
+        # Each indexed part's item.
+        self.owners = [k for k, ws in enumerate(texts) for _ in passages(len(ws))]
         self.words = {w: i + 1 for i, w in enumerate(sorted({w for ws in texts for w in ws}))}
-        bags = [Counter(self.pair(a, b) for a, b in zip(ws, ws[1:])) for ws in texts]
+        cuts = [ws[i : i + PASSAGE] for ws in texts for i in passages(len(ws)).tolist()]
+        bags = [Counter(self.pair(a, b) for a, b in zip(ws, ws[1:])) for ws in cuts]
         holders = Counter(w for bag in bags for w in bag)
         mean = sum(sum(b.values()) for b in bags) / max(1, len(bags))
         found: dict[int, tuple[list[int], list[float]]] = {}
@@ -115,7 +125,7 @@ class Index:
         return terms
 
     def search(self, terms: list[int], threshold: float) -> list[tuple[int, float]]:
-        """Items whose summed impacts over ``terms`` reach ``threshold``, by block-max WAND."""
+        """Parts of items whose summed impacts over ``terms`` reach ``threshold``, by block-max WAND."""
         lists = [[0, self.postings[t]] for t in terms]
         found = []
         while lists:
@@ -171,22 +181,25 @@ class Matcher:
         terms = self.index.numbers(np.fromiter(map(self._words.__getitem__, raw), np.int64, len(raw)))
         # No passage scores more than the sum of its terms' greatest impacts.
         upto = np.concatenate([[0.0], np.cumsum(self.index.tops[terms])])
-        starts = np.arange(0, max(1, len(raw) - PASSAGE + STEP), STEP)
+        starts = passages(len(raw))
         likely = upto[np.minimum(starts + PASSAGE, len(raw))] - upto[starts] >= THRESHOLD - 1e-9
-        best: dict[int, tuple[float, int]] = {}
-        for start in starts[likely]:
+        scores: dict[int, dict[int, float]] = {}
+        for start in starts[likely].tolist():
             own = set(terms[start : start + PASSAGE].tolist()) - {len(self.index.postings)}
-            for item, score in self.index.search(sorted(own), THRESHOLD):
-                if score > best.get(item, (0.0, 0))[0]:
-                    best[item] = (score, int(start))
+            for part, score in self.index.search(sorted(own), THRESHOLD):
+                at = scores.setdefault(self.index.owners[part], {})
+                at[start] = max(score, at.get(start, 0.0))
         found = []
-        for item, (score, start) in sorted(best.items()):
+        for item, at in sorted(scores.items()):
             question, answer = self.index.parts[item]
-            reach = PASSAGE + len(question) + len(answer)
-            near = trigrams(words(" ".join(raw[max(0, start - reach) : start + PASSAGE + reach])))
-            q, a = len(question & near) / len(question), len(answer & near) / len(answer)
-            if q >= QUESTION_OVERLAP and a >= ANSWER_OVERLAP:
-                found.append((self.index.ids[item], min(1.0, score), q, a, start))
+            reach = PASSAGE + self.index.lengths[item]
+            # A part may be quoted alone at one place and the whole item stand at another.
+            for start, score in sorted(at.items(), key=lambda x: (-x[1], x[0])):
+                near = trigrams(words(" ".join(raw[max(0, start - reach) : start + PASSAGE + reach])))
+                q, a = len(question & near) / len(question), len(answer & near) / len(answer)
+                if q >= QUESTION_OVERLAP and a >= ANSWER_OVERLAP:
+                    found.append((self.index.ids[item], min(1.0, score), q, a, start))
+                    break
         return found
 
 
@@ -195,7 +208,8 @@ def item_indexes(items: DataFrame) -> Iterator[Index]:
     rows = items.where(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select(
         F.col("item_id").cast("long"), "text"
     ).distinct()
-    parts = -(-rows.count() * 5 // (4 * ITEMS_PER_INDEX)) or 1
+    own = F.greatest(F.lit(1), F.ceil((F.size(F.split("text", r"\s+")) - PASSAGE) / STEP) + 1)
+    parts = -(-(rows.agg(F.sum(own)).first()[0] or 0) * 5 // (4 * ITEMS_PER_INDEX)) or 1
     for k in range(parts):
         part = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k).orderBy("item_id", "text")
         yield Index([(i, t) for i, t in part.collect() if len(words(t)) > 1])

@@ -181,6 +181,17 @@ def test_documents_that_repeat_an_item_are_found(spark):
     assert [(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, items).collect()] == [(0, 5)]
 
 
+def test_long_items_are_found_whole():
+    made_up = lambda c, n: " ".join(f"{c}{i}" for i in range(n))
+    item = f"{made_up('story', 400)}. {made_up('answer', 12)}."
+    match = decontamination.Matcher(decontamination.Index([(3, item), (4, "an item of quite other words")]))
+    quote = " ".join(item.split()[:64])
+    for before in range(0, 64, 7):
+        noise = made_up("noise", before)
+        assert [m[0] for m in match(f"{quote} {made_up('gap', 900)} {noise} {item} {noise}")] == [3]
+    assert match(f"{quote} {made_up('gap', 900)}") == []
+
+
 def test_licences_are_found_where_they_stand():
     find = licences.Scanner()
     assert find(None) == find("") == find("plain words only") == []
