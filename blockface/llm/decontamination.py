@@ -172,13 +172,18 @@ class Matcher:
 
     def __init__(self, index: Index):
         self.index = index
-        self._words = WordCache(lambda w: index.words.get(_EDGES.sub("", w.lower()), 0))
+        # -1: only marks, no word at all; 0: a word that no item holds.
+        self._words = WordCache(lambda w: index.words.get(n, 0) if (n := _EDGES.sub("", w.lower())) else -1)
 
     def __call__(self, text: str | None) -> list[tuple]:
         raw = (text or "").split()
-        if not raw or not self.index.ids:
+        known = np.fromiter(map(self._words.__getitem__, raw), np.int64, len(raw))
+        places = np.flatnonzero(known >= 0)
+        if not len(places) or not self.index.ids:
             return []
-        terms = self.index.numbers(np.fromiter(map(self._words.__getitem__, raw), np.int64, len(raw)))
+        if len(places) < len(raw):
+            known, raw = known[places], [raw[i] for i in places.tolist()]
+        terms = self.index.numbers(known)
         # No passage scores more than the sum of its terms' greatest impacts.
         upto = np.concatenate([[0.0], np.cumsum(self.index.tops[terms])])
         starts = passages(len(raw))
@@ -198,7 +203,7 @@ class Matcher:
                 near = trigrams(words(" ".join(raw[max(0, start - reach) : start + PASSAGE + reach])))
                 q, a = len(question & near) / len(question), len(answer & near) / len(answer)
                 if q >= QUESTION_OVERLAP and a >= ANSWER_OVERLAP:
-                    found.append((self.index.ids[item], min(1.0, score), q, a, start))
+                    found.append((self.index.ids[item], min(1.0, score), q, a, int(places[start])))
                     break
         return found
 

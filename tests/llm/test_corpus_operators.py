@@ -192,6 +192,13 @@ def test_long_items_are_found_whole():
     assert match(f"{quote} {made_up('gap', 900)}") == []
 
 
+def test_items_with_signs_between_words_are_found():
+    item = "What is 3 + 4 = ? Add 3 + 4 - 0 = 7 * 1 , so x = 7 ."
+    match = decontamination.Matcher(decontamination.Index([(3, item), (4, "an item of quite other words")]))
+    assert [(m[0], m[1], m[4]) for m in match(f"- {item} -")] == [(3, pytest.approx(1.0), 1)]
+    assert match("- + = *") == []
+
+
 def test_licences_are_found_where_they_stand():
     find = licences.Scanner()
     assert find(None) == find("") == find("plain words only") == []
