@@ -35,6 +35,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, name: str = "row") -> DataFrame:
+    """``docs`` with a number for each row, written once to shared storage.
+
+    Numbers made at each scan could shift between scans, as the splits of the files
+    depend on the executors present.
+    """
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered")
+
+
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(prepare(spark), base_dir, "documents")
 

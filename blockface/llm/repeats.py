@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockface.llm.common import WordCache, documents, keep_keys, stored, with_fields
+from blockface.llm.common import WordCache, documents, keep_keys, numbered, stored, with_fields
 
 LENGTH = 400
 # The shortest passage of over 50 words.
@@ -402,9 +402,7 @@ def kept_bytes(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 def removed_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document is repeated, and the digest of what is left."""
-    docs = documents(spark, base_dir).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text")
-    )
+    docs = numbered(documents(spark, base_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     spans = stored(repeated_spans(docs), "spans")
     rows = stored(spans.select("row"), "rows")
     whole = keep_keys(docs, rows, "row", "left_anti").select(
@@ -431,8 +429,8 @@ def removed_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def without_repeats(docs: DataFrame, length: int = WORDS, kind: type[Bytes | Words] = Words) -> DataFrame:
     """``docs`` without repeated passages, by default those of over 50 words; ``n_chars`` follows the text."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    spans = stored(repeated_spans(numbered.select(F.col("_row").alias("row"), "text"), length, kind), "spans")
+    source = numbered(docs, "_row")
+    spans = stored(repeated_spans(source.select(F.col("_row").alias("row"), "text"), length, kind), "spans")
     spans = spans.select(F.col("row").alias("_row"), F.col("spans").alias("_spans"))
     rows = stored(spans.select("_row"), "rows")
 
@@ -443,8 +441,8 @@ def without_repeats(docs: DataFrame, length: int = WORDS, kind: type[Bytes | Wor
             texts = [units.without(t, joined(s)) for t, s in zip(batch["text"], own)]
             yield batch.assign(text=texts)
 
-    changed = keep_keys(numbered, rows, "_row").join(spans, "_row").drop("_row")
+    changed = keep_keys(source, rows, "_row").join(spans, "_row").drop("_row")
     changed = changed.select(*docs.columns, "_spans").mapInPandas(cut, with_fields(docs.schema))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return keep_keys(numbered, rows, "_row", "left_anti").select(*docs.columns).unionAll(changed)
+    return keep_keys(source, rows, "_row", "left_anti").select(*docs.columns).unionAll(changed)

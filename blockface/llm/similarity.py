@@ -35,7 +35,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockface.llm.common import WordCache, documents, keep_keys, stored, with_fields
+from blockface.llm.common import WordCache, documents, keep_keys, numbered, stored, with_fields
 from blockface.llm.components import components
 
 # Members of a list that are compared in one task; longer lists are cut into blocks.
@@ -167,8 +167,8 @@ SETS = "size long, node long, subsets array<long>, blocks array<long>, first_blo
 
 
 def word_sets(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
-    """Per row: its number, doc_id, set size, the set's node, and the marks it is listed under."""
-    source = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    """Per row of the numbered ``docs``: its number, doc_id, set size, the set's node, and the marks it is listed under."""
+    source = docs.select("doc_id", "text", "row")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingler(width)
@@ -266,14 +266,13 @@ def linked_nodes(docs: DataFrame, sets: DataFrame, width: int, threshold: Thresh
 
     nodes = lists.select("node").distinct()
     rows = stored(firsts.join(nodes, "node"), "nodes")
-    shingles_of = docs.select("text", F.monotonically_increasing_id().alias("row"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingler(width)
         for batch in batches:
             yield batch[["node"]].assign(elements=[shingles(t).tobytes() for t in batch["text"]])
 
-    texts = keep_keys(shingles_of, rows, "row", "inner").select("node", "text")
+    texts = keep_keys(docs.select("text", "row"), rows, "row", "inner").select("node", "text")
     elements = stored(texts.mapInPandas(read, "node long, elements binary"), "elements")
 
     # The most connected set of each list is its centre; each set tries the centre it meets most.
@@ -347,6 +346,11 @@ def linked_nodes(docs: DataFrame, sets: DataFrame, width: int, threshold: Thresh
 
 def linked_documents(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     """row, doc_id, set size and ``group`` of every row of ``docs``; linked documents share a group."""
+    return _grouped(numbered(docs.select("doc_id", "text")), width, threshold)
+
+
+def _grouped(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
+    """``linked_documents`` of documents that have their ``row``."""
     sets = word_sets(docs, width, threshold)
     found = linked_nodes(docs, sets, width, threshold)
     alone = F.when(F.col("size") == 0, F.struct(F.lit(1).alias("kind"), F.col("row").alias("id")))
@@ -369,8 +373,9 @@ def without_near_copies(
     docs: DataFrame, width: int = 5, threshold: Threshold | None = None
 ) -> DataFrame:
     """``docs`` with one document, the first by doc_id, of each group of near copies."""
-    rows = stored(linked_documents(docs, width, threshold or Threshold(4, 5)), "groups")
+    source = numbered(docs, "_row")
+    own = source.select("doc_id", "text", F.col("_row").alias("row"))
+    rows = stored(_grouped(own, width, threshold or Threshold(4, 5)), "groups")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     first = stored(rows.groupBy("group").agg(F.min(place).alias("first")).select("first.row"), "kept")
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    return keep_keys(numbered, first.withColumnRenamed("row", "_row"), "_row").select(*docs.columns)
+    return keep_keys(source, first.withColumnRenamed("row", "_row"), "_row").select(*docs.columns)

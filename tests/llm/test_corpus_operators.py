@@ -128,6 +128,34 @@ def test_passages_of_over_fifty_words_are_cut(spark, scratch, monkeypatch, shard
     assert all(r.n_chars == len(r.text) for r in kept if r.text is not None)
 
 
+@pytest.mark.parametrize("module", [repeats, similarity])
+def test_rows_keep_their_numbers_when_scans_are_split_anew(spark, scratch, monkeypatch, module):
+    common = " ".join(f"common{i}" for i in range(60))
+    texts = [" ".join(f"w{i}x{k}" for k in range(80)) for i in range(60)]
+    texts[40], texts[50] = f"{texts[40]} {common}", f"{texts[50]} {common}"
+    texts[45] = texts[20] + " more"
+    docs = stored_docs(spark, scratch, texts)
+    setting, step = "spark.sql.files.maxPartitionBytes", module.stored
+
+    def resplit(df, name):
+        found = step(df, name)
+        spark.conf.set(setting, "2k" if spark.conf.get(setting) != "2k" else "128m")
+        return found
+
+    monkeypatch.setattr(module, "stored", resplit)
+    before = spark.conf.get(setting)
+    try:
+        if module is repeats:
+            kept = {r.doc_id: r.text for r in repeats.without_repeats(docs).collect()}
+            own = {40: texts[40].replace(common, ""), 50: texts[50].replace(common, ""), 20: "", 45: "more"}
+            assert kept == {i: own.get(i, t) for i, t in enumerate(texts)}
+        else:
+            kept = {r.doc_id for r in similarity.without_near_copies(docs).collect()}
+            assert kept == set(range(60)) - {45}
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_packed_pieces_join_to_the_texts(spark, scratch, texts):
     tokenizers = pytest.importorskip("tokenizers")
     path = packing.vocabulary_path()
