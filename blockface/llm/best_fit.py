@@ -16,11 +16,14 @@ packed once each; rows without a doc_id are packed too; an empty table gives no
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -29,28 +32,61 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blockface.llm.common import WordCache, documents, keep_keys, stored, with_fields
+from blockface.llm.common import WordCache, documents, keep_keys, stored, visible_bytes, with_fields
 
 SEQUENCE_LENGTH = 2048
 CLOSING_ID = 0
 VOCABULARY = "word_bpe_49k.json"
 # Longer words are encoded anew each time they occur, so that the cache stays small.
 CACHED_CHARS = 40
+CACHED_WORDS = 600_000
 
 PIECE = "piece int, start long, length long, ids_crc32 long, part int, place long, ids binary"
 
 
-def encoder(path: str):
-    """The vocabulary file as an encoder of text to little-endian 32-bit ids.
+def word_encoder(path: str) -> Callable[[str], bytes]:
+    """The vocabulary file as an encoder of one word to little-endian 32-bit ids.
 
-    The vocabulary drops white space and never merges across it, so a word has the
-    same ids wherever it stands.
+    Words of Latin letters, digits and marks are merged by the faster of two libraries,
+    in which a zero byte stands for the end of a word.  All others, and those that may
+    hold a special token, go to the library that the file is made for.
     """
+    import regex
+    import tiktoken
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    ids = lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-    short = WordCache(ids)
+    with open(path, encoding="utf-8") as file:
+        described = json.load(file)
+    byte_of = visible_bytes()
+    ranks = {}
+    for token, i in described["model"]["vocab"].items():
+        word = token.removesuffix("</w>")
+        ranks.setdefault(bytes(byte_of[c] for c in word) + b"\0" * (word != token), i)
+    merged = tiktoken.Encoding("words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={})
+    pieces = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+    # Without the dotted capital I, whose lower case is two characters.
+    latin = re.compile(r"[!-~\u00a1-\u012f\u0131-\u024f]+").fullmatch
+
+    def encode(word: str) -> bytes:
+        if latin(word) and "<|" not in word:
+            parts = [word.lower()] if word.isalpha() else pieces.findall(word.lower())
+            ids = merged.encode_ordinary("\0".join(parts) + "\0")
+        else:
+            ids = tokenizer.encode(word, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
+
+    return encode
+
+
+def encoder(path: str) -> Callable[[str], bytes]:
+    """An encoder of whole texts.
+
+    The vocabulary drops white space and never merges across it, so a word has the
+    same ids wherever it stands.
+    """
+    ids = word_encoder(path)
+    short = WordCache(ids, CACHED_WORDS)
 
     def encode(text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")

@@ -95,3 +95,13 @@ class WordCache(dict):
             self.clear()
         found = self[word] = self._value(word)
         return found
+
+
+def visible_bytes() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary file stands for.
+
+    Printable bytes are written as themselves, the others as code points from 256 on.
+    """
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}

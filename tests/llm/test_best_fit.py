@@ -54,7 +54,7 @@ def test_plan_equals_packing_one_by_one(seed):
 
 def test_documents_are_packed_whole(spark, scratch):
     rnd = random.Random(3)
-    words = ["Tree", "naïve", "don't", "東京", "x9", " ", "a\x1cb", "ét", "<|endoftext|>", "ΣΑΣ", "\t", "\n\n", "--"]
+    words = ["Tree", "naïve", "don't", "東京", "x9", " ", "a\x1cb", "ét", "<|endoftext|>", "ΣΑΣ", "İx", "½²", "it'll.", "a\0b", "ÅNGSTRÖM", "Ωmega", "\t", "\n\n", "--"]
     texts = [" ".join(rnd.choices(words, k=rnd.randint(0, 60))) for _ in range(150)]
     texts += [None, "", " \n ", "z" * 300, "same words", "same words", "y " * 70]
     rows = [(None if i == 5 else i, t, 9, 9) for i, t in enumerate(texts)]
