@@ -23,6 +23,7 @@ each time; languages without frequent phrases, and empty tables, give no rows.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -135,14 +136,17 @@ def tally(
         reached[at], had[at] = _passes(now, marks[at]), was[at] & _passes(before, marks[at])
 
 
-def scan(
-    shard: DataFrame, longest: int, now: np.ndarray | None, before: np.ndarray | None, first_scan: bool
-) -> DataFrame:
+def _opened(filter_: bytes | None) -> np.ndarray | None:
+    return None if filter_ is None else np.frombuffer(zlib.decompress(filter_), np.uint8)
+
+
+def scan(shard: DataFrame, longest: int, now: bytes | None, before: bytes | None, first_scan: bool) -> DataFrame:
     """Counts of one shard's phrases (see ``tally``), summed within each task's buffers."""
     names = [c.split()[0] for c in COUNTS.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, held, sizes = Vocabulary(), {}, {}
+        active, was_active = _opened(now), _opened(before)
 
         def count(lang: str) -> Iterator[pa.RecordBatch]:
             nonlocal vocabulary
@@ -154,7 +158,7 @@ def scan(
             for at in range(0, len(numbers), PLACES):
                 words = numbers[at : at + PLACES + longest - 1]
                 for size, places, marks, counts in tally(
-                    words, PLACES, hashes, _hash(lang.encode()), longest, now, before, first_scan
+                    words, PLACES, hashes, _hash(lang.encode()), longest, active, was_active, first_scan
                 ):
                     parts = [text.take(pa.array(words[places + k])) for k in range(size)]
                     phrases = pc.binary_join_element_wise(*parts, b" ") if size > 1 else parts[0]
@@ -182,8 +186,8 @@ def scan(
     return shard.select("lang", "text").mapInArrow(run, COUNTS)
 
 
-def _with_marks(filter_: np.ndarray | None, reached: DataFrame) -> np.ndarray | None:
-    """``filter_`` with the marks of ``reached`` set as well."""
+def _with_marks(filter_: bytes | None, reached: DataFrame) -> bytes | None:
+    """``filter_``, packed for its way to the tasks, with the marks of ``reached`` set as well."""
     bit = F.col("mark").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
     # Each row holds 32,768 bits, so their number has a limit.
     rows = (
@@ -193,12 +197,12 @@ def _with_marks(filter_: np.ndarray | None, reached: DataFrame) -> np.ndarray |
     )
     if not rows:
         return filter_
-    found = np.zeros(FILTER_BITS // 8, np.uint8) if filter_ is None else filter_.copy()
+    found = np.zeros(FILTER_BITS // 8, np.uint8) if filter_ is None else _opened(filter_).copy()
     for r in rows:
         part = np.frombuffer(r["bits"], np.uint8)[: len(found)]
         at = (r["bucket"] - 1) * len(r["bits"])
         found[at : at + len(part)] |= part
-    return found
+    return zlib.compress(found, 1)
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST) -> DataFrame:
@@ -215,13 +219,13 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
     ).write.option("compression", "zstd").partitionBy("shard").parquet(path)
     corpus = spark.read.schema("lang string, text string, shard int").parquet(path)
 
-    filters: list[np.ndarray | None] = [None]
+    filters: list[bytes | None] = [None]
     counting = spark.createDataFrame([], f"{COUNTS}, since int")
     finished = []
     quiet, step = 0, 0
     while quiet < SHARDS:
         now, before = filters[step], filters[step - SHARDS] if step >= SHARDS else None
-        if step >= SHARDS and now is before:
+        if step >= SHARDS and now == before:
             quiet += 1
             filters.append(now)
             step += 1
