@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blockface.functions.spellings import COUNTY_SPELLINGS, STREET_SUFFIXES
 from blockface.operators import coverage as ops
+from blockface.operators import street_names
 from blockface.operators.tickets import clean_ticket_records
 from blockface.plans import inputs
 from blockface.plans.sql_parts import (
     CLEAN_CTE, HOUSES_CTE, MATCH_CTES, MATCHES_CTE, PAIRS_CTE, SEGMENT_CTES, SEGS_CTE, with_ctes, year_sql,
 )
 from blockface.session import checkpoint_dir, work_dir
-from blockface.sources.tables import read_table
+from blockface.sources.tables import TICKET_FIELDS, read_table
 
 
 def county_alias_coverage(spark: SparkSession, tables: str) -> DataFrame:
@@ -118,3 +120,15 @@ FROM tickets t LEFT JOIN ids i
   ON i.house_number = coalesce(t.house_number, '') AND i.street = upper(coalesce(t.street_name, ''))
  AND i.county = coalesce(t.violation_county, '') AND i.year = {year_sql("coalesce(t.issue_date, '')")}
 WHERE {year_sql("coalesce(t.issue_date, '')")} BETWEEN '2015' AND '2019'"""
+
+
+def suggest_street_names(spark: SparkSession, tables: str) -> DataFrame:
+    """The closest centerline name for each ticketed street that the centerline lacks.
+
+    Looks at printed and typed tickets alike, and at names of the same county only.
+    """
+    inputs.start(spark)
+    typed = read_table(spark, tables, "keyed_tickets").select(*TICKET_FIELDS)
+    cleaned = clean_ticket_records(inputs.tickets(spark, tables).unionByName(typed))
+    ticketed = cleaned.groupBy("street", "county").agg(F.count(F.lit(1)).alias("tickets"))
+    return street_names.suggest_street_names(ticketed, inputs.aliases(spark, tables))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from blockface.functions.text import blank_if_null
 from blockface.operators import segments as ops
+from blockface.operators.overlaps import overlapping_ranges
 from blockface.plans import inputs
-from blockface.plans.sql_parts import BOROUGH_SQL, SEGMENT_CTES, bound_columns_sql, with_ctes
+from blockface.plans.sql_parts import BOROUGH_SQL, SEGMENT_CTES, bound_columns_sql, integer_sql, with_ctes
 from blockface.sources.tables import read_table
 
 
@@ -128,3 +129,41 @@ SELECT physicalid, sum(copies)::BIGINT AS records, count(*)::BIGINT AS distinct_
        count(DISTINCT (coalesce(l_low_hn, ''), coalesce(l_high_hn, ''), coalesce(r_low_hn, ''),
                        coalesce(r_high_hn, '')))::BIGINT AS distinct_ranges
 FROM r GROUP BY physicalid HAVING sum(copies) > 1"""
+
+
+def overlapping_segment_ranges(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of segments of one street that share a house number on the same side.
+
+    A ticket at such a number counts for both segments in the yearly report.
+    """
+    inputs.start(spark)
+    return overlapping_ranges(inputs.aliases(spark, tables))
+
+
+def _side_sql(side: str, low: str, high: str) -> str:
+    part = lambda text, i: integer_sql(f"string_split({text}, '-')[{i}]")
+    both = lambda n: f"len(string_split({low}, '-')) = {n} AND len(string_split({high}, '-')) = {n}"
+    return f"""
+  SELECT street, county, physicalid, '{side}' AS side, {1 if side == 'left' else 0} AS parity,
+         {both(2)} AS hyphenated,
+         CASE WHEN {both(2)} THEN {part(low, 1)} WHEN {both(1)} THEN 0 END AS major_low,
+         CASE WHEN {both(2)} THEN {part(high, 1)} WHEN {both(1)} THEN 0 END AS major_high,
+         {part(low, -1)} AS low, {part(high, -1)} AS high
+  FROM aliases"""
+
+
+OVERLAPPING_SEGMENT_RANGES_SQL = with_ctes(*SEGMENT_CTES) + f""",
+sides AS ({_side_sql('left', 'l_low_hn', 'l_high_hn')} UNION {_side_sql('right', 'r_low_hn', 'r_high_hn')}),
+pairs AS (
+  SELECT a.street, a.county, a.side, a.physicalid AS physicalid_a, b.physicalid AS physicalid_b, a.hyphenated, a.parity,
+         greatest(a.major_low, b.major_low) AS major_low, least(a.major_high, b.major_high) AS major_high,
+         greatest(a.low, b.low) AS low, least(a.high, b.high) AS high
+  FROM sides a JOIN sides b ON a.street = b.street AND a.county = b.county AND a.side = b.side
+   AND a.hyphenated = b.hyphenated AND a.physicalid < b.physicalid
+  WHERE a.major_low IS NOT NULL AND a.major_high IS NOT NULL AND b.major_low IS NOT NULL AND b.major_high IS NOT NULL
+    AND a.low IS NOT NULL AND a.high IS NOT NULL AND b.low IS NOT NULL AND b.high IS NOT NULL
+),
+shared AS (SELECT *, low + (low + parity) % 2 AS first, high - (high + parity) % 2 AS last FROM pairs)
+SELECT DISTINCT street, county, side, physicalid_a, physicalid_b
+FROM shared
+WHERE major_low <= major_high AND first <= last AND NOT (hyphenated AND major_high = 0 AND last = 0)"""
