@@ -21,11 +21,10 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from blockface.operators.report import segment_yearly_counts, segment_zero_rows
-from blockface.plans.incremental import SEGMENTS_SOURCE, merge_ticket_file
+from blockface.operators.report import segment_yearly_counts
+from blockface.plans.incremental import merge_ticket_file, store_segments
 from blockface.plans.raw_files import segment_yearly_counts_from_folders
 from blockface.session import tune
-from blockface.sources.contributions import write_contribution
 from blockface.sources.report_text import write_report_text
 from blockface.sources.tables import read_segments, read_tickets
 
@@ -58,7 +57,7 @@ def run(spark: SparkSession, argv: list[str]) -> None:
         segment_yearly_counts_from_folders(spark, args.tickets, args.centerline, args.output)
     else:
         segments = read_segments(spark, args.tables)
-        write_contribution(segment_zero_rows(segments), args.store, SEGMENTS_SOURCE)
+        store_segments(segments, args.store)
         tickets = read_tickets(spark, args.tables, "source_file").where(F.col("source_file") == args.file_name)
         merge_ticket_file(tickets, segments, args.store, args.file_name)
 

@@ -96,3 +96,16 @@ def street_county_year_counts(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("tickets"),
         F.count_distinct("house_number").alias("addresses"),
     )
+
+
+# The texts that decide between versions of a ticket that arrived at the same time.
+VERSION_FIELDS = ("issue_date", "violation_county", "house_number", "street_name", "source_file")
+
+
+def latest_ticket_versions(tickets: DataFrame) -> DataFrame:
+    """One row per summons number: the one that landed last, ties by its texts, null first.
+
+    All values come from that one row.
+    """
+    latest = tickets.groupBy("summons_number").agg(F.max(F.struct("loaded_at", *VERSION_FIELDS)).alias("latest"))
+    return latest.select("summons_number", *[f"latest.{c}" for c in (*VERSION_FIELDS, "loaded_at")])

@@ -1,16 +1,17 @@
 """Keeping a stored yearly report up to date as ticket files arrive.
 
 A ticket's contribution to the report depends only on its own address and the
-centerline, so the report is a sum of per-file contributions.  The stored
-report is a contribution table (see ``blockface.sources.contributions``):
+centerline, so the report is a sum of per-file contributions, stored as the
+parts of a versioned table (see ``blockface.sources.versions``):
 
-* the ``segments`` source holds a row of zeros per segment id, so every id is
+* the ``segments`` part holds a row of zeros per segment id, so every id is
   reported even when nothing matched it;
-* each ticket file's source holds the yearly counts its tickets add per id.
+* each ticket file's part holds the yearly counts its tickets add per id.
 
-Merging a new file writes its partition; merging it again replaces that
-partition with the same rows and changes nothing.  Reading sums the sources,
-which equals a full rebuild over all merged files.
+Merging a file puts its part in place of an earlier one, all at once: a file
+delivered again in corrected form replaces its first delivery, and a job that
+stops midway leaves the report as it was.  Reading sums the parts, which equals
+a full rebuild over all merged files.
 """
 
 from __future__ import annotations
@@ -19,36 +20,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockface.operators.report import REPORT_COLUMNS, segment_zero_rows, sum_counts_by_segment, yearly_contributions
-from blockface.sources.contributions import SOURCE_COLUMN, read_summed, write_contribution
+from blockface.sources.versions import commit_parts, read_folders, write_folder
 from blockface.years import COUNT_COLUMNS
 
-SEGMENTS_SOURCE = "segments"
+PART = "source"
+SEGMENTS_PART = "segments"
 
 
 def file_contributions(tickets: DataFrame, segments: DataFrame, file_column: str = "source_file") -> DataFrame:
     """Per (ticket file, segment id) yearly counts of the given tickets."""
     per_match = yearly_contributions(tickets, segments, keep=(file_column,))
-    return per_match.groupBy(F.col(file_column).alias(SOURCE_COLUMN), "physicalid").agg(
+    return per_match.groupBy(F.col(file_column).alias(PART), "physicalid").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS]
     )
 
 
+def store_segments(segments: DataFrame, store: str) -> None:
+    """Make every segment id part of the stored report."""
+    rows = segment_zero_rows(segments).distinct().withColumn(PART, F.lit(SEGMENTS_PART))
+    commit_parts(segments.sparkSession, store, {SEGMENTS_PART: write_folder(rows, store)})
+
+
 def build_report_store(tickets: DataFrame, segments: DataFrame, store: str, file_column: str = "source_file") -> None:
     """Write a stored report from ticket rows (any number of files) and the centerline."""
-    write_contribution(segment_zero_rows(segments), store, SEGMENTS_SOURCE)
-    write_contribution(file_contributions(tickets, segments, file_column), store)
+    store_segments(segments, store)
+    folder = write_folder(file_contributions(tickets, segments, file_column), store)
+    # One row per ticket file.
+    files = [r[0] for r in tickets.select(file_column).distinct().collect()]
+    commit_parts(tickets.sparkSession, store, {name: folder for name in files if name is not None})
 
 
 def merge_ticket_file(tickets: DataFrame, segments: DataFrame, store: str, file_name: str) -> None:
-    """Add (or re-add) the contribution of one ticket file to the stored report.
+    """Add the contribution of one ticket file to the stored report, or replace the one it had.
 
-    ``tickets`` are that file's rows.  Their contribution replaces any earlier
-    contribution stored for ``file_name``.
+    ``tickets`` are that file's rows.
     """
-    contribution = sum_counts_by_segment(yearly_contributions(tickets, segments))
-    write_contribution(contribution.select(*REPORT_COLUMNS), store, file_name)
+    counts = sum_counts_by_segment(yearly_contributions(tickets, segments)).select(*REPORT_COLUMNS)
+    folder = write_folder(counts.withColumn(PART, F.lit(file_name)), store)
+    commit_parts(tickets.sparkSession, store, {file_name: folder})
 
 
 def read_report_store(spark: SparkSession, store: str) -> DataFrame:
     """The stored report: every segment id with its counts, ordered by id."""
-    return read_summed(spark, store, ["physicalid"], list(COUNT_COLUMNS)).orderBy("physicalid")
+    rows = read_folders(spark, store, PART).select(*REPORT_COLUMNS)
+    return sum_counts_by_segment(rows).orderBy("physicalid")

@@ -249,10 +249,7 @@ def latest_ticket_versions(spark: SparkSession, tables: str) -> DataFrame:
     All values come from that one row.  Nulls count as less than any text.
     """
     inputs.start(spark)
-    t = inputs.tickets(spark, tables, "summons_number", "source_file", "loaded_at")
-    fields = ["issue_date", "violation_county", "house_number", "street_name", "source_file"]
-    latest = t.groupBy("summons_number").agg(F.max(F.struct("loaded_at", *fields)).alias("latest"))
-    return latest.select("summons_number", *[f"latest.{c}" for c in (*fields, "loaded_at")])
+    return ops.latest_ticket_versions(inputs.tickets(spark, tables, "summons_number", "source_file", "loaded_at"))
 
 
 LATEST_TICKET_VERSIONS_SQL = """

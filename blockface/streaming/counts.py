@@ -15,6 +15,8 @@ in the year written on them, and nothing is ever dropped as late.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,8 +38,12 @@ def batch_source(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
-def _run(writer, wait: bool) -> StreamingQuery:
-    query = writer.start()
+def run_stream(
+    stream: DataFrame, store_batch: Callable[[DataFrame, int], None], checkpoint: str, once: bool, wait: bool
+) -> StreamingQuery:
+    """Hand each micro-batch of ``stream`` to ``store_batch``; ``once`` stops after what has arrived."""
+    writer = stream.writeStream.foreachBatch(store_batch).option("checkpointLocation", checkpoint)
+    query = (writer.trigger(availableNow=True) if once else writer).start()
     if wait:
         query.awaitTermination()
         error = query.exception()
@@ -67,9 +73,7 @@ def address_count_stream(
         if (batch_id + 1) % snapshot_every == 0:
             write_snapshot(batch.sparkSession, table, list(ADDRESS_KEY), ["n"], batch_source(batch_id))
 
-    writer = tickets.writeStream.foreachBatch(store_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer
-    return _run(writer, wait)
+    return run_stream(tickets, store_batch, checkpoint, once, wait)
 
 
 def read_address_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -104,9 +108,7 @@ def segment_report_stream(
         if (batch_id + 1) % snapshot_every == 0:
             write_snapshot(batch.sparkSession, table, ["physicalid"], list(COUNT_COLUMNS), batch_source(batch_id))
 
-    writer = tickets.writeStream.foreachBatch(store_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer
-    return _run(writer, wait)
+    return run_stream(tickets, store_batch, checkpoint, once, wait)
 
 
 def read_segment_report(spark: SparkSession, table: str) -> DataFrame:

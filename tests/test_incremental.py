@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from blockface.operators.report import segment_yearly_counts
 from blockface.operators.tickets import clean_ticket_records, count_by_address_year
+from blockface.plans import incremental
 from blockface.plans.incremental import build_report_store, merge_ticket_file, read_report_store
+from blockface.plans.releases import apply_centerline_release, build_street_store
 from blockface.streaming.counts import (
     address_count_stream,
     read_address_counts,
@@ -62,6 +65,50 @@ def test_merge_equals_rebuild_and_is_idempotent(spark, scratch):
     assert [tuple(r) for r in read_report_store(spark, store).collect()] == want
 
 
+def test_interrupted_replacement_leaves_the_old_report(spark, scratch, monkeypatch):
+    t = ticket_rows(spark)
+    s = segments(spark, SEGMENTS)
+    store = os.path.join(scratch, "store")
+    file = "parking_violations_fy2018.csv"
+    build_report_store(t, s, store)
+    old = [tuple(r) for r in read_report_store(spark, store).collect()]
+    corrected = t.where((F.col("source_file") == file) & (F.col("violation_county") == "NY"))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    for step in ("write_folder", "commit_parts"):
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(incremental, step, stop)
+            merge_ticket_file(corrected, s, store, file)
+        assert [tuple(r) for r in read_report_store(spark, store).collect()] == old
+    for _ in range(2):
+        merge_ticket_file(corrected, s, store, file)
+        want = segment_yearly_counts(t.where(F.col("source_file") != file).unionByName(corrected), s)
+        found = [tuple(r) for r in read_report_store(spark, store).collect()]
+        assert found == [tuple(r) for r in want.collect()] != old
+
+
+def test_release_matches_only_changed_streets_again(spark, scratch):
+    t = ticket_rows(spark)
+    store = os.path.join(scratch, "streets")
+    build_street_store(t, segments(spark, SEGMENTS), store)
+    # Main Street's second segment goes, a new one comes, and Elm Street stays as it is.
+    release = [SEGMENTS[0], *SEGMENTS[2:], ("9", "Main Street", "MAIN ST", "1", "101", "149", "102", "148")]
+    new = segments(spark, release * 2)
+    # Tickets on Elm Street are not given: their stored counts stay.
+    seen = t.where(F.upper("street_name") != "ELM STREET")
+    found = {r.physicalid: r for r in apply_centerline_release(seen, new, store).collect()}
+    want = {r.physicalid: tuple(r) for r in segment_yearly_counts(t, new).collect()}
+    assert {k: tuple(r)[:-1] for k, r in found.items()} == want
+    assert {k: r.change for k, r in found.items()} == {"1": "same", "3": "same", "4": "same", "9": "added"}
+    assert sum(want["3"][1:]) > 0 and sum(want["9"][1:]) > 0
+    folders = set(os.listdir(os.path.join(store, "manifest")))
+    again = apply_centerline_release(seen, new, store)
+    assert {(r.physicalid, r.change) for r in again.collect()} == {(k, "same") for k in want}
+    assert set(os.listdir(os.path.join(store, "manifest"))) == folders
+
+
 def land(df, folder, i):
     df.write.parquet(os.path.join(folder, f"arrival_{i:04d}"))
 
