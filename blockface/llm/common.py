@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from blockface.session import work_dir
 from blockface.sources.tables import read_table
@@ -36,11 +36,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame, name: str = "row") -> DataFrame:
-    """``docs`` with a number for each row, written once to shared storage.
+    """``docs`` with a number that stays with each row however often they are read.
 
-    Numbers made at each scan could shift between scans, as the splits of the files
-    depend on the executors present.
+    Whole doc_ids that occur once are such numbers already.  Otherwise the rows are numbered
+    and written once to shared storage: numbers made at each scan could shift between scans,
+    as the splits of the files depend on the executors present.
     """
+    if isinstance(docs.schema["doc_id"].dataType, LongType):
+        ids = docs.groupBy("doc_id").agg(F.count("*").alias("rows"))
+        if ids.where("doc_id is null or rows > 1").isEmpty():
+            return docs.withColumn(name, F.col("doc_id"))
     return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered")
 
 
