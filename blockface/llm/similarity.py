@@ -128,10 +128,10 @@ class Threshold:
         marks = mix((sums[ends[1:]] - sums[ends[:-1]]) ^ names) | np.uint64(1)
         return marks - (ends[1:] == ends[:-1])
 
-    def outlines(self, s: np.ndarray) -> bytes:
-        """The outlines of a large set for both of its labels."""
+    def outlines(self, s: np.ndarray) -> tuple[bytes, bytes]:
+        """The outlines of a set for both of its labels, empty for a small set."""
         label = self.size_class(len(s))
-        return self.outline(s, label) + self.outline(s, label + 1) if len(s) > self.small else b""
+        return (self.outline(s, label), self.outline(s, label + 1)) if len(s) > self.small else (b"", b"")
 
     def outline(self, s: np.ndarray, label: int) -> bytes:
         """One byte for each of ``FINE`` times as many blocks: linked sets differ in few of them."""
@@ -204,32 +204,19 @@ def _linked(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFram
 
 
 def _pairs_across(threshold: Threshold):
-    """Pairs of different components within each list, if their blocks agree often enough.
-
-    A pair that meets in several lists of a label comes from the one with the smallest mark.
-    """
+    """Pairs of different components within each list, if their outlines differ in few enough parts."""
     a, b = threshold.a, threshold.b
 
     def compare(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        mark, size, node, component, side, sparse = (
-            rows[c].to_numpy() for c in ("mark", "size", "node", "component", "side", "sparse")
-        )
-        table = np.stack(rows["sketch"].to_numpy())
-        fine = np.stack([np.frombuffer(o, np.uint8) for o in rows["outline"]])
+        size, node, component, side = (rows[c].to_numpy() for c in ("size", "node", "component", "side"))
+        outline = np.stack([np.frombuffer(o, np.uint8) for o in rows["outline"]])
         for i in range(len(rows) - 1):
             other = np.arange(i + 1, len(rows))
             other = other[(component[other] != component[i]) & ((side[other] != side[i]) | (side[i] < 0))]
             n, m = np.minimum(size[other], size[i]), np.maximum(size[other], size[i])
             other = other[n * b >= m * a]
-            if len(other) and table.shape[1]:
-                same = table[other] == table[i]
-                most = (b - a) * (size[other] + size[i]) // (b + a)
-                enough = table.shape[1] - same.sum(1) <= most
-                listed = same & ((table[i] % 2 != 0) | (sparse[other] & sparse[i])[:, None])
-                least = np.where(listed, table[other], np.iinfo(np.int64).max).min(1)
-                enough &= least == mark[i]
-                other, most = other[enough], most[enough]
-                other = other[(fine[other] != fine[i]).sum(1) <= most]
+            most = (b - a) * (size[other] + size[i]) // (b + a)
+            other = other[(outline[other] != outline[i]).sum(1) <= most]
             if len(other):
                 yield pd.DataFrame({"a": node[i], "b": node[other]})
 
@@ -295,8 +282,11 @@ def linked_nodes(docs: DataFrame, sets: DataFrame, width: int, threshold: Thresh
         lists.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed"
     )
     mixed = placed.groupBy("mark").agg(
-        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("members")
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("members"),
+        *[F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"digest{i}") for i in range(2)],
     ).where("x <> y")
+    # Sets that share one block mostly share many; of lists with the same members, one is searched.
+    mixed = stored(mixed.groupBy("members", "digest0", "digest1").agg(F.min("mark").alias("mark")), "mixed")
     # A long list becomes blocks of two parts each, which together hold all its pairs.
     parts = F.ceil(F.col("members") / LIST_MEMBERS).cast("int")
     own = F.pmod(F.xxhash64("node"), parts).cast("int")
@@ -311,31 +301,20 @@ def linked_nodes(docs: DataFrame, sets: DataFrame, width: int, threshold: Thresh
 
     def outline_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["node"]].assign(
-                outline=[threshold.outlines(np.frombuffer(s, np.uint64)) for s in batch["elements"]]
-            )
+            found_sets = [np.frombuffer(s, np.uint64) for s in batch["elements"]]
+            first, second = zip(*map(threshold.outlines, found_sets))
+            yield batch[["node"]].assign(size=list(map(len, found_sets)), first=first, second=second)
 
-    outlines = keep_keys(elements, unsettled, "node").mapInPandas(outline_of, "node long, outline binary")
-    sketches = keep_keys(sets, unsettled, "node").select("node", "size", "sparse", "blocks", "first_blocks").join(
-        outlines, "node"
-    )
-    sketch = (
-        F.when(F.col("label") == 0, F.slice("blocks", 1, F.col("first_blocks")))
-        .when(F.col("label") == 1, F.slice("blocks", F.col("first_blocks") + 1, F.size("blocks")))
-        .otherwise(F.array().cast("array<long>"))
-    )
-    cut = F.col("first_blocks") * FINE
-    outline = (
-        F.when(F.col("label") == 0, F.substr("outline", F.lit(1), cut))
-        .when(F.col("label") == 1, F.substr("outline", cut + 1))
-        .otherwise(F.lit(b""))
+    outlines = keep_keys(elements, unsettled, "node").mapInPandas(
+        outline_of, "node long, size long, first binary, second binary"
     )
-    fields = ["mark", "node", "component", "size", "sparse"]
+    outline = F.when(F.col("label") == 0, F.col("first")).when(F.col("label") == 1, F.col("second")).otherwise(F.lit(b""))
+    fields = ["mark", "node", "component", "size"]
     pairs = (
         placed.join(mixed.select("mark", "members"), "mark")
-        .join(sketches, "node")
-        .select(*fields, sketch.alias("sketch"), outline.alias("outline"), F.explode(blocks).alias("in"))
-        .select(*fields, "sketch", "outline", "in.block", "in.side")
+        .join(outlines, "node")
+        .select(*fields, outline.alias("outline"), F.explode(blocks).alias("in"))
+        .select(*fields, "outline", "in.block", "in.side")
         .repartition("mark", "block")
         .sortWithinPartitions("mark", "block")
         .mapInPandas(_pairs_across(threshold), "a long, b long")
