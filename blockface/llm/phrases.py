@@ -42,7 +42,7 @@ LONGEST = 4
 COVERED = 80
 MOST = 2000
 SCALE = 2_000_000
-SHARDS = 3
+SHARDS = 2
 # Bits of the filter of phrases that have reached the threshold.  A filter that is too small
 # for a corpus lets more phrases be counted, at the cost of time and never of rows.
 FILTER_BITS = 1 << 26
@@ -95,45 +95,68 @@ def _passes(filter_: np.ndarray | None, marks: np.ndarray) -> np.ndarray:
     return (filter_[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def _distinct(places: np.ndarray, words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each different phrase of ``size`` words that starts at ``places``, and how often it does."""
+def _distinct(places: np.ndarray, words: np.ndarray, size: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The words of each different phrase of ``size`` words that starts at ``places``, and how often it does.
+
+    Up to three words share one number; of longer phrases, the number of the first three comes first.
+    """
+    low = (1 << _WORD_BITS) - 1
+    if size > 3:
+        heads, key = np.unique(_joined(places, words, 3), return_inverse=True)
+        tails = [words[places + k] for k in range(3, size)]
+        order = np.lexsort([*tails[::-1], key])
+        rows = np.stack([key, *tails])[:, order]
+        first = np.flatnonzero(np.append(True, (rows[:, 1:] != rows[:, :-1]).any(0)))
+        counts = np.diff(np.append(first, len(places)))
+        key, rest = heads[rows[0, first]], list(rows[1:, first])
+    else:
+        key, counts = np.unique(_joined(places, words, size), return_counts=True)
+        rest = []
+    return [key >> _WORD_BITS * k & low for k in reversed(range(min(size, 3)))] + rest, counts
+
+
+def _joined(places: np.ndarray, words: np.ndarray, size: int) -> np.ndarray:
     key = words[places]
     for k in range(1, size):
-        if k % 2 == 1 and k > 1:
-            key = np.unique(key, return_inverse=True)[1]
         key = key << _WORD_BITS | words[places + k]
-    _, first, counts = np.unique(key, return_index=True, return_counts=True)
-    return places[first], counts
+    return key
 
 
 def tally(
     words: np.ndarray, starts: int, hashes: np.ndarray, seed: int, longest: int,
     now: np.ndarray | None, before: np.ndarray | None, first_scan: bool,
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Size, places, marks and counts of the phrases to count among the first ``starts`` places.
+) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
+    """Words, marks and counts of the phrases to count among the first ``starts`` places.
 
     These are the phrases that the filter ``now`` makes active and ``before`` did not,
     and on the first scan of a shard also all single words.
     """
-    own = hashes[words]
-    marks = mix(own ^ np.uint64(seed))
+
+    def found(places: np.ndarray, size: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        parts, counts = _distinct(places, words, size)
+        marks = mix(hashes[parts[0]] ^ np.uint64(seed))
+        for part in parts[1:]:
+            marks = mix(marks ^ hashes[part])
+        return parts, marks, counts
+
     if first_scan:
-        places, counts = _distinct(np.flatnonzero(words[:starts]), words, 1)
-        yield 1, places, marks[places], counts
+        yield found(np.flatnonzero(words[:starts]), 1)
     if now is None:
         return
+    own = hashes[words]
+    marks = mix(own ^ np.uint64(seed))
     reached = (words > 0) & _passes(now, marks)
     had = reached & _passes(before, marks)
     for size in range(2, longest + 1):
         active, was = reached[:-1] & reached[1:], had[:-1] & had[1:]
-        marks = mix(marks[:-1] ^ own[size - 1 :])
         places = np.flatnonzero(active[:starts] & ~was[:starts])
         if len(places):
-            places, counts = _distinct(places, words, size)
-            yield size, places, marks[places], counts
-        at = np.flatnonzero(active)
-        reached, had = np.zeros(len(active), bool), np.zeros(len(active), bool)
-        reached[at], had[at] = _passes(now, marks[at]), was[at] & _passes(before, marks[at])
+            yield found(places, size)
+        if size < longest:
+            marks = mix(marks[:-1] ^ own[size - 1 :])
+            at = np.flatnonzero(active)
+            reached, had = np.zeros(len(active), bool), np.zeros(len(active), bool)
+            reached[at], had[at] = _passes(now, marks[at]), was[at] & _passes(before, marks[at])
 
 
 def _opened(filter_: bytes | None) -> np.ndarray | None:
@@ -157,12 +180,12 @@ def scan(shard: DataFrame, longest: int, now: bytes | None, before: bytes | None
                 yield batch_of(lang, [""], 0, [0], [int((numbers > 0).sum())])
             for at in range(0, len(numbers), PLACES):
                 words = numbers[at : at + PLACES + longest - 1]
-                for size, places, marks, counts in tally(
+                for of_phrase, marks, counts in tally(
                     words, PLACES, hashes, _hash(lang.encode()), longest, active, was_active, first_scan
                 ):
-                    parts = [text.take(pa.array(words[places + k])) for k in range(size)]
-                    phrases = pc.binary_join_element_wise(*parts, b" ") if size > 1 else parts[0]
-                    yield batch_of(lang, phrases.cast(pa.string()), size, marks.view(np.int64), counts)
+                    parts = [text.take(pa.array(n)) for n in of_phrase]
+                    phrases = pc.binary_join_element_wise(*parts, b" ") if len(parts) > 1 else parts[0]
+                    yield batch_of(lang, phrases.cast(pa.string()), len(parts), marks.view(np.int64), counts)
             if len(vocabulary) > 1 << _WORD_BITS - 1:
                 vocabulary = Vocabulary()
 
@@ -231,18 +254,19 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
             step += 1
             continue
         quiet = 0
+        # A phrase first seen this many scans ago has met every shard.
+        done = F.col("since") <= step - SHARDS + 1
         found = scan(corpus.where(F.col("shard") == step % SHARDS), longest, now, before, step < SHARDS)
         counts = stored(
             counting.unionByName(found.withColumn("since", F.lit(step)))
             .groupBy("lang", "phrase")
-            .agg(F.max("size").alias("size"), F.max("mark").alias("mark"), F.sum("n").alias("n"), F.min("since").alias("since")),
+            .agg(F.max("size").alias("size"), F.max("mark").alias("mark"), F.sum("n").alias("n"), F.min("since").alias("since"))
+            .where(~done | (F.col("n") >= least)),
             "phrase-counts",
         )
         reached = counts.where((F.col("n") >= least) & F.col("size").between(1, longest - 1))
         filters.append(_with_marks(now, reached))
-        # A phrase first seen this many scans ago has met every shard.
-        done = F.col("since") <= step - SHARDS + 1
-        finished.append(counts.where(done & (F.col("n") >= least)))
+        finished.append(counts.where(done))
         counting = counts.where(~done)
         step += 1
         # Filters older than one cycle are never asked again.
