@@ -17,6 +17,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -44,6 +45,7 @@ def encoder(path: str):
     stand for themselves, the others for code points from 256 on.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(path, encoding="utf-8") as file:
         described = json.load(file)
@@ -57,7 +59,15 @@ def encoder(path: str):
         if token not in special
     }
     made = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    whole = lambda text: made.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+    same = cache(lambda: Tokenizer.from_file(path))
+
+    def whole(text: str) -> bytes:
+        try:
+            return made.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        except ValueError:
+            # A run of some 100,000 white spaces is too long for this encoder's pattern; the other takes any.
+            return np.array(same().encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     # No merge crosses a single space, so words repeat with the same ids; a word that
     # touches other white space (None) has its text encoded in one go.
     after_space = WordCache(lambda word: whole(" " + word) if word and word == word.strip() else None)
