@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockface.llm.common import documents, stored, with_fields
@@ -147,9 +147,8 @@ def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     numbered = stored(placed.mapInPandas(number, with_fields(placed.schema, "part int, place long")), "slots")
     counts = numbered.groupBy("part", "shard").agg(F.count("*").alias("n"))
     # One row per task and shard.
-    starts = counts.alias("a").join(
-        counts.alias("b"), (F.col("a.shard") == F.col("b.shard")) & (F.col("b.part") < F.col("a.part")), "left"
-    ).groupBy("a.part", "a.shard").agg(F.coalesce(F.sum("b.n"), F.lit(0)).alias("first"))
+    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("part", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
     return numbered.join(F.broadcast(starts), ["part", "shard"]).select(
         "doc_id", "size", "text_crc32", "shard", (F.col("first") + F.col("place")).alias("slot")
     )
