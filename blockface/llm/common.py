@@ -88,6 +88,14 @@ def labelled_sample(
     ).select("doc_id", "text", "y")
 
 
+def in_one_task(sample: DataFrame) -> DataFrame:
+    """The rows of a bounded ``sample`` (text, y) in one task, always in the same order.
+
+    Only the sample itself is moved; finding it stays the work of many tasks.
+    """
+    return sample.select("text", "y").repartition(1).sortWithinPartitions(F.xxhash64("text"), "text", "y")
+
+
 class WordCache(dict):
     """Value of each raw word, computed when the word is first met."""
 

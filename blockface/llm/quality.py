@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockface.llm.common import WordCache, documents, labelled_sample, with_fields
+from blockface.llm.common import WordCache, documents, in_one_task, labelled_sample, with_fields
 from blockface.sources.tables import read_table
 
 BITS = 18
@@ -118,7 +118,7 @@ def train(sample: DataFrame) -> np.ndarray:
             y += list(batch["y"])
         yield pd.DataFrame({"model": [follow_leader(rows, np.array(y, dtype=float)).tobytes()]})
 
-    got = sample.select("text", "y").coalesce(1).mapInPandas(learn, "model binary").collect()
+    got = in_one_task(sample).mapInPandas(learn, "model binary").collect()
     return np.frombuffer(bytes(got[0][0]), dtype=np.float32) if got else np.zeros(1 << BITS, np.float32)
 
 

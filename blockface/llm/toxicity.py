@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockface.llm.common import WordCache, documents, labelled_sample, with_fields
+from blockface.llm.common import WordCache, documents, in_one_task, labelled_sample, with_fields
 from blockface.sources.tables import read_table
 
 INSULTS = (
@@ -216,7 +216,7 @@ def train(sample: DataFrame) -> Grammar:
         g = fit(list(rows["text"]), rows["y"].to_numpy(dtype=float))
         yield pd.DataFrame({"model": [json.dumps([g.lexicon, list(g.uses)])]})
 
-    got = sample.select("text", "y").coalesce(1).mapInPandas(learn, "model string").collect()
+    got = in_one_task(sample).mapInPandas(learn, "model string").collect()
     return Grammar(*json.loads(got[0][0])) if got else Grammar()
 
 

@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blockface.llm import decontamination, fingerprints, licences, packing, quality, repeats
+from blockface.llm import common, decontamination, fingerprints, licences, packing, quality, repeats
 from blockface.llm import sharding, similarity, toxicity, warc
 
 DOCS = "doc_id long, text string, source string, n_chars long"
@@ -311,3 +311,20 @@ def test_an_empty_table_gives_no_rows(spark, scratch):
     assert repeats.without_repeats(docs).count() == 0
     assert similarity.without_near_copies(docs).count() == 0
     assert toxicity.score(docs, toxicity.Grammar()).count() == 0
+
+
+def test_very_long_runs_have_the_vocabulary_files_ids():
+    from tokenizers import Tokenizer
+
+    encode, own = packing.encoder(packing.vocabulary_path()), Tokenizer.from_file(packing.vocabulary_path())
+    for text in ("a" + " " * 5_000_000 + "b", "\n" * 5_000_000, "ab" * 2_500_000, "x y" + " \n\t" * 400_000 + " z"):
+        assert encode(text).tolist() == own.encode(text, add_special_tokens=False).ids
+
+
+def test_only_the_sample_reaches_the_training_task(spark):
+    docs = spark.range(1000, numPartitions=8).selectExpr("id as doc_id", "cast(id as string) as text")
+    labels = spark.range(1000).selectExpr("id as doc_id", "cast(id % 2 as int) as toxic")
+    sample = common.in_one_task(common.labelled_sample(docs, labels, "toxic", F.lit(True), 50))
+    assert "Coalesce 1" not in sample._jdf.queryExecution().executedPlan().toString()
+    first = [tuple(r) for r in sample.collect()]
+    assert len(first) == 50 and first == [tuple(r) for r in sample.collect()]
