@@ -1,11 +1,13 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Lexicon transducers rewrite words into tags: harmful words carry a weight, and
-threat verbs, targets (``you``), negations and words of reported speech carry a
-role.  The clause transducer reads the tags of one clause and decides how each
-harmful word is used: plainly, aimed at somebody, denied (``you are no idiot``)
-or only reported (``he said idiot``).  A document's score is a logistic function
-of the weights gathered in each of these uses.
+The lexicon rewrites each word into a tag: insults carry a weight, and threat verbs,
+targets (``you``), negations and words of reported speech have tags of their own.  Four
+transducers then read the tags of a clause and rewrite them: a target soon after a threat
+is harm aimed at somebody, and so is an insult after a target; harm after a word of
+reported speech is only reported (``he said idiot``), and harm soon after a negation is
+denied (``you are no idiot``).  They are composed into one transducer, which reads each
+clause once.  A document's score is a logistic function of the weights gathered in each
+use of harmful words.
 
 The built-in word lists hold common English, German, French and Spanish words.
 More words and word stems are learned from labelled documents, and so are the
@@ -20,7 +22,7 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -43,20 +45,67 @@ NEGATIONS = "not no never isn't aren't wasn't nicht kein keine pas jamais nunca"
 REPORTS = "said says called quoted wrote alleged sagte schrieb écrit dijo escribió".split()
 
 SEED_WEIGHT = 4.0
-# A negation reaches this many words ahead.
-NEGATION_REACH = 4
+# A threat and a negation reach this many words ahead.
+THREAT_REACH, NEGATION_REACH = 3, 4
 STEM_LENGTHS = range(4, 9)
 
+# How a harmful word is used; the first is also the tag of an insult as the lexicon writes it.
 USES = ("plain", "aimed", "denied", "reported")
-# The clause transducer: (use before, role read) -> use after.
-ARCS = {
-    ("plain", "target"): "aimed",
-    ("plain", "negation"): "denied",
-    ("plain", "report"): "reported",
-    ("aimed", "negation"): "denied",
-    ("aimed", "report"): "reported",
-    ("reported", "negation"): "denied",
-}
+TAGS = (*USES, "threat", "target", "negation", "report", "other")
+
+
+class Transducer:
+    """A finite-state transducer over tags: ``arcs[state][tag]`` is the next state and the tag written.
+
+    State 0 is the start.
+    """
+
+    def __init__(self, arcs: list[dict[str, tuple[int, str]]]):
+        self.arcs = arcs
+
+    @classmethod
+    def after(cls, triggers: set[str], rewrites: dict[str, str], reach: int | None = None) -> Transducer:
+        """Rewrites tags that follow a trigger, up to ``reach`` words later (None: up to the end)."""
+        # The state says how many more words are in reach.
+        last = reach or 1
+        return cls([
+            {
+                tag: (
+                    last if tag in triggers else max(0, left - 1) if reach else left,
+                    rewrites.get(tag, tag) if left else tag,
+                )
+                for tag in TAGS
+            }
+            for left in range(last + 1)
+        ])
+
+    def then(self, other: Transducer) -> Transducer:
+        """The composition: ``other`` reads what this one writes."""
+        numbers, arcs = {(0, 0): 0}, []
+        for own, others in (pairs := [(0, 0)]):
+            row = {}
+            for tag, (next_, between) in self.arcs[own].items():
+                follower, written = other.arcs[others][between]
+                if (next_, follower) not in numbers:
+                    numbers[next_, follower] = len(numbers)
+                    pairs.append((next_, follower))
+                row[tag] = numbers[next_, follower], written
+            arcs.append(row)
+        return Transducer(arcs)
+
+    def __call__(self, tags: Iterable[str]) -> Iterator[str]:
+        state = 0
+        for tag in tags:
+            state, written = self.arcs[state][tag]
+            yield written
+
+
+THREATENED = Transducer.after({"threat"}, {"target": "aimed"}, THREAT_REACH)
+TARGETED = Transducer.after({"target", "aimed"}, {"plain": "aimed"})
+REPORTED = Transducer.after({"report"}, {"plain": "reported", "aimed": "reported"})
+DENIED = Transducer.after({"negation"}, dict.fromkeys(("plain", "aimed", "reported"), "denied"), NEGATION_REACH)
+CLAUSE = THREATENED.then(TARGETED).then(REPORTED).then(DENIED)
+
 # Before any label is seen: intercept, the four uses, the strongest word.
 PRIOR = np.array([-4.0, 1.5, 2.0, 0.3, 0.7, 0.8])
 
@@ -77,45 +126,30 @@ def _forms(word: str) -> list[str]:
 
 
 class Grammar:
-    """Lexicon and clause transducers, with the weights of the uses."""
+    """The lexicon, and the weights of the uses that the clause transducer finds."""
 
     def __init__(self, lexicon: dict[str, float] | None = None, uses: list[float] | None = None):
         self.lexicon = {w: SEED_WEIGHT for w in INSULTS} | (lexicon or {})
         self.uses = np.array(PRIOR if uses is None else uses, dtype=float)
-        self._roles = (
-            {w: "threat" for w in THREATS}
-            | {w: "target" for w in TARGETS}
-            | {w: "negation" for w in NEGATIONS}
-            | {w: "report" for w in REPORTS}
-        )
+        roles = {"threat": THREATS, "target": TARGETS, "negation": NEGATIONS, "report": REPORTS}
+        self._roles = {w: role for role, words in roles.items() for w in words}
+        self._tags = WordCache(lambda w: self.tag(_plain(w)))
         # Words that can start harm; texts without any need no further reading.
-        self._harm = WordCache(lambda w: self.weight(_plain(w)) or float(_plain(w) in THREATS))
+        self._harm = WordCache(lambda w: self._tags[w][0] in ("plain", "threat"))
+
+    def tag(self, word: str) -> tuple[str, float]:
+        """The tag of a word and its weight as an insult; a target's weight counts once it is threatened."""
+        weight = self.weight(word)
+        return ("plain", weight) if weight else (self._roles.get(word, "other"), SEED_WEIGHT)
 
     def weight(self, word: str) -> float:
         return next((self.lexicon[f] for f in _forms(word) if f in self.lexicon), 0.0)
 
     def clause(self, words: list[str]) -> list[tuple[str, float]]:
         """Harmful words of one clause as (use, weight)."""
-        use, before, reach, menace, found = "plain", "plain", 0, 0, []
-        for word in map(_plain, words):
-            if use == "denied":
-                reach -= 1
-                if reach < 0:
-                    use = before
-            menace = max(0, menace - 1)
-            weight, role = self.weight(word), self._roles.get(word)
-            if weight:
-                found.append((use, weight))
-            elif role == "threat":
-                menace = 4
-            elif role == "target" and menace:
-                found.append(("denied" if use == "denied" else "aimed", SEED_WEIGHT))
-            if role:
-                after = ARCS.get((use, role), use)
-                if after == "denied" and use != "denied":
-                    before, reach = use, NEGATION_REACH
-                use = after
-        return found
+        tags = [self._tags[w] for w in words]
+        written = CLAUSE(tag for tag, _ in tags)
+        return [(use, weight) for use, (_, weight) in zip(written, tags) if use in USES]
 
     def evidence(self, text: str | None) -> tuple[list[float], str | None]:
         """Logistic features of a text, and its worst clause."""
