@@ -5,8 +5,9 @@ halves are split again until a leaf holds the target bytes.  All nodes of a leve
 are split together: each median is found by counting bytes in ever finer bins, so
 the driver sees a fixed number of bins per node and never the documents.
 
-Equal texts are one point of the tree and share a shard, unless they alone weigh
-more than ``GROUP_SHARE`` of a leaf; then they are several points.
+Equal texts share a shard.  The few groups that weigh a noticeable part of one are
+placed first, the heaviest first, and the tree then fills up what room each shard has
+left.  Only a group that no shard has room for is dealt over several.
 
 Defined results: a null text is empty and weighs one byte; repeated rows are
 placed once each; null metadata sorts first; an empty table gives no rows.
@@ -25,8 +26,11 @@ from pyspark.sql import functions as F
 from blockface.llm.common import documents, stored, with_fields
 
 SHARDS = 8
-# Equal texts that together stay below this share of a leaf are never parted.
-GROUP_SHARE = 0.1
+# Groups of equal texts above this share of a shard are placed before the tree is built,
+# so there are at most SHARDS / PLACED_SHARE of them.
+PLACED_SHARE = 0.01
+# Steps by which the rows of a group that fits nowhere are dealt.
+DEAL = 1 << 20
 BINS = 1024
 # A median is accepted once it parts a node's bytes this evenly.
 TOLERANCE = 0.0005
@@ -40,8 +44,39 @@ def _pick(values: list[int], of: str = "node") -> Column:
     return F.element_at(F.array(*[F.lit(int(v)) for v in values]), F.col(of) + 1)
 
 
-def split_points(points: DataFrame, dimensions: list[str], leaves: int) -> DataFrame:
-    """``points`` (key, weight, numeric dimensions) with the leaf of each, ``leaves`` a power of two."""
+def place_groups(groups: list[tuple[int, int]], room: float, shards: int) -> tuple[list[tuple], list[float]]:
+    """Where groups (group, bytes) go among shards with ``room`` bytes each, and the room left.
+
+    Each placement is (group, from, to, leaf): rows whose step of ``DEAL`` lies from ``from``
+    to before ``to``.  A group goes whole to the fullest shard with room for it, or else
+    fills the emptiest ones.
+    """
+    left, placed = [float(room)] * shards, []
+    for group, size in sorted(groups, key=lambda g: (-g[1], g[0])):
+        fitting = [k for k in range(shards) if left[k] >= size]
+        if fitting:
+            parts = [(min(fitting, key=lambda k: (left[k], k)), float(size))]
+        else:
+            parts, rest = [], float(size)
+            for k in sorted(range(shards), key=lambda k: (-left[k], k)):
+                parts.append((k, min(rest, left[k])))
+                rest -= parts[-1][1]
+                if rest <= 0:
+                    break
+        at = 0.0
+        for i, (k, part) in enumerate(parts):
+            start, at = at, at + part / size
+            placed.append((group, int(start * DEAL), DEAL if i == len(parts) - 1 else int(at * DEAL), k))
+            left[k] -= part
+    return placed, left
+
+
+def split_points(points: DataFrame, dimensions: list[str], room: list[float]) -> DataFrame:
+    """``points`` (key, weight, numeric dimensions) with the leaf of each.
+
+    ``room`` states in which proportion the leaves, a power of two, share the weight.
+    """
+    leaves = len(room)
     bounds = points.agg(
         *[F.min(d).alias(f"lo_{d}") for d in dimensions], *[F.max(d).alias(f"hi_{d}") for d in dimensions]
     ).first()
@@ -69,6 +104,10 @@ def split_points(points: DataFrame, dimensions: list[str], leaves: int) -> DataF
             for k in range(nodes)
         ]
         axis = F.element_at(F.array(*map(F.col, dimensions)), _pick(widest) + 1)
+        # The part of a node's weight that its first half takes; a half where all leaves are alike.
+        each = leaves // nodes
+        own = [sum(room[k * each : (k + 1) * each]) for k in range(nodes)]
+        first = [sum(room[k * each : k * each + each // 2]) / own[k] if own[k] > 0 else 0.5 for k in range(nodes)]
         lo, hi = [0] * nodes, [_SPAN] * nodes
         below = [0] * nodes
         open_ = {k for k in stats}
@@ -86,7 +125,7 @@ def split_points(points: DataFrame, dimensions: list[str], leaves: int) -> DataF
                 for r in found:
                     if r["node"] == k:
                         weights[r["bin"]] = r["w"]
-                upto, half = below[k] + np.cumsum(weights), stats[k]["total"] / 2
+                upto, half = below[k] + np.cumsum(weights), stats[k]["total"] * first[k]
                 cut = int(np.argmin(np.abs(upto - half)))
                 if abs(upto[cut] - half) <= TOLERANCE * stats[k]["total"] or width[k] == 1:
                     lo[k] = lo[k] + (cut + 1) * width[k]
@@ -104,6 +143,7 @@ def split_points(points: DataFrame, dimensions: list[str], leaves: int) -> DataF
 
 def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """doc_id, size, text_crc32, shard and slot (gapless from 0 in each shard) of all ``docs``."""
+    spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
     rows = stored(
         docs.select(
@@ -118,24 +158,28 @@ def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         ),
         "sizes",
     )
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    most = max(1, int(GROUP_SHARE * total / shards))
-    heavy = rows.groupBy("group").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > most)
-    # A heavy group is dealt over points of at most about half that weight.
-    keyed = rows.join(
-        heavy.select("group", F.ceil(F.col("bytes") * 2 / most).alias("pieces")), "group", "left"
-    ).withColumn(
-        "key",
-        F.xxhash64("group", F.when(F.col("pieces").isNotNull(), F.pmod(F.xxhash64("row"), F.col("pieces")))),
-    )
-    points = keyed.groupBy("key").agg(
+    room = (rows.agg(F.sum("size")).first()[0] or 0) / shards
+    heavy = rows.groupBy("group").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > PLACED_SHARE * room)
+    places, _ = place_groups([tuple(r) for r in heavy.collect()], room, shards)
+    dealt = spark.createDataFrame(places, "of long, first long, end long, leaf int")
+    step = F.pmod(F.xxhash64("row"), F.lit(DEAL))
+    here = (F.col("group") == F.col("of")) & (step >= F.col("first")) & (step < F.col("end"))
+    keyed = rows.join(F.broadcast(dealt), here, "left")
+    taken = {r["leaf"]: r["bytes"] for r in keyed.groupBy("leaf").agg(F.sum("size").alias("bytes")).collect()}
+    points = keyed.where(F.col("leaf").isNull()).groupBy(F.col("group").alias("key")).agg(
         F.sum("size").alias("weight"),
         F.min("chars").alias("chars"),
         F.min("origin").alias("origin"),
         F.min("number").alias("number"),
     )
-    leaves = split_points(points, ["number", "origin", "chars"], shards)
-    placed = keyed.join(leaves, "key").select("doc_id", "size", "text_crc32", F.col("leaf").cast("int").alias("shard"))
+    leaves = split_points(
+        points, ["number", "origin", "chars"], [max(0.0, room - taken.get(k, 0)) for k in range(shards)]
+    ).select(F.col("key").alias("group"), F.col("leaf").alias("split"))
+    fields = ["doc_id", "size", "text_crc32"]
+    # Rows of groups already placed need no join.
+    placed = keyed.where(F.col("leaf").isNotNull()).select(*fields, F.col("leaf").alias("shard")).unionAll(
+        keyed.where(F.col("leaf").isNull()).join(leaves, "group").select(*fields, F.col("split").cast("int").alias("shard"))
+    )
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(shards, dtype=np.int64)
