@@ -14,14 +14,16 @@ revisits; a capture without request or metadata record has null there.
 
 from __future__ import annotations
 
-import zlib
+import gzip
+import io
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockface.llm.common import prepare
+from blockface.llm.common import numbered, prepare
 from blockface.session import work_dir
 from blockface.sources.tables import read_table
 
@@ -65,10 +67,9 @@ def write_captures(pages: DataFrame, path: str) -> None:
     Of the pages with equal payloads, the first by page_id is stored in full.
     """
     payload = F.coalesce("html", F.lit(""))
-    # The row number fixes one response among repeated page ids; the file scan repeats it exactly.
-    keyed = pages.select("page_id", "url", payload.alias("body")).withColumns(
-        {"row": F.monotonically_increasing_id(), "digest": base32_sha1(F.col("body").cast("binary"))}
-    )
+    # The row number fixes one response among repeated page ids.
+    rows = numbered(pages.select(F.col("page_id").alias("doc_id"), "url", payload.alias("body")))
+    keyed = rows.withColumnRenamed("doc_id", "page_id").withColumn("digest", base32_sha1(F.col("body").cast("binary")))
     place = F.struct(F.col("page_id").isNull().alias("last"), "page_id", "row")
     first = keyed.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     rows = keyed.join(first.drop("n"), "digest", "left")
@@ -135,20 +136,19 @@ def _headers(raw: bytes) -> dict[str, str]:
 
 
 def parse(archive: bytes) -> Iterator[tuple]:
-    """The records of one archive, plain or gzipped (also member by member), in order."""
+    """The records of one archive, plain or gzipped (also member by member), in order.
+
+    An archive is unpacked record by record, so it takes no more memory than its file and one record.
+    """
+    source = io.BytesIO(archive)
     if archive[:2] == b"\x1f\x8b":
-        parts, rest = [], archive
-        while rest[:2] == b"\x1f\x8b":
-            member = zlib.decompressobj(31)
-            parts.append(member.decompress(rest))
-            rest = member.unused_data
-        archive = b"".join(parts)
-    at = archive.find(b"WARC/")
-    while at >= 0:
-        end = archive.index(b"\r\n\r\n", at)
-        head = _headers(archive[at:end])
+        source = gzip.GzipFile(fileobj=source)
+    for line in iter(source.readline, b""):
+        if not line.startswith(b"WARC/"):
+            continue
+        head = _headers(b"".join(takewhile(bytes.strip, iter(source.readline, b""))))
         size = int(head.get("content-length", 0))
-        block = archive[end + 4 : end + 4 + size]
+        block = source.read(size)
         fields, payload = {}, block
         if "application/http" in head.get("content-type", ""):
             raw, _, payload = block.partition(b"\r\n\r\n")
@@ -168,7 +168,6 @@ def parse(archive: bytes) -> Iterator[tuple]:
             fields,
             payload,
         )
-        at = archive.find(b"WARC/", end + 4 + size)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -208,6 +207,8 @@ def transactions(records: DataFrame) -> DataFrame:
 def archived_pages(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Write all pages as web archives, read these back, and describe each capture.
 
+    ``capture`` nests the records of the transaction: response, request and metadata.
+
     The archives go to the new folder ``path``, by default one in the shared checkpoint storage.
     """
     pages = read_table(prepare(spark), base_dir, "pages")
@@ -231,4 +232,7 @@ def archived_pages(spark: SparkSession, base_dir: str, path: str | None = None)
         F.col("response.record_type").alias("record_type"),
         F.col("metadata.fields")["revisited-page-id"].cast(kind).alias("refers_to"),
         "target_uri",
+        F.struct(
+            "capture_id", F.col("response").dropFields("payload").alias("response"), "request", "metadata"
+        ).alias("capture"),
     )
