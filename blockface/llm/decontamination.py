@@ -8,8 +8,10 @@ counts once the item's question and its answer both overlap with the passage.
 
 An item longer than a passage is indexed as overlapping parts of a passage's length;
 question and answer are always those of the whole item.  Impacts are divided by the
-part's own score, so one threshold fits items of any length.  Large item tables are indexed in parts of bounded size, each searched by
-all documents.
+part's own score, so one threshold fits items of any length.  Large item tables are
+indexed in parts of bounded size, each searched by all documents; what the impacts rest
+on (how many parts of items hold a pair, and their mean length) is counted over all
+items, so a document matches the same items however many there are in one index.
 
 Defined results: null or empty texts, and items of fewer than two words, match nothing; repeated documents
 each give their matches; items repeated under one id match once.
@@ -19,14 +21,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockface.llm.common import WordCache, documents
+from blockface.llm.common import WordCache, documents, stored
 from blockface.sources.tables import read_table
 
 # A passage and the step to the next one, in words.
@@ -70,6 +73,25 @@ def trigrams(ws: list[str]) -> set[tuple[str, ...]]:
     return {tuple(ws[i : i + 3]) for i in range(max(1, len(ws) - 2))}
 
 
+def pair_bags(ws: list[str]) -> list[Counter]:
+    """The pairs of neighbouring words in each indexed part of an item."""
+    cuts = [ws[i : i + PASSAGE] for i in passages(len(ws)).tolist()]
+    return [Counter(zip(cut, cut[1:])) for cut in cuts]
+
+
+class Figures(NamedTuple):
+    """What BM25 needs to know of all items: their parts, the parts' mean length, and how many hold a pair."""
+
+    parts: int
+    mean: float
+    holders: dict[tuple[str, str], int]
+
+    @classmethod
+    def of(cls, bags: list[Counter]) -> Figures:
+        uses = sum(sum(b.values()) for b in bags)
+        return cls(len(bags), uses / max(1, len(bags)), Counter(pair for bag in bags for pair in bag))
+
+
 class Postings:
     """Parts of items that hold a term, by number, with impacts and the greatest impact of each block."""
 
@@ -80,9 +102,9 @@ class Postings:
 
 
 class Index:
-    """BM25 inverted index of test items."""
+    """BM25 inverted index of test items, by the ``figures`` of all items (by default these are all)."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], figures: Figures | None = None):
         self.ids = [i for i, _ in items]
         self.parts = [tuple(map(trigrams, question_and_answer(t))) for _, t in items]
         texts = [words(t) for _, t in items]
@@ -90,16 +112,14 @@ class Index:
         # Each indexed part's item.
         self.owners = [k for k, ws in enumerate(texts) for _ in passages(len(ws))]
         self.words = {w: i + 1 for i, w in enumerate(sorted({w for ws in texts for w in ws}))}
-        cuts = [ws[i : i + PASSAGE] for ws in texts for i in passages(len(ws)).tolist()]
-        bags = [Counter(self.pair(a, b) for a, b in zip(ws, ws[1:])) for ws in cuts]
-        holders = Counter(w for bag in bags for w in bag)
-        mean = sum(sum(b.values()) for b in bags) / max(1, len(bags))
+        bags = [bag for ws in texts for bag in pair_bags(ws)]
+        parts, mean, holders = figures or Figures.of(bags)
         found: dict[int, tuple[list[int], list[float]]] = {}
         for k, bag in enumerate(bags):
             length = K1 * (1 - B + B * sum(bag.values()) / mean)
             impact = {
-                w: np.log(1 + (len(bags) - holders[w] + 0.5) / (holders[w] + 0.5)) * n * (K1 + 1) / (n + length)
-                for w, n in bag.items()
+                self.pair(*pair): np.log(1 + (parts - holders[pair] + 0.5) / (holders[pair] + 0.5)) * n * (K1 + 1) / (n + length)
+                for pair, n in bag.items()
             }
             own = sum(impact.values())
             for w, x in impact.items():
@@ -215,9 +235,37 @@ def item_indexes(items: DataFrame) -> Iterator[Index]:
     ).distinct()
     own = F.greatest(F.lit(1), F.ceil((F.size(F.split("text", r"\s+")) - PASSAGE) / STEP) + 1)
     parts = -(-(rows.agg(F.sum(own)).first()[0] or 0) * 5 // (4 * ITEMS_PER_INDEX)) or 1
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)).cast("int")
+    figures = item_figures(rows.select(number.alias("index"), "text")) if parts > 1 else lambda k: None
     for k in range(parts):
-        part = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k).orderBy("item_id", "text")
-        yield Index([(i, t) for i, t in part.collect() if len(words(t)) > 1])
+        part = rows.where(number == k).orderBy("item_id", "text")
+        yield Index([(i, t) for i, t in part.collect() if len(words(t)) > 1], figures(k))
+
+
+def item_figures(items: DataFrame) -> Callable[[int], Figures]:
+    """The figures of all ``items`` (index, text), for the pairs that one index needs."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for index, text in zip(batch["index"], batch["text"]):
+                for bag in pair_bags(ws) if len(ws := words(text)) > 1 else []:
+                    # The row without a pair stands for the part itself.
+                    rows += [(index, None, 1, sum(bag.values())), *((index, " ".join(p), 1, 0) for p in bag)]
+            yield pd.DataFrame(rows, columns=["index", "pair", "holders", "uses"])
+
+    counts = items.mapInPandas(count, "index int, pair string, holders long, uses long")
+    per_index = stored(
+        counts.groupBy("index", "pair").agg(F.sum("holders").alias("holders"), F.sum("uses").alias("uses")), "item-pairs"
+    )
+    parts, uses = per_index.where("pair is null").agg(F.sum("holders"), F.sum("uses")).first()
+    totals = stored(per_index.where("pair is not null").groupBy("pair").agg(F.sum("holders").alias("n")), "pair-holders")
+
+    def of(index: int) -> Figures:
+        own = totals.join(per_index.where(F.col("index") == index), "pair", "left_semi").collect()
+        return Figures(parts or 0, (uses or 0) / max(1, parts or 0), {tuple(r["pair"].split(" ")): r["n"] for r in own})
+
+    return of
 
 
 def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

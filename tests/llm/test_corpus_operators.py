@@ -263,6 +263,25 @@ def test_grammar_weighs_how_an_insult_is_used():
     assert score("I will hurt you") > score("I will hurt nobody") == score("") == score(None)
 
 
+def test_each_transducer_rewrites_its_own_pattern():
+    read = lambda transducer, tags: " ".join(transducer(tags.split()))
+    assert read(toxicity.THREATENED, "target threat other target") == "target threat other aimed"
+    assert read(toxicity.THREATENED, "threat other other other target") == "threat other other other target"
+    assert read(toxicity.TARGETED, "plain target other plain") == "plain target other aimed"
+    assert read(toxicity.REPORTED, "aimed report other aimed plain") == "aimed report other reported reported"
+    assert read(toxicity.DENIED, "negation other other other plain plain") == "negation other other other denied plain"
+
+
+def test_composed_transducer_equals_its_parts_in_turn():
+    rnd = random.Random(2)
+    for _ in range(500):
+        tags = rnd.choices(toxicity.TAGS, k=rnd.randrange(20))
+        in_turn = tags
+        for part in (toxicity.THREATENED, toxicity.TARGETED, toxicity.REPORTED, toxicity.DENIED):
+            in_turn = list(part(in_turn))
+        assert list(toxicity.CLAUSE(tags)) == in_turn
+
+
 def test_classifiers_hold_on_unseen_rows():
     rnd = random.Random(1)
     word = lambda: "".join(rnd.choices("aeioubcdfg", k=5))
@@ -293,6 +312,34 @@ def test_fingerprints_estimate_the_similarity_of_word_bags(spark):
     assert abs(np.mean([got[i] - true[i] for i in true])) < 0.03
 
 
+def test_matches_do_not_depend_on_the_size_of_an_index(spark, monkeypatch):
+    rnd = random.Random(8)
+    texts = [" ".join(rnd.choices([f"w{k}" for k in range(40)], k=rnd.randint(1, 150))) for _ in range(60)]
+    items = spark.createDataFrame([*enumerate(texts), (3, texts[3]), (99, None), (98, "")], "item_id long, text string")
+    docs = spark.createDataFrame(
+        [(i, " ".join(t.split()[: rnd.randint(20, 160)]) + " more words") for i, t in enumerate(texts)], "doc_id long, text string"
+    )
+    found = []
+    for most in (20_000, 40):
+        monkeypatch.setattr(decontamination, "ITEMS_PER_INDEX", most)
+        rows = decontamination.contaminated(docs, items).collect()
+        found.append(sorted((r.doc_id, r.item_id, r.first_word, round(r.score, 9)) for r in rows))
+    assert len(list(decontamination.item_indexes(items))) > 1
+    assert found[0] == found[1] and len(found[0]) > 20
+
+
+def test_archived_pages_nest_their_records(spark, scratch):
+    rows = [(3, "http://a/", "same"), (1, "http://b/ c", "same"), (2, None, None), (7, "http://d/", "é\r\n\r\nWARC/1.1\r\n")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    got = {r.page_id: r for r in warc.archived_pages(spark, scratch).collect()}
+    assert {i: (r.record_type, r.refers_to, r.payload_bytes) for i, r in got.items()} == {
+        1: ("response", None, 4), 3: ("revisit", 1, 4), 2: ("response", None, 0), 7: ("response", None, 16),
+    }
+    for i, r in got.items():
+        assert r.capture.metadata.fields["page-id"] == str(i)
+        assert r.capture.request.record_id.endswith(f"request:{i}") and r.capture.response.record_id == r.capture.capture_id
+
+
 def test_shards_are_even_gapless_and_keep_equal_texts(spark, scratch):
     texts = [f"text {i} " * (1 + i % 17) for i in range(900)] + ["copy"] * 40 + [None, ""]
     rows = sharding.shard(stored_docs(spark, scratch, texts), 4).toPandas()
@@ -302,6 +349,28 @@ def test_shards_are_even_gapless_and_keep_equal_texts(spark, scratch):
     assert (rows.groupby("text_crc32")["shard"].nunique() == 1).all()
 
 
+@pytest.mark.parametrize("placed_share", [0.01, 0.3])
+def test_heavy_groups_stay_whole_while_a_shard_has_room(spark, scratch, monkeypatch, placed_share):
+    monkeypatch.setattr(sharding, "PLACED_SHARE", placed_share)
+    # Of about 80,000 bytes, "a" takes nearly a whole shard of four and "b" more than one.
+    texts = ["a" * 99] * 180 + ["b" * 99] * 300 + [f"{i:019}" for i in range(1600)]
+    rows = sharding.shard(stored_docs(spark, scratch, texts), 4).toPandas()
+    sizes = rows.groupby("shard")["size"].sum()
+    assert len(rows) == len(texts) and len(sizes) == 4 and sizes.max() < 1.06 * sizes.mean()
+    parts = rows.groupby("text_crc32")["shard"].nunique()
+    assert sorted(parts)[-2:] == [1, 2]
+
+
+def test_groups_are_dealt_only_where_none_fits():
+    placed, left = sharding.place_groups([(1, 60), (2, 150), (3, 40), (4, 30)], 100, 3)
+    shards = {g: [p[3] for p in placed if p[0] == g] for g in (1, 2, 3, 4)}
+    assert {g: len(k) for g, k in shards.items()} == {1: 1, 2: 2, 3: 1, 4: 1}
+    assert sum(left) == 20 and min(left) >= 0
+    for g in shards:
+        steps = sorted(p[1:3] for p in placed if p[0] == g)
+        assert steps[0][0] == 0 and steps[-1][1] == sharding.DEAL and all(a[1] == b[0] for a, b in zip(steps, steps[1:]))
+
+
 def test_an_empty_table_gives_no_rows(spark, scratch):
     docs = stored_docs(spark, scratch, ["x"]).where("doc_id < 0")
     docs.write.parquet(f"{scratch}/none")
