@@ -57,7 +57,7 @@ _BREAK = b"."
 _PLAIN = bytes.maketrans(
     bytes(range(65, 91)) + b",;:!?\n\x0b\x0c\r", bytes(range(97, 123)) + _BREAK * 9
 )
-COUNTS = "lang string, phrase string, size int, mark long, n long"
+COUNTS = "lang string, phrase string, mark long, n long"
 
 
 def _hash(word: bytes) -> int:
@@ -177,7 +177,7 @@ def scan(shard: DataFrame, longest: int, now: bytes | None, before: bytes | None
             del sizes[lang]
             text, hashes = vocabulary.tables()
             if first_scan:
-                yield batch_of(lang, [""], 0, [0], [int((numbers > 0).sum())])
+                yield batch_of(lang, [""], [0], [int((numbers > 0).sum())])
             for at in range(0, len(numbers), PLACES):
                 words = numbers[at : at + PLACES + longest - 1]
                 for of_phrase, marks, counts in tally(
@@ -185,14 +185,14 @@ def scan(shard: DataFrame, longest: int, now: bytes | None, before: bytes | None
                 ):
                     parts = [text.take(pa.array(n)) for n in of_phrase]
                     phrases = pc.binary_join_element_wise(*parts, b" ") if len(parts) > 1 else parts[0]
-                    yield batch_of(lang, phrases.cast(pa.string()), len(parts), marks.view(np.int64), counts)
+                    yield batch_of(lang, phrases.cast(pa.string()), marks.view(np.int64), counts)
             if len(vocabulary) > 1 << _WORD_BITS - 1:
                 vocabulary = Vocabulary()
 
-        def batch_of(lang, phrases, size, marks, counts) -> pa.RecordBatch:
+        def batch_of(lang, phrases, marks, counts) -> pa.RecordBatch:
             n = len(phrases)
             return pa.RecordBatch.from_arrays(
-                [pa.array([lang] * n, pa.string()), pa.array(phrases, pa.string()), pa.array(np.full(n, size, np.int32)),
+                [pa.array([lang] * n, pa.string()), pa.array(phrases, pa.string()),
                  pa.array(marks, pa.int64()), pa.array(counts, pa.int64())],
                 names,
             )
@@ -242,6 +242,8 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
     ).write.option("compression", "zstd").partitionBy("shard").parquet(path)
     corpus = spark.read.schema("lang string, text string, shard int").parquet(path)
 
+    # Told by the phrase itself, so that the many rare ones need not carry it.
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
     filters: list[bytes | None] = [None]
     counting = spark.createDataFrame([], f"{COUNTS}, since int")
     finished = []
@@ -260,11 +262,11 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
         counts = stored(
             counting.unionByName(found.withColumn("since", F.lit(step)))
             .groupBy("lang", "phrase")
-            .agg(F.max("size").alias("size"), F.max("mark").alias("mark"), F.sum("n").alias("n"), F.min("since").alias("since"))
+            .agg(F.max("mark").alias("mark"), F.sum("n").alias("n"), F.min("since").alias("since"))
             .where(~done | (F.col("n") >= least)),
             "phrase-counts",
         )
-        reached = counts.where((F.col("n") >= least) & F.col("size").between(1, longest - 1))
+        reached = counts.where(F.col("n") >= least).where(words.between(1, longest - 1))
         filters.append(_with_marks(now, reached))
         finished.append(counts.where(done))
         counting = counts.where(~done)
@@ -276,7 +278,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
     whole = finished[0]
     for more in finished[1:]:
         whole = whole.unionByName(more)
-    return whole.select("lang", "phrase", "size", "n")
+    return whole.select("lang", "phrase", words.alias("size"), "n")
 
 
 def collocations(
