@@ -84,6 +84,18 @@ def read_summed(spark: SparkSession, table: str, keys: list[str], values: list[s
     return rows.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
 
 
+def snapshot_pays(spark: SparkSession, table: str) -> bool:
+    """Whether the sources since the latest snapshot hold at least as many rows as it does.
+
+    With snapshots at such times only, their cost stays a fixed share of the arriving rows.
+    """
+    last = _latest_snapshot(spark, table)
+    if last is None:
+        return True
+    later = read_contributions(spark, table).where(F.col(SOURCE_COLUMN) > F.lit(last))
+    return later.count() >= spark.read.parquet(snapshot_path(table)).where(F.col(SNAPSHOT_COLUMN) == F.lit(last)).count()
+
+
 def write_snapshot(spark: SparkSession, table: str, keys: list[str], values: list[str], upto: str) -> None:
     """Store the sum of every source up to and including ``upto`` as a snapshot.
 

@@ -9,7 +9,8 @@ exact across failures and restarts: no row is lost or counted twice.
 
 Every ``snapshot_every`` batches the running sum is stored as a snapshot, so
 reading the table costs one snapshot plus the batches since, however long the
-stream has run.  No watermark is used.  Late tickets - issued years before they arrive - count
+stream has run.  Address counts wait until the batches since hold as many rows as
+the last snapshot, as their number grows with the tickets.  No watermark is used.  Late tickets - issued years before they arrive - count
 in the year written on them, and nothing is ever dropped as late.
 """
 
@@ -25,7 +26,7 @@ from blockface.operators.report import pivot_year_counts, segment_zero_rows, sum
 from blockface.operators.segments import distinct_segment_aliases
 from blockface.operators.tickets import ADDRESS_KEY, clean_ticket_records, count_by_address_year
 from blockface.session import checkpoint_dir
-from blockface.sources.contributions import read_summed, write_contribution, write_snapshot
+from blockface.sources.contributions import read_summed, snapshot_pays, write_contribution, write_snapshot
 from blockface.years import COUNT_COLUMNS
 
 SEGMENTS_SOURCE = "segments"
@@ -70,7 +71,7 @@ def address_count_stream(
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         counts = count_by_address_year(clean_ticket_records(batch))
         write_contribution(counts, table, batch_source(batch_id))
-        if (batch_id + 1) % snapshot_every == 0:
+        if (batch_id + 1) % snapshot_every == 0 and snapshot_pays(batch.sparkSession, table):
             write_snapshot(batch.sparkSession, table, list(ADDRESS_KEY), ["n"], batch_source(batch_id))
 
     return run_stream(tickets, store_batch, checkpoint, once, wait)

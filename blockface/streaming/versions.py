@@ -6,8 +6,10 @@ latest never depends on how often or in which order rows are seen, so a batch th
 replayed after a failure changes nothing, and a replaced version cannot come back.  No
 row is dropped as late: versions may lie years apart.
 
-Every ``merge_every`` batches the current versions are written as one table, so reading
-them costs that table and the batches since.
+Now and then the current versions are written as one table, so reading them costs that
+table and the batches since.  Every ``merge_every`` batches this is done if the batches
+since hold at least as many rows as the table: merging then costs a fixed share of the
+arriving rows, however long the stream runs, and reading at most twice the table.
 """
 
 from __future__ import annotations
@@ -28,16 +30,26 @@ def _merged_table(table: str) -> str:
     return table.rstrip("/") + "_merged"
 
 
-def read_ticket_versions(spark: SparkSession, table: str) -> DataFrame:
-    """The current version of every ticket that has arrived."""
+def _stored_rows(spark: SparkSession, table: str) -> tuple[DataFrame | None, DataFrame]:
+    """The merged table, if there is one with rows, and the rows of the batches since."""
     rows = read_contributions(spark, table)
     if current_parts(spark, _merged_table(table)):
         merged = read_part(spark, _merged_table(table), MERGED)
         upto = merged.agg(F.max("upto")).first()[0]
         if upto is not None:
-            later = rows.where(F.col(SOURCE_COLUMN) > F.lit(upto)).drop(SOURCE_COLUMN)
-            rows = merged.drop("upto").unionByName(later)
-    return latest_ticket_versions(rows)
+            return merged.drop("upto"), rows.where(F.col(SOURCE_COLUMN) > F.lit(upto)).drop(SOURCE_COLUMN)
+    return None, rows.drop(SOURCE_COLUMN)
+
+
+def read_ticket_versions(spark: SparkSession, table: str) -> DataFrame:
+    """The current version of every ticket that has arrived."""
+    merged, later = _stored_rows(spark, table)
+    return latest_ticket_versions(later if merged is None else merged.unionByName(later))
+
+
+def _merge_pays(spark: SparkSession, table: str) -> bool:
+    merged, later = _stored_rows(spark, table)
+    return merged is None or later.count() >= merged.count()
 
 
 def ticket_version_stream(
@@ -57,7 +69,7 @@ def ticket_version_stream(
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         spark, name = batch.sparkSession, batch_source(batch_id)
         write_contribution(latest_ticket_versions(batch), table, name)
-        if (batch_id + 1) % merge_every == 0:
+        if (batch_id + 1) % merge_every == 0 and _merge_pays(spark, table):
             current = read_ticket_versions(spark, table).withColumn("upto", F.lit(name))
             commit_parts(spark, _merged_table(table), {MERGED: write_folder(current, _merged_table(table))})
 

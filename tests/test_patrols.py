@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from blockface.operators.tickets import latest_ticket_versions
 from blockface.plans.history import reports_as_of
 from blockface.plans.patrols import issued_at, runs, totals_by_level
+from blockface.streaming.counts import address_count_stream, read_address_counts
 from blockface.streaming.sources import TICKET_STREAM_SCHEMA, ticket_stream
 from blockface.streaming.versions import read_ticket_versions, ticket_version_stream
 
@@ -94,3 +95,18 @@ def test_streamed_versions_survive_restarts_and_replays(spark, scratch):
             ticket_version_stream(stream, table, os.path.join(scratch, checkpoint), merge_every=2)
         seen = spark.createDataFrame([r for w in waves[: i + 1] for r in w], TICKET_STREAM_SCHEMA)
         assert as_sorted(read_ticket_versions(spark, table)) == as_sorted(latest_ticket_versions(seen))
+
+
+def test_merging_versions_costs_a_fixed_share_of_what_arrives(spark, scratch):
+    table, counts, arrivals = (os.path.join(scratch, name) for name in ("table", "counts", "arrivals"))
+    rows = [(str(i), "07/01/2015", "NY", str(i), "s", "f", dt.datetime(2016, 1, 1)) for i in range(8)]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], TICKET_STREAM_SCHEMA).coalesce(1).write.parquet(os.path.join(arrivals, f"arrival_{i}"))
+    stream = ticket_stream(spark, os.path.join(arrivals, "arrival_*"))
+    ticket_version_stream(stream, table, os.path.join(scratch, "own"), merge_every=1)
+    address_count_stream(stream, counts, os.path.join(scratch, "counted"), snapshot_every=1)
+    # Written after 1, 2, 4 and 8 batches.
+    assert spark.read.parquet(os.path.join(f"{table}_merged", "data", "*")).count() == 15
+    assert spark.read.parquet(f"{counts}_snapshots").count() == 15
+    assert {r.summons_number for r in read_ticket_versions(spark, table).collect()} == {r[0] for r in rows}
+    assert read_address_counts(spark, counts).count() == 8
