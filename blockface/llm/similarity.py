@@ -15,7 +15,11 @@ A set counts as small while its subsets are no more than its blocks would be.
 Lists are not expanded into pairs.  First every set is compared with the most
 connected set that it meets, and the links found form components.  Only lists
 that still hold several components are then searched for pairs across them, which
-finds every remaining link between components.
+finds every remaining link between components.  Lists with the same smallest set are
+searched as one, so texts that share many blocks without being linked meet once.
+
+Element sets take more room than the texts, so none are stored or shuffled: they are
+made again from the texts where they are compared.
 
 Defined results: a text without words has an empty set and links with nothing;
 equal sets are one node and always link; repeated rows are kept.  Elements are
@@ -134,12 +138,13 @@ class Threshold:
         return (self.outline(s, label), self.outline(s, label + 1)) if len(s) > self.small else (b"", b"")
 
     def outline(self, s: np.ndarray, label: int) -> bytes:
-        """One byte for each of ``FINE`` times as many blocks: linked sets differ in few of them."""
+        """Four bits for each of ``FINE`` times as many blocks: linked sets differ in few of them."""
         parts = np.uint64(FINE * self.blocks(label)[0])
         where = ((s >> np.uint64(32)) * parts) >> np.uint64(32)
         ends = np.searchsorted(where, np.arange(int(parts) + 1).astype(np.uint64))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(s), dtype=np.uint64)])
-        return ((sums[ends[1:]] - sums[ends[:-1]]) >> np.uint64(56)).astype(np.uint8).tobytes()
+        bits = ((sums[ends[1:]] - sums[ends[:-1]]) >> np.uint64(60)).astype(np.uint8)
+        return (bits[::2] << 4 | bits[1::2]).tobytes()
 
     def marks(self, s: np.ndarray) -> tuple[np.ndarray, np.ndarray, int, bool]:
         """Marks of a set's subsets and of its blocks, how many blocks are of the first
@@ -183,19 +188,26 @@ def word_sets(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     return stored(source.mapInPandas(run, with_fields(source.drop("text").schema, SETS)), "sets")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+def _texts(docs: DataFrame, firsts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of the distinct ``nodes``; ``firsts`` has the row that stands for each."""
+    rows = stored(firsts.join(nodes, "node"), "nodes")
+    return keep_keys(docs.select("text", "row"), rows, "row", "inner").select("node", "text")
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     """The ``pairs`` (a, b) of nodes whose sets reach the threshold."""
     pairs = stored(pairs, "pairs")
 
     def of(c: str) -> DataFrame:
-        nodes = stored(pairs.select(F.col(c).alias("node")).distinct(), "nodes")
-        return keep_keys(sets, nodes, "node").select(F.col("node").alias(c), F.col("elements").alias(f"set_{c}"))
+        texts = _texts(docs, firsts, pairs.select(F.col(c).alias("node")).distinct())
+        return texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Many pairs have the same centre.
+        shingles = lru_cache(maxsize=64)(Shingler(width))
         for batch in batches:
             keep = []
-            for x, y in zip(batch["set_a"], batch["set_b"]):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            for x, y in zip(map(shingles, batch["text_a"]), map(shingles, batch["text_b"])):
                 both = np.intersect1d(x, y, assume_unique=True)
                 keep.append(threshold.holds(len(both), len(x), len(y)))
             yield batch.loc[keep, ["a", "b"]]
@@ -216,7 +228,8 @@ def _pairs_across(threshold: Threshold):
             n, m = np.minimum(size[other], size[i]), np.maximum(size[other], size[i])
             other = other[n * b >= m * a]
             most = (b - a) * (size[other] + size[i]) // (b + a)
-            other = other[(outline[other] != outline[i]).sum(1) <= most]
+            unlike = outline[other] ^ outline[i]
+            other = other[(unlike > 15).sum(1) + (unlike & 15 > 0).sum(1) <= most]
             if len(other):
                 yield pd.DataFrame({"a": node[i], "b": node[other]})
 
@@ -224,8 +237,8 @@ def _pairs_across(threshold: Threshold):
         held = None
         for batch in batches:
             rows = batch if held is None else pd.concat([held, batch])
-            mark, block = rows["mark"].to_numpy(), rows["block"].to_numpy()
-            cuts = np.flatnonzero((mark[1:] != mark[:-1]) | (block[1:] != block[:-1])) + 1
+            keys = rows[["home", "kind", "block"]].to_numpy()
+            cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
             for first, last in zip([0, *cuts], cuts):
                 yield from compare(rows.iloc[first:last])
             held = rows.iloc[cuts[-1] if len(cuts) else 0 :]
@@ -251,17 +264,6 @@ def linked_nodes(docs: DataFrame, sets: DataFrame, width: int, threshold: Thresh
     ).where("x <> y and label >= 0")
     lists = stored(lists.join(shared.select("mark"), "mark").distinct(), "lists")
 
-    nodes = lists.select("node").distinct()
-    rows = stored(firsts.join(nodes, "node"), "nodes")
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingles = Shingler(width)
-        for batch in batches:
-            yield batch[["node"]].assign(elements=[shingles(t).tobytes() for t in batch["text"]])
-
-    texts = keep_keys(docs.select("text", "row"), rows, "row", "inner").select("node", "text")
-    elements = stored(texts.mapInPandas(read, "node long, elements binary"), "elements")
-
     # The most connected set of each list is its centre; each set tries the centre it meets most.
     members = lists.groupBy("mark").agg(F.count("*").alias("members"))
     weight = lists.join(members, "mark").groupBy("node").agg(F.sum("members").alias("weight"))
@@ -275,18 +277,19 @@ def linked_nodes(docs: DataFrame, sets: DataFrame, width: int, threshold: Thresh
         .groupBy("a")
         .agg(F.max_by("b", F.struct("n", "b")).alias("b"))
     )
-    links = stored(_linked(tries, elements, threshold), "links")
+    links = stored(_linked(tries, docs, firsts, width, threshold), "links")
     found = components(links)
 
     placed = stored(
         lists.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed"
     )
+    # The smallest set of a list and its label there, which tells the sizes that the list is for.
     mixed = placed.groupBy("mark").agg(
-        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("members"),
-        *[F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"digest{i}") for i in range(2)],
-    ).where("x <> y")
-    # Sets that share one block mostly share many; of lists with the same members, one is searched.
-    mixed = stored(mixed.groupBy("members", "digest0", "digest1").agg(F.min("mark").alias("mark")), "mixed")
+        F.min("component").alias("x"), F.max("component").alias("y"), F.min(F.struct("node", "label")).alias("home")
+    ).where("x <> y").select("mark", F.col("home.node").alias("home"), F.col("home.label").alias("kind"))
+    home = ["home", "kind"]
+    mixed = stored(placed.join(mixed, "mark").select(*home, "node", "label", "component").distinct(), "mixed")
+    members = mixed.groupBy(*home).agg(F.count("*").alias("members"))
     # A long list becomes blocks of two parts each, which together hold all its pairs.
     parts = F.ceil(F.col("members") / LIST_MEMBERS).cast("int")
     own = F.pmod(F.xxhash64("node"), parts).cast("int")
@@ -297,29 +300,29 @@ def linked_nodes(docs: DataFrame, sets: DataFrame, width: int, threshold: Thresh
             F.when(own == j, -1).otherwise(own).alias("side"),
         ),
     )
-    unsettled = stored(placed.join(mixed, "mark").select("node").distinct(), "unsettled")
 
     def outline_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingles = Shingler(width)
         for batch in batches:
-            found_sets = [np.frombuffer(s, np.uint64) for s in batch["elements"]]
-            first, second = zip(*map(threshold.outlines, found_sets))
+            found_sets = list(map(shingles, batch["text"]))
+            first, second = zip(*map(threshold.outlines, found_sets)) if found_sets else ((), ())
             yield batch[["node"]].assign(size=list(map(len, found_sets)), first=first, second=second)
 
-    outlines = keep_keys(elements, unsettled, "node").mapInPandas(
+    outlines = _texts(docs, firsts, mixed.select("node").distinct()).mapInPandas(
         outline_of, "node long, size long, first binary, second binary"
     )
     outline = F.when(F.col("label") == 0, F.col("first")).when(F.col("label") == 1, F.col("second")).otherwise(F.lit(b""))
-    fields = ["mark", "node", "component", "size"]
+    fields = [*home, "node", "component", "size"]
     pairs = (
-        placed.join(mixed.select("mark", "members"), "mark")
+        mixed.join(members, home)
         .join(outlines, "node")
         .select(*fields, outline.alias("outline"), F.explode(blocks).alias("in"))
         .select(*fields, "outline", "in.block", "in.side")
-        .repartition("mark", "block")
-        .sortWithinPartitions("mark", "block")
+        .repartition(*home, "block")
+        .sortWithinPartitions(*home, "block")
         .mapInPandas(_pairs_across(threshold), "a long, b long")
     )
-    across = _linked(pairs.distinct(), elements, threshold)
+    across = _linked(pairs.distinct(), docs, firsts, width, threshold)
     return components(links.unionAll(across))
 
 

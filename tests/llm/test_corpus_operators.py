@@ -68,6 +68,26 @@ def test_similar_groups_equal_brute_force(spark, scratch, texts):
     }
 
 
+def test_similar_texts_that_do_not_link_take_little_room(spark, scratch, monkeypatch):
+    rnd = random.Random(5)
+    found = []
+    for k in range(20):  # made-up texts: ten of a kind have most of their words in common, too few to link
+        words = [f"w{k}x{i}" for i in range(400)]
+        found += [" ".join(f"e{rnd.random()}" if i % 50 < 9 else w for i, w in enumerate(words)) for _ in range(10)]
+    tables = {}
+
+    def stored(df, name):
+        tables[name] = common.stored(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(similarity, "stored", stored)
+    rows = similarity.linked_documents(stored_docs(spark, scratch, found), 5, similarity.Threshold(4, 5)).collect()
+    assert len({r.group for r in rows}) == len(found)
+    # No set is stored, and each text is searched in a few lists however many blocks it shares.
+    assert not [name for name, t in tables.items() if "elements" in t.columns]
+    assert tables["mixed"].count() <= 10 * len(found)
+
+
 @pytest.mark.parametrize("shard_bytes", [2_000_000, 1_000])
 def test_repeated_passages_equal_brute_force(spark, scratch, texts, monkeypatch, shard_bytes):
     monkeypatch.setattr(repeats, "SHARD_BYTES", shard_bytes)
