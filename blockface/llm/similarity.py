@@ -18,8 +18,8 @@ that still hold several components are then searched for pairs across them, whic
 finds every remaining link between components.  Lists with the same smallest set are
 searched as one, so texts that share many blocks without being linked meet once.
 
-Element sets take more room than the texts, so none are stored or shuffled: they are
-made again from the texts where they are compared.
+Element sets and the marks of their blocks take more room than the texts, so none are
+stored: they are made again from the texts where they are listed or compared.
 
 Defined results: a text without words has an empty set and links with nothing;
 equal sets are one node and always link; repeated rows are kept.  Elements are
@@ -146,46 +146,58 @@ class Threshold:
         bits = ((sums[ends[1:]] - sums[ends[:-1]]) >> np.uint64(60)).astype(np.uint8)
         return (bits[::2] << 4 | bits[1::2]).tobytes()
 
-    def marks(self, s: np.ndarray) -> tuple[np.ndarray, np.ndarray, int, bool]:
-        """Marks of a set's subsets and of its blocks, how many blocks are of the first
-        label, and whether empty blocks are listed.
+    def marks(self, s: np.ndarray) -> tuple[np.ndarray, int, int]:
+        """Marks that a set is listed under: its blocks for the first label, those for the
+        second, and its subsets; also where the second label and the subsets begin.
 
         Linked sets agree in more blocks than may be empty, so only a set with more
         empty blocks than that has to list these too.
         """
-        n, subsets, blocks, first, sparse = len(s), s[:0], s[:0], 0, False
+        n, subsets, blocks = len(s), s[:0], [s[:0], s[:0]]
         if n and self.least(n) <= self.small:
             sizes = range(self.least(n), min(n, self.small) + 1)
             chosen = [(size, sum(map(int, c))) for size in sizes for c in combinations(mix(s), size)]
             subsets = mix(np.array([(total ^ size) & (1 << 64) - 1 for size, total in chosen], np.uint64))
         if n > self.small:
             label = self.size_class(n)
-            parts = [self.block_marks(s, label), self.block_marks(s, label + 1)]
-            blocks, first = np.concatenate(parts), len(parts[0])
-            sparse = any(
-                (m % np.uint64(2) == 0).sum() > self.blocks(label + i)[1] for i, m in enumerate(parts)
-            )
-        return subsets, blocks, first, sparse
+            blocks = [self.block_marks(s, label), self.block_marks(s, label + 1)]
+            filled = [m % np.uint64(2) == 1 for m in blocks]
+            if all((~f).sum() <= self.blocks(label + i)[1] for i, f in enumerate(filled)):
+                blocks = [m[f] for m, f in zip(blocks, filled)]
+        return np.concatenate([*blocks, subsets]), len(blocks[0]), len(blocks[0]) + len(blocks[1])
 
 
-SETS = "size long, node long, subsets array<long>, blocks array<long>, first_blocks int, sparse boolean"
-
-
-def word_sets(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
-    """Per row of the numbered ``docs``: its number, doc_id, set size, the set's node, and the marks it is listed under."""
+def word_sets(docs: DataFrame, width: int) -> DataFrame:
+    """Per row of the numbered ``docs``: its number, doc_id, set size and the set's node."""
     source = docs.select("doc_id", "text", "row")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingler(width)
         for batch in batches:
-            rows = []
-            for s in map(shingles, batch.pop("text")):
-                node = int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), signed=True)
-                subsets, blocks, *rest = threshold.marks(s)
-                rows.append((len(s), node, subsets.view(np.int64), blocks.view(np.int64), *rest))
-            yield batch.assign(**dict(zip((p.split()[0] for p in SETS.split(", ")), zip(*rows))))
+            sets = [
+                (len(s), int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), signed=True))
+                for s in map(shingles, batch.pop("text"))
+            ]
+            yield batch.assign(**dict(zip(("size", "node"), zip(*sets))))
+
+    return stored(source.mapInPandas(run, with_fields(source.drop("text").schema, "size long, node long")), "sets")
 
-    return stored(source.mapInPandas(run, with_fields(source.drop("text").schema, SETS)), "sets")
+
+def _lists(docs: DataFrame, firsts: DataFrame, width: int, threshold: Threshold) -> DataFrame:
+    """``mark``, ``node`` and ``label`` (2 for subsets) of every list that a set is in."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingles = Shingler(width)
+        for batch in batches:
+            rows = [(m.view(np.int64), *ends) for m, *ends in map(threshold.marks, map(shingles, batch["text"]))]
+            yield batch[["node"]].assign(**dict(zip(("marks", "second", "subsets"), zip(*rows))))
+
+    texts = keep_keys(docs.select("text", "row"), firsts, "row", "inner").select("node", "text")
+    listed = texts.mapInPandas(run, "node long, marks array<long>, second int, subsets int")
+    label = F.when(F.col("at") < F.col("second"), 0).when(F.col("at") < F.col("subsets"), 1).otherwise(2)
+    return listed.select("node", "second", "subsets", F.posexplode("marks").alias("at", "mark")).select(
+        "mark", "node", label.alias("label")
+    )
 
 
 def _texts(docs: DataFrame, firsts: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -196,11 +208,12 @@ def _texts(docs: DataFrame, firsts: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _linked(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     """The ``pairs`` (a, b) of nodes whose sets reach the threshold."""
-    pairs = stored(pairs, "pairs")
-
-    def of(c: str) -> DataFrame:
-        texts = _texts(docs, firsts, pairs.select(F.col(c).alias("node")).distinct())
-        return texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}"))
+    pairs = stored(pairs.join(firsts.select(F.col("node").alias("a"), "row"), "a"), "pairs")
+    # A text meets its pairs where it is read, so it moves once, to the other text.
+    first = keep_keys(docs.select(F.col("text").alias("text_a"), "row"), pairs, "row", "inner").select("a", "b", "text_a")
+    second = _texts(docs, firsts, pairs.select(F.col("b").alias("node")).distinct()).select(
+        F.col("node").alias("b"), F.col("text").alias("text_b")
+    )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Many pairs have the same centre.
@@ -212,7 +225,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, width: int, th
                 keep.append(threshold.holds(len(both), len(x), len(y)))
             yield batch.loc[keep, ["a", "b"]]
 
-    return pairs.join(of("a"), "a").join(of("b"), "b").mapInPandas(run, "a long, b long")
+    return first.join(second, "b").mapInPandas(run, "a long, b long")
 
 
 def _pairs_across(threshold: Threshold):
@@ -252,13 +265,8 @@ def linked_nodes(docs: DataFrame, sets: DataFrame, width: int, threshold: Thresh
     """``node`` and ``component`` of all sets that link with another one."""
     # Equal sets would be listed under the same marks; the first stands for all.
     firsts = stored(sets.where("size > 0").groupBy("node").agg(F.min("row").alias("row")), "firsts")
-    sets = keep_keys(sets, firsts.select("row"), "row")
-    lists = sets.select("node", "sparse", F.posexplode("blocks").alias("at", "mark"), "first_blocks").where(
-        "sparse or mark % 2 <> 0"
-    ).select("mark", "node", (F.col("at") >= F.col("first_blocks")).cast("int").alias("label"))
-    lists = lists.unionAll(sets.select(F.explode("subsets").alias("mark"), "node", F.lit(2).alias("label")))
     # One shuffle serves both the aggregation and the join, as both read the same columns.
-    lists = lists.repartition("mark")
+    lists = _lists(docs, firsts, width, threshold).repartition("mark")
     shared = lists.groupBy("mark").agg(
         F.min("node").alias("x"), F.max("node").alias("y"), F.max("label").alias("label")
     ).where("x <> y and label >= 0")
@@ -333,7 +341,7 @@ def linked_documents(docs: DataFrame, width: int, threshold: Threshold) -> DataF
 
 def _grouped(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     """``linked_documents`` of documents that have their ``row``."""
-    sets = word_sets(docs, width, threshold)
+    sets = word_sets(docs, width)
     found = linked_nodes(docs, sets, width, threshold)
     alone = F.when(F.col("size") == 0, F.struct(F.lit(1).alias("kind"), F.col("row").alias("id")))
     return sets.select("row", "doc_id", "size", "node").join(found, "node", "left").select(

@@ -85,6 +85,8 @@ def test_similar_texts_that_do_not_link_take_little_room(spark, scratch, monkeyp
     assert len({r.group for r in rows}) == len(found)
     # No set is stored, and each text is searched in a few lists however many blocks it shares.
     assert not [name for name, t in tables.items() if "elements" in t.columns]
+    # Neither are the marks of its blocks, which may take more room than the text.
+    assert not [name for name, t in tables.items() if "array" in t.schema.simpleString()]
     assert tables["mixed"].count() <= 10 * len(found)
 
 
